@@ -1,0 +1,73 @@
+"""Who buys, how much, and whether they come back."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyframe.functions.dates import month_label, month_number
+from tallyframe.functions.rounding import percent, ratio
+from tallyframe.plans.sales import facts
+
+REPEAT_BUYER_ORDERS = 2
+
+
+def repeat_purchase_rate(orders: DataFrame, min_orders: int = REPEAT_BUYER_ORDERS) -> DataFrame:
+    """One row: the share of buyers with at least `min_orders` completed orders, lines or not."""
+    return (
+        facts.completed(orders)
+        .groupBy("customer_id")
+        .count()
+        .agg(
+            F.count("*").alias("total_customers"),
+            F.count_if(F.col("count") >= min_orders).alias("repeat_customers"),
+            F.sum("count").alias("orders"),
+        )
+        .select(
+            "total_customers",
+            "repeat_customers",
+            percent("repeat_customers", "total_customers").alias("repeat_rate_pct"),
+            ratio("orders", "total_customers", 2).alias("avg_orders_per_customer"),
+        )
+    )
+
+
+def customer_lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every known buyer's revenue, orders and days from first to last order, largest first."""
+    return (
+        facts.customer_sales(orders, items)
+        .join(customers, "customer_id")
+        .select(
+            "customer_id",
+            "full_name",
+            "region_name",
+            F.col("registered_at").alias("first_registered"),
+            F.col("orders").alias("total_orders"),
+            F.col("revenue").alias("lifetime_revenue"),
+            "first_order",
+            "last_order",
+            F.datediff("last_order", "first_order").alias("days_active"),
+        )
+        .orderBy(F.desc("lifetime_revenue"), "customer_id")
+    )
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """For each month of first purchase, the share of its customers who buy in each later month."""
+    buying_months = (
+        facts.completed(orders)
+        .select("customer_id", month_number("order_date").alias("month"))
+        .distinct()
+    )
+    # Everyone in a cohort buys in its first month, so the busiest month gives its size.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort"))
+    return (
+        buying_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("month_offset"))
+        .agg(F.count("*").alias("active_customers"))
+        .select(
+            month_label("cohort").alias("cohort_month"),
+            "month_offset",
+            "active_customers",
+            cohort_size.alias("cohort_size"),
+        )
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
+    )

@@ -40,7 +40,7 @@ def ratio_half_even(numerator: ColumnOrName, denominator: ColumnOrName, places:
 
 def percent_half_even(part: ColumnOrName, whole: ColumnOrName, places: int = 1) -> Column:
     """`100 * part / whole` as a decimal, rounded half to even."""
-    return ratio_half_even(as_column(part) * 100, whole, places)
+    return ratio_half_even(_times(part, 100), whole, places)
 
 
 def round_double(value: ColumnOrName, places: int) -> Column:
@@ -66,10 +66,15 @@ def from_scaled(value: ColumnOrName, places: int) -> Column:
 def _half_away(
     numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int
 ) -> Column:
-    scaled = as_column(numerator) * F.expr(f"{factor * 10 ** (places + 1)}L")
+    scaled = _times(numerator, factor * 10 ** (places + 1))
     return F.round(from_scaled(quotient(scaled, denominator), places + 1), places)
 
 
+def _times(value: ColumnOrName, factor: int) -> Column:
+    """A long literal, so that the product of a 32-bit column does not overflow."""
+    return as_column(value) * F.expr(f"{factor}L")
+
+
 def _nonzero(value: ColumnOrName) -> Column:
     value = as_column(value)
     return F.when(value != 0, value)

@@ -64,18 +64,17 @@ def replace_database(
 
 def reconcile(database: Store, input_dir: str, stored_as: Mapping[str, str]) -> DataFrame:
     """Per extract, the rows read against those found in its stored table and its quarantine."""
-    counted = ("rows_read", "rows_loaded", "rows_rejected")
-    marked = []
-    for extract, table in stored_as.items():
-        sources = (
-            read_extract(database.spark, input_dir, extract),
-            database.read(table),
-            database.read(quarantine_table(extract)),
+
+    def counts(extract: str, table: str) -> DataFrame:
+        sources = {
+            "rows_read": read_extract(database.spark, input_dir, extract),
+            "rows_loaded": database.read(table),
+            "rows_rejected": database.read(quarantine_table(extract)),
+        }
+        marked = append_all(rows.select(F.lit(name).alias("of")) for name, rows in sources.items())
+        return marked.agg(
+            F.lit(extract).alias("table_name"),
+            *[F.count_if(F.col("of") == name).alias(name) for name in sources],
         )
-        for count, rows in zip(counted, sources, strict=True):
-            marked.append(rows.select(F.lit(extract).alias("table_name"), F.lit(count).alias("of")))
-    return (
-        append_all(marked)
-        .groupBy("table_name")
-        .agg(*[F.count_if(F.col("of") == count).alias(count) for count in counted])
-    )
+
+    return append_all(counts(extract, table) for extract, table in stored_as.items())

@@ -30,7 +30,8 @@ def daily_sales_upsert(
     """
     store = Store(spark, output_dir)
     products = read_extract(spark, input_dir, "products")
-    combine = merging.summed_by("order_date", "category_name", last_loaded_at=F.max("last_loaded_at"))
+    latest = F.max("last_loaded_at")
+    combine = merging.summed_by("order_date", "category_name", last_loaded_at=latest)
 
     def merge(batch_dir: str) -> dict[str, Change]:
         orders, items = _uncounted_sales(store, batch_dir)
@@ -97,8 +98,10 @@ def _deplete(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     sold = (
         sales.join(inventory.select("product_id", "counted_at"), "product_id")
         .where(facts.arrived_after("counted_at"))
-        .groupBy("product_id")
+        # Grouping on the bare join key would stop Spark from splitting a best seller's lines.
+        .groupBy(F.struct("product_id").alias("product"))
         .agg(F.sum("quantity").alias("units"), F.max("loaded_at").alias("last_sale"))
+        .select("product.product_id", "units", "last_sale")
     )
     return (
         inventory.join(sold, "product_id", "left")

@@ -13,7 +13,7 @@ from tallyframe.plans.sales.customers import customer_lifetime_value, repeat_pur
 from tallyframe.plans.sales.inventory import STOCK_COLUMNS, reorder_alerts, stocked
 from tallyframe.sources.extracts import PERIOD_END
 from tallyframe.sources.store import Store
-from tallyframe.sources.workspace import concurrently, output_folder
+from tallyframe.sources.workspace import concurrently, output_folder, staged
 
 STORED_AS = {
     "shop_customers": "customers",
@@ -61,7 +61,8 @@ def sales_reporting_job(
 
     orders, items = database.read("orders"), database.read("order_items")
     customers = database.read("customers").join(database.read("regions"), "region_id")
-    products = (
+    # Spark can split a best seller's lines only if the other side of their join is a plain scan.
+    products = staged(
         database.read("products")
         .join(database.read("inventory"), "product_id", "left")
         .join(database.read("categories"), "category_id")

@@ -61,7 +61,8 @@ def _load_counts(tests: Mapping[str, str]) -> str:
         """
         for table in tests
     )
-    return f"WITH {_loaded(tests)} SELECT *, rows_read - rows_loaded AS rows_rejected FROM ({counts})"
+    rejected = "rows_read - rows_loaded AS rows_rejected"
+    return f"WITH {_loaded(tests)} SELECT *, {rejected} FROM ({counts})"
 
 
 def _control_totals(tests: Mapping[str, str], reports: Mapping[str, tuple[str, str]]) -> str:
@@ -112,7 +113,8 @@ WORKFORCE_CONTROL_TOTALS = _control_totals(
 )
 
 DAILY_SALES = f"""
-SELECT order_date, category_name, count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units,
+SELECT order_date, category_name, count(DISTINCT order_id) AS orders,
+       sum(quantity)::BIGINT AS units,
        sum(amount)::DOUBLE AS revenue, {sales.PROFIT}::DOUBLE AS gross_profit,
        max(loaded_at) AS last_loaded_at
 FROM {sales.SALES} JOIN products USING (product_id) GROUP BY 1, 2

@@ -3,7 +3,7 @@
 One product's recent sales are mostly noise, while the shop's are not. So a product is expected to
 sell its share of the shop, measured over a longer time, of what the shop now sells. The forecast is
 that expectation scaled and lowered a little, because the absolute error is least at the median, and
-for a slow seller the median is below the mean. How to measure the share, the scale and the deduction
+for a slow seller the median is below the mean. The measure of share, the scale and the deduction
 are learned by replaying the periods before the forecast; all candidates are tried in a single pass.
 """
 
@@ -65,10 +65,13 @@ def evaluate(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _history(orders: DataFrame, items: DataFrame, start: date, days: int, replays: int) -> DataFrame:
+def _history(
+    orders: DataFrame, items: DataFrame, start: date, days: int, replays: int
+) -> DataFrame:
     """Per product and period: its sales over the spans before the period, and in the period."""
     first_day = start - timedelta(days=replays * days + max(SHARE_DAYS))
-    relevant = orders.where(F.col("order_date").between(first_day, start + timedelta(days=days - 1)))
+    last_day = start + timedelta(days=days - 1)
+    relevant = orders.where(F.col("order_date").between(first_day, last_day))
     days_before = F.datediff(F.lit(start), "order_date") - F.col("periods_back") * days
 
     def total(what: str, nearest: int, furthest: int) -> Column:

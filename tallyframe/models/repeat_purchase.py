@@ -6,7 +6,7 @@ whose following quarter is known, teach the model; four of them cover every seas
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.values import flag
@@ -14,12 +14,12 @@ from tallyframe.models.classification import learn_probability, ranking_quality
 from tallyframe.plans.sales.facts import completed
 from tallyframe.sources.workspace import staged
 
-HISTORY_COLUMNS = ("recency_days", "days_known", "orders", "orders_last_year", "orders_last_quarter")
+QUARTER_DAYS = 91
 
 
 def repeat_purchase(orders: DataFrame, cut_off: date, training_quarters: int = 4) -> DataFrame:
     """`probability` for everyone who bought before the cut-off, with the outcome `bought_again`."""
-    features = {f"log_{name}": F.log1p(name) for name in HISTORY_COLUMNS}
+    features = _features()
     described = staged(_pictures(orders, cut_off, training_quarters)).withColumns(features)
     past = described.where(F.col("day") < cut_off)
     probability = learn_probability(past, list(features), "bought_again")
@@ -48,8 +48,19 @@ def _pictures(orders: DataFrame, cut_off: date, quarters: int) -> DataFrame:
             F.max(past_days_ago).alias("days_known"),
             F.count(past_days_ago).alias("orders"),
             F.count_if(past_days_ago <= 365).alias("orders_last_year"),
-            F.count_if(past_days_ago <= 91).alias("orders_last_quarter"),
+            F.count_if(past_days_ago <= QUARTER_DAYS).alias("orders_last_quarter"),
             F.max(flag(next_quarter)).alias("bought_again"),
         )
         .where(F.col("orders") > 0)
     )
+
+
+def _features() -> dict[str, Column]:
+    history = ("recency_days", "days_known", "orders", "orders_last_year", "orders_last_quarter")
+    # A long silence means more from someone who used to order often.
+    pace = F.col("orders") / (F.col("days_known") - F.col("recency_days") + QUARTER_DAYS)
+    return {
+        **{f"log_{name}": F.log1p(name) for name in history},
+        "log_pace": F.log(pace),
+        "log_missed_orders": F.log1p(pace * F.col("recency_days")),
+    }

@@ -12,7 +12,6 @@ from tallyframe.plans.sales import facts
 from tallyframe.sources.workspace import staged
 
 MEASURES = ("recency_days", "orders", "revenue")
-CUSTOMERS_PER_TASK = 250_000
 
 # The order in which tasks finish moves the last digits of a mean. Rounding makes reruns agree.
 STABLE_PLACES = 7
@@ -46,7 +45,7 @@ def customer_segments(
 
 
 def _standardised(buyers: DataFrame) -> tuple[int, list[Column]]:
-    """The number of buyers and their coordinates. Constant measures separate no one and drop out."""
+    """The number of buyers and their coordinates, without measures that are constant."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     count, *moments = buyers.agg(
         F.count("*"), *[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]
@@ -63,9 +62,10 @@ def _centres(
     buyers: DataFrame, count: int, point: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
     names = [f"x{axis}" for axis in range(len(point))]
-    # The starting centres are sampled by position, so give every buyer a repeatable one.
+    # The starting centres are sampled by position, so positions may depend only on the data. The
+    # square root gives 10 tasks for a million buyers and 1,000 for ten billion.
     arranged = (
-        buyers.repartition(math.ceil(count / CUSTOMERS_PER_TASK), "customer_id")
+        buyers.repartition(math.ceil(math.sqrt(count) / 100), "customer_id")
         .sortWithinPartitions("customer_id")
         .withColumns(dict(zip(names, point, strict=True)))
     )

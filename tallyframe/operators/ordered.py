@@ -33,16 +33,16 @@ def with_running_totals(
 
     Null amounts count as 0. An amount of `lit(1)` gives the row number and the group's size.
     """
-    sliced, several = _sliced(rows, keys, order)
+    sliced, slices = _sliced(rows, keys, order)
     sums = {name: F.sum(or_zero(amount)) for name, amount in amounts.items()}
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totalled = sliced.withColumns(
+    totalled = _one_task_each(sliced, slices).withColumns(
         {f"running_{name}": total.over(so_far) for name, total in sums.items()}
         | {f"total_{name}": total.over(whole_piece) for name, total in sums.items()}
     )
-    if not several:
+    if slices == 1:
         return totalled.drop(_SLICE)
 
     carried = _sums_of_split_groups(sliced, keys, sums)
@@ -60,12 +60,12 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add `name`: the `value` of the group's previous row in ascending `order`, or null."""
-    sliced, several = _sliced(rows, keys, order)
+    sliced, slices = _sliced(rows, keys, order)
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    lagged = sliced.withColumns(
+    lagged = _one_task_each(sliced, slices).withColumns(
         {name: F.lag(value).over(in_piece), "_opens": F.row_number().over(in_piece) == 1}
     )
-    if several:
+    if slices > 1:
         handed_over = (
             sliced.groupBy(_SLICE)
             .agg(F.max_by(F.struct(*keys, value), F.struct(*keys, *order)).alias("_last"))
@@ -122,8 +122,8 @@ def sorted_lists(
     Sorting and joining are spread over the slices, and only the finished pieces of a list meet. The
     list must still fit into one value, 2 GB at most; beyond that use `sorted_list_pages`.
     """
-    sliced, _ = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
-    pieces = sliced.groupBy(_SLICE, *keys).agg(*_listing(text, separator))
+    sliced, slices = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
+    pieces = _one_task_each(sliced, slices).groupBy(_SLICE, *keys).agg(*_listing(text, separator))
     filled_piece = F.when(F.col("entries") > 0, F.struct(_SLICE, "listed"))
     in_order = F.sort_array(F.collect_list(filled_piece))["listed"]
     return pieces.groupBy(*keys).agg(
@@ -133,13 +133,19 @@ def sorted_lists(
 
 def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> tuple[DataFrame, bool]:
-    """The rows with the number of their slice, and whether there may be several slices."""
+) -> tuple[DataFrame, int]:
+    """The rows with the number of their slice, and how many slices there are."""
     if rows.rdd.getNumPartitions() <= 1:
-        return rows.coalesce(1).withColumn(_SLICE, F.lit(0)), False
+        return rows.withColumn(_SLICE, F.lit(0)), 1
     # The bounds come from a sample, so it takes the checkpoint to make all readers agree on them.
     ranges = rows.repartitionByRange(*keys, *order)
-    return checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id())), True
+    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
+
+
+def _one_task_each(sliced: DataFrame, slices: int) -> DataFrame:
+    """Hashing the slice numbers would leave some tasks idle and give others several slices."""
+    return sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
 
 
 def _sums_of_split_groups(

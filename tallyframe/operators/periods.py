@@ -25,7 +25,8 @@ def fill_periods(
     start = own
     if first is not None:
         start = F.when(F.lag(period).over(window).isNull(), F.least(first, own)).otherwise(own)
-    end = F.coalesce(F.lead(period).over(window) - 1, own if last is None else F.greatest(last, own))
+    final = own if last is None else F.greatest(last, own)
+    end = F.coalesce(F.lead(period).over(window) - 1, final)
     amounts = [name for name in series.columns if name not in (*keys, period)]
     return (
         series.withColumn("_covered", F.sequence(start, end))

@@ -57,7 +57,7 @@ def linear_fit(
 
 
 def fitted_line(fit: DataFrame, low: float, high: float, points: int) -> DataFrame:
-    """Each row of `linear_fit` on an even grid that includes both ends: adds `point_no`, `x`, `y`."""
+    """Each row of `linear_fit` on an even grid with both ends: adds `point_no`, `x` and `y`."""
     if points < 2:
         raise ValueError(f"a line needs at least two points, got {points}")
     x = low + (high - low) * F.col("point_no") / (points - 1)

@@ -32,20 +32,17 @@ def approx_percentiles(
 
 
 def approx_distinct_cube(
-    rows: DataFrame, value: str, keys: Sequence[str], precision: int = 14
+    rows: DataFrame, value: str, keys: Sequence[str], sums: Sequence[str] = (), precision: int = 14
 ) -> DataFrame:
-    """`row_count` and estimated `distinct_values` for every combination of keys and subtotals.
+    """Exact `sums` and estimated `distinct_values` for every combination of keys and subtotals.
 
     A null key marks a subtotal. Subtotals merge the sketches of the finest groups, so the rows are
     read once. The standard error is about `1.04 / sqrt(2 ** precision)`, 0.8% by default.
     """
-    finest = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(value, precision).alias("sketch")
-    )
-    return finest.cube(*keys).agg(
-        F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
-    )
+    totals = [F.sum(name).alias(name) for name in sums]
+    finest = rows.groupBy(*keys).agg(*totals, F.hll_sketch_agg(value, precision).alias("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return finest.cube(*keys).agg(*totals, estimate.alias("distinct_values"))
 
 
 def heavy_hitters(rows: DataFrame, value: str, share: float, slack: float) -> DataFrame:

@@ -4,7 +4,8 @@ from tallyframe.plans.sql_terms import month
 
 CURRENT_BOOKINGS = """
 SELECT booking_id, entry_id, logged_at,
-       min(logged_at) OVER (PARTITION BY booking_id) AS first_logged_at, site_id, booking_date, tier,
+       min(logged_at) OVER (PARTITION BY booking_id) AS first_logged_at,
+       site_id, booking_date, tier,
        coalesce(cancelled, false) AS cancelled, units, amount::DOUBLE AS amount
 FROM booking_log
 QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY logged_at DESC, entry_id DESC) = 1
@@ -42,7 +43,8 @@ WITH quarters AS (
            (quarter_start + INTERVAL 3 MONTH)::DATE - quarter_start AS length,
            coalesce(sum(units) FILTER (NOT cancelled), 0)::BIGINT AS kept_units,
            count(*) FILTER (cancelled) AS cancellations,
-           count(*) FILTER (cancelled AND logged_at > booking_date - INTERVAL 48 HOUR) AS short_notice
+           count(*) FILTER (cancelled AND logged_at > booking_date - INTERVAL 48 HOUR)
+               AS short_notice
     FROM ({CURRENT_BOOKINGS}) WHERE booking_date IS NOT NULL GROUP BY 1, 2
 )
 SELECT site_id, quarter_start, kept_units, kept_units / nullif(length * desks, 0) AS occupancy,

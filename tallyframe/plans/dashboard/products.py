@@ -13,7 +13,11 @@ from tallyframe.plans.sales import facts, inventory, revenue
 from tallyframe.sources.workspace import checkpointed
 
 # The code and the badge that the dashboard shows for each stock status.
-STATUS_CODES = {inventory.REORDER_NOW: "alert", inventory.LOW_STOCK: "warn", inventory.STOCK_OK: "ok"}
+STATUS_CODES = {
+    inventory.REORDER_NOW: "alert",
+    inventory.LOW_STOCK: "warn",
+    inventory.STOCK_OK: "ok",
+}
 STATUS_BADGES = {"alert": "⚠ Reorder", "warn": "⚡ Low", "ok": "OK"}
 
 

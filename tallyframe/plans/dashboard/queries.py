@@ -30,7 +30,9 @@ def growth_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(regions.growth_direction(_trend(spark, data_dir)))
 
 
-def kpi_period_comparison(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+def kpi_period_comparison(
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+) -> DataFrame:
     """The year's KPIs so far against the same number of days before it."""
     tables = read_extracts(spark, data_dir, *SALES)
     return plain_numbers(periods.kpi_period_comparison(*tables, *periods.year_to_date(as_of)))

@@ -51,7 +51,8 @@ FROM (
 
 KPI_PERIOD_COMPARISON = f"""
 WITH periods(is_current, first_day, last_day) AS (
-    VALUES (true, DATE '2024-01-01', DATE '2024-06-30'), (false, DATE '2023-07-03', DATE '2023-12-31')
+    VALUES (true, DATE '2024-01-01', DATE '2024-06-30'),
+           (false, DATE '2023-07-03', DATE '2023-12-31')
 ), totals AS (
     SELECT * FROM periods, LATERAL (
         SELECT coalesce(sum(amount), 0) AS revenue, count(DISTINCT order_id) AS sold
@@ -71,8 +72,10 @@ WITH periods(is_current, first_day, last_day) AS (
     UNION ALL SELECT is_current, 'repeat_rate', repeaters, buyers FROM totals
 )
 SELECT kpi,
-       if(kpi = 'repeat_rate', {percent("c.n", "c.d")}, {half_away("c.n", "c.d", 2)}) AS current_value,
-       if(kpi = 'repeat_rate', {percent("p.n", "p.d")}, {half_away("p.n", "p.d", 2)}) AS prior_value,
+       if(kpi = 'repeat_rate', {percent("c.n", "c.d")}, {half_away("c.n", "c.d", 2)})
+           AS current_value,
+       if(kpi = 'repeat_rate', {percent("p.n", "p.d")}, {half_away("p.n", "p.d", 2)})
+           AS prior_value,
        {percent("c.n * p.d - p.n * c.d", "c.d * if(kpi = 'repeat_rate', p.d, p.n)")} AS delta
 FROM fractions c JOIN fractions p USING (kpi) WHERE c.is_current AND NOT p.is_current
 """

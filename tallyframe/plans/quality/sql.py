@@ -40,7 +40,9 @@ CHECK_DOMAINS = " UNION ALL ".join(
         "shop_orders.status": "v NOT IN ('completed', 'refunded', 'pending')",
         "employees.employment_status": "v NOT IN ('active', 'on_leave', 'separated')",
         "employees.gender": "v NOT IN ('M', 'F', 'Other')",
-        "separations.sep_type": "v NOT IN ('voluntary', 'involuntary', 'retirement', 'contract_end')",
+        "separations.sep_type": (
+            "v NOT IN ('voluntary', 'involuntary', 'retirement', 'contract_end')"
+        ),
         "performance_reviews.score": "v < 1 OR v > 5",
         "employees.age_at_hire": "v < 0 OR v > 255",
         "shop_customers.email": "length(v) > 120",

@@ -95,7 +95,8 @@ def retail_category_revenue(sales: DataFrame) -> DataFrame:
 def margin_box_stats(sales: DataFrame) -> DataFrame:
     """The box plot of margin in percent for each category, highest median first."""
     # In whole basis points the quartiles and fences are exact doubles.
-    boxes = box_stats(categorised(sales), to_scaled("gross_margin_pct", MARGIN_PLACES), ["category"])
+    basis_points = to_scaled("gross_margin_pct", MARGIN_PLACES)
+    boxes = box_stats(categorised(sales), basis_points, ["category"])
     in_percent = {name: F.col(name) / 100 for name in (*QUARTILES, "whisker_low", "whisker_high")}
     return boxes.withColumns(in_percent).orderBy(F.desc("median"), "category")
 

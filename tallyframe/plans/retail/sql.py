@@ -86,7 +86,8 @@ RETAIL_CLEANING_AUDIT = f"""{_STEPS}
 SELECT (SELECT count(*) FROM retail_export) AS raw_rows,
        (SELECT count(*) FROM retail_export JOIN spellings USING (category) WHERE titled <> category)
            AS categories_recased,
-       (SELECT count(*) FROM retail_export) - count(*) AS duplicates_removed, count(*) AS clean_rows,
+       (SELECT count(*) FROM retail_export) - count(*) AS duplicates_removed,
+       count(*) AS clean_rows,
        (FROM cap) AS price_cap, count(*) FILTER (unit_price > (FROM cap)) AS prices_capped,
        count(*) FILTER (cost_price IS NULL) AS costs_missing,
        count(unit_price) FILTER (cost_price IS NULL AND median_price IS NOT NULL) AS costs_by_ratio,

@@ -78,7 +78,9 @@ def moving_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(inventory.moving_daily_demand(*read_extracts(spark, data_dir, *SALES)))
 
 
-def stockout_lost_revenue(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+def stockout_lost_revenue(
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+) -> DataFrame:
     """The estimated revenue that each product missed while it was out of stock."""
     tables = read_extracts(spark, data_dir, *SALES, "products")
     return plain_numbers(stockouts.stockout_lost_revenue(*tables, as_of))

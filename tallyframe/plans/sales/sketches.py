@@ -12,13 +12,14 @@ def approx_unique_customers(orders: DataFrame, customers: DataFrame) -> DataFram
     """Exact orders and estimated buyers per region and month; a null marks a subtotal."""
     placed = (
         facts.completed(orders)
+        .groupBy("customer_id", month_number("order_date").alias("month"))
+        .agg(F.count("*").alias("orders"))
         .join(customers, "customer_id")
-        .withColumn("month", month_number("order_date"))
     )
-    return approx_distinct_cube(placed, "customer_id", ["region_name", "month"]).select(
+    return approx_distinct_cube(placed, "customer_id", ["region_name", "month"], ["orders"]).select(
         "region_name",
         month_label("month").alias("month"),
-        F.col("row_count").alias("orders"),
+        "orders",
         F.col("distinct_values").alias("unique_customers"),
     )
 

@@ -128,9 +128,13 @@ QUALIFY slow_rank <= 10
 """
 
 MOVING_DAILY_DEMAND = f"""
-WITH days AS (SELECT product_id, order_date, sum(quantity)::BIGINT AS units FROM {SALES} GROUP BY 1, 2)
-SELECT d.*, sum(e.units)::BIGINT AS units_90d, {half_away("sum(e.units)", "90", 2)} AS avg_daily_units
-FROM days d JOIN days e ON e.product_id = d.product_id AND d.order_date - e.order_date BETWEEN 0 AND 89
+WITH days AS (
+    SELECT product_id, order_date, sum(quantity)::BIGINT AS units FROM {SALES} GROUP BY 1, 2
+)
+SELECT d.*, sum(e.units)::BIGINT AS units_90d,
+       {half_away("sum(e.units)", "90", 2)} AS avg_daily_units
+FROM days d
+JOIN days e ON e.product_id = d.product_id AND d.order_date - e.order_date BETWEEN 0 AND 89
 GROUP BY 1, 2, 3
 """
 
@@ -157,7 +161,8 @@ counts AS (
     FROM outages o LEFT JOIN sold USING (product_id) GROUP BY ALL
 )
 SELECT * EXCLUDE (units, revenue, since),
-       {half_away("units * days_out", "90", 2)} AS expected_units, since::BIGINT AS units_sold_since,
+       {half_away("units * days_out", "90", 2)} AS expected_units,
+       since::BIGINT AS units_sold_since,
        greatest({half_away("units * days_out - 90 * since", "90", 2)}, 0) AS lost_units,
        greatest({half_away("(units * days_out - 90 * since) * revenue", "90 * units", 2)}, 0)
            AS lost_revenue

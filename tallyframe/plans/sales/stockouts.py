@@ -53,17 +53,15 @@ def stockout_lost_revenue(
         )
         .withColumn("days_out", or_zero(F.datediff(F.lit(as_of), "out_since")))
     )
-    # Missed units times `demand_days`, which keeps them whole until the final division.
-    shortfall = F.greatest(
-        F.col("normal_units") * F.col("days_out") - F.col("units_sold_since") * demand_days, F.lit(0)
-    )
-    lost_revenue = ratio(shortfall * F.col("normal_revenue"), F.col("normal_units") * demand_days, 2)
+    # Both are units times `demand_days`, which keeps them whole until the final division.
+    normal_units = F.col("normal_units")
+    expected = normal_units * F.col("days_out")
+    shortfall = F.greatest(expected - F.col("units_sold_since") * demand_days, F.lit(0))
+    lost_revenue = ratio(shortfall * F.col("normal_revenue"), normal_units * demand_days, 2)
     return outages.select(
         *described,
         "days_out",
-        ratio(F.col("normal_units") * F.col("days_out"), F.lit(demand_days), 2).alias(
-            "expected_units"
-        ),
+        ratio(expected, F.lit(demand_days), 2).alias("expected_units"),
         "units_sold_since",
         ratio(shortfall, F.lit(demand_days), 2).alias("lost_units"),
         or_zero(lost_revenue).alias("lost_revenue"),

@@ -27,7 +27,8 @@ def low_csat_streaks(
     tickets: DataFrame, level: Decimal = COACHING_LEVEL, min_months: int = 2
 ) -> DataFrame:
     """Unbroken runs of months in which an issue type's mean score is below `level`."""
-    monthly = _scores(tickets.withColumn("month", month_number("created_date")), "issue_type", "month")
+    dated = tickets.withColumn("month", month_number("created_date"))
+    monthly = _scores(dated, "issue_type", "month")
     return (
         monthly.where(_below(level))
         .withColumn("streak", run_id("month", ["issue_type"]))
@@ -45,7 +46,7 @@ def low_csat_streaks(
 
 
 def csat_factor_model(tickets: DataFrame, min_tickets: int = 30) -> DataFrame:
-    """Per issue type, the least-squares effects of handle time, resolution and breaches on score."""
+    """Per issue type, the fitted effects of handle time, resolution and breaches on the score."""
     typed = tickets.where(F.col("issue_type").isNotNull())
     factors = ["handle_time_min", "fcr_flag", "sla_breach"]
     return (

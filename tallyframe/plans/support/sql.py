@@ -93,7 +93,8 @@ WITH low_months AS (
     ) AS run
     FROM low_months
 )
-SELECT issue_type, {month("min(first_day)")} AS first_month, {month("max(first_day)")} AS last_month,
+SELECT issue_type, {month("min(first_day)")} AS first_month,
+       {month("max(first_day)")} AS last_month,
        count(*)::INT AS month_count, sum(rated)::BIGINT AS tickets,
        sum(points)::DOUBLE / sum(rated) AS avg_csat
 FROM runs GROUP BY issue_type, run HAVING count(*) >= 2

@@ -10,8 +10,10 @@ HIGH_SCORE = 4
 LOW_SCORE = 2
 
 
-def performance_trend(departments: DataFrame, employees: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every review, leavers' included, with the change from the person's previous one and a flag."""
+def performance_trend(
+    departments: DataFrame, employees: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Every review, leavers' too, with the change from the person's previous one and a flag."""
     sequence = ["review_year", "review_id"]
     score = F.col("score")
     flag = (

@@ -89,6 +89,8 @@ def attrition_risk_segments(
     return plain_numbers(attrition.attrition_risk_segments(*tables, as_of))
 
 
-def tenure_survival_curve(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+def tenure_survival_curve(
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+) -> DataFrame:
     """How long people of each grade stay."""
     return attrition.tenure_survival_curve(*read_extracts(spark, data_dir, *EXITS), as_of)

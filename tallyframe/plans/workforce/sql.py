@@ -15,7 +15,8 @@ _BAND_ORDER = f"""CASE WHEN {_TENURE} < 6 THEN 1 WHEN {_TENURE} < 13 THEN 2
 _BAND = f"['0–6 months', '6–12 months', '13–24 months', '25–48 months', '4+ years'][{_BAND_ORDER}]"
 
 HEADCOUNT_VS_CAP = f"""
-SELECT dept_id, dept_name, count(emp_id) AS current_headcount, d.headcount_cap::INT AS headcount_cap,
+SELECT dept_id, dept_name, count(emp_id) AS current_headcount,
+       d.headcount_cap::INT AS headcount_cap,
        d.headcount_cap - count(emp_id) AS vacancies,
        {percent("count(emp_id)", "d.headcount_cap")} AS utilisation_pct
 FROM departments d LEFT JOIN {_ACTIVE} USING (dept_id) GROUP BY dept_id, dept_name, d.headcount_cap
@@ -73,7 +74,8 @@ SELECT dept_id, dept_name, women AS female_count, men AS male_count, total_activ
        {percent("women", "total_active")} AS female_pct,
        {half_away("female_pay", "women", 0)} AS avg_female_salary,
        {half_away("male_pay", "men", 0)} AS avg_male_salary,
-       {percent("male_pay * women - female_pay * men", "male_pay * women")} AS raw_gender_pay_gap_pct
+       {percent("male_pay * women - female_pay * men", "male_pay * women")}
+           AS raw_gender_pay_gap_pct
 FROM (
     SELECT dept_id, dept_name, count(*) AS total_active,
            count(*) FILTER (gender = 'F') AS women, sum(salary) FILTER (gender = 'F') AS female_pay,
@@ -138,7 +140,8 @@ WITH spells AS (
     )) AS first_day
     FROM employees
 ), months AS (
-    SELECT month, count(*) FILTER (hired = month) AS hires, count(*) FILTER (exited = month) AS exits,
+    SELECT month, count(*) FILTER (hired = month) AS hires,
+           count(*) FILTER (exited = month) AS exits,
            count(*) - count(*) FILTER (exited <= month) AS headcount
     FROM (SELECT {month("first_day")} AS month FROM calendar) JOIN spells ON hired <= month
     GROUP BY 1
@@ -162,7 +165,8 @@ WITH people AS (
 )
 SELECT *, {percent("staff", "sum(staff) OVER company")} AS staff_share_pct,
        {percent("leavers", "sum(leavers) OVER company")} AS leaver_share_pct,
-       {half_away("leavers * sum(staff) OVER company", "staff * sum(leavers) OVER company", 2)} AS lift
+       {half_away("leavers * sum(staff) OVER company", "staff * sum(leavers) OVER company", 2)}
+           AS lift
 FROM segments WINDOW company AS (PARTITION BY dimension)
 """
 

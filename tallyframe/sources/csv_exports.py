@@ -14,6 +14,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

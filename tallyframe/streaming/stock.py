@@ -75,11 +75,13 @@ def _stock_moves(orders: DataFrame, items: DataFrame, watched: DataFrame) -> Dat
     # Literal bounds reach the Parquet statistics, so the lines of older orders are skipped.
     lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
     return (
-        facts.sale_lines(orders, items.where(F.col("order_id").between(lowest, highest)))
+        items.where(F.col("order_id").between(lowest, highest))
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+        .join(orders, "order_id")
         .join(watched, "product_id")
         .where(facts.arrived_after("counted_at"))
-        .groupBy("product_id", *ARRIVAL_ORDER, "stock", "reorder_point")
-        .agg(F.sum("quantity").alias("units"))
+        .select("product_id", *ARRIVAL_ORDER, "units", "stock", "reorder_point")
     )
 
 
@@ -104,5 +106,6 @@ def _follow_stock(watched: DataFrame, moves: DataFrame) -> tuple[DataFrame, Data
         "stock_after",
         "reorder_point",
     )
-    remaining = followed.where("enough").withColumn("stock", F.col("stock") - or_zero("total_units"))
+    stock_left = F.col("stock") - or_zero("total_units")
+    remaining = followed.where("enough").withColumn("stock", stock_left)
     return alerts, remaining.select(*watched.columns)

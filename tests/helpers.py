@@ -2,18 +2,25 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyframe.plans.output import plain_numbers
+from tallyframe.sources.folders import Folder
 from tallyframe.sources.schemas import SCHEMAS
 
 SQL_TYPES = {
@@ -26,27 +33,49 @@ SQL_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows as tuples or dictionaries; dates, times and decimals may be given as text."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [r if isinstance(r, Mapping) else dict(zip(fields.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True))
+        for row in rows
+    ]
     columns = [[_value(record[field.name], field.type) for record in records] for field in fields]
     return pa.table(columns, schema=fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return frame(spark, SCHEMAS[name], rows)
 
 
-def write_table(folder: Path, table: str, rows: Iterable[Mapping], name: str | None = None) -> None:
+def write_table(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{name or table}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+
+
+def read_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def thirds(rows: Sequence) -> list[Sequence]:
+    return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """The rows in their order: tuples, or bare values for a single column."""
-    collected = [tuple(row[name] for name in columns or rows.columns) for row in rows.collect()]
+    """The rows in their order, with decimals as floats: tuples, or bare values for one column."""
+    names = columns or rows.columns
+    collected = [tuple(row[name] for name in names) for row in plain_numbers(rows).collect()]
     return [row[0] if len(row) == 1 else row for row in collected]
 
 
@@ -68,6 +97,11 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[tuple[str, str]]
         return list(zip(result.columns, kinds, strict=True)), result.fetchall()
 
 
+def sql_frame(statement: str, data_dir: str | Path) -> pd.DataFrame:
+    columns, rows = run_sql(statement, data_dir)
+    return pd.DataFrame(rows, columns=[name for name, _ in columns])
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     columns, expected = run_sql(statement, data_dir)
     assert result.dtypes == columns
@@ -82,6 +116,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}
@@ -94,6 +134,23 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at_commit(number: int = 1, recorded: bool = False) -> Iterator[None]:
+    """Expects the run to die at its `number`th commit, just before or after that is `recorded`."""
+    create_text, calls = Folder.create_text, count(1)
+
+    def dying(folder: Folder, name: str, text: str) -> None:
+        last = next(calls) == number
+        if recorded or not last:
+            create_text(folder, name, text)
+        if last:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Folder, "create_text", dying):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _value(value, kind: pa.DataType):
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))

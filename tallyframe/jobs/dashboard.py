@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.jobs.reporting import publish_reports
 from tallyframe.plans.dashboard import periods, regions
 from tallyframe.plans.dashboard.products import (
     category_scorecard,
@@ -15,7 +16,7 @@ from tallyframe.plans.output import plain_numbers
 from tallyframe.plans.sales.revenue import revenue_growth
 from tallyframe.sources.extracts import PERIOD_END, read_extracts
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import checkpointed, concurrently, output_folder
+from tallyframe.sources.workspace import output_folder
 
 
 def sales_dashboard_refresh(
@@ -30,12 +31,14 @@ def sales_dashboard_refresh(
         spark, input_dir, "shop_orders", "order_items", "products", "shop_customers"
     )
     period = periods.year_to_date(as_of)
-    panels = concurrently(
-        spark,
+    trend = store.prepare(
+        "region_month_trend", Replace(regions.region_month_trend(*sales, customers))
+    )
+    publish_reports(
+        store,
         {
-            "region_month_trend": lambda: checkpointed(
-                regions.region_month_trend(*sales, customers)
-            ),
+            "cards": partial(regions.region_cards, trend),
+            "region_totals": partial(regions.region_totals, trend),
             "kpi_period_comparison": partial(periods.kpi_period_comparison, *sales, *period),
             "category_scorecard": partial(category_scorecard, *sales, products),
             "sku_leaderboard": partial(sku_leaderboard, *sales, products),
@@ -43,9 +46,6 @@ def sales_dashboard_refresh(
             "inventory_status_panel": partial(inventory_status_panel, *sales, products, as_of),
         },
     )
-    panels["cards"] = regions.region_cards(panels["region_month_trend"])
-    panels["region_totals"] = regions.region_totals(panels["region_month_trend"])
-    store.commit({name: Replace(panel) for name, panel in panels.items()})
     return plain_numbers(store.read("cards"))
 
 

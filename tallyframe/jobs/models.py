@@ -64,8 +64,9 @@ def _publish(
     scores: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output_dir: str | None
 ) -> DataFrame:
     store = Store(scores.sparkSession, output_folder(scores.sparkSession, output_dir))
-    store.commit({"scores": Replace(scores), "evaluation": Replace(evaluate(scores))})
+    written = store.prepare("scores", Replace(scores))
+    store.commit({"evaluation": Replace(evaluate(written))})
     if log.isEnabledFor(logging.INFO):
         for result in store.read("evaluation").collect():
             log.info("evaluation: %s", result.asDict())
-    return store.read("scores")
+    return written

@@ -8,13 +8,13 @@ counts once even if it comes again in a batch of another name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.money import stored_euros
 from tallyframe.functions.values import or_zero
 from tallyframe.jobs import merging
 from tallyframe.plans.output import plain_numbers
 from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.inventory import stocked
 from tallyframe.sources.extracts import read_extract, read_extracts
-from tallyframe.sources.schemas import RUNNING_MONEY
 from tallyframe.sources.store import Append, Change, ReplacePartitions, Store
 from tallyframe.sources.workspace import checkpointed
 
@@ -40,8 +40,8 @@ def daily_sales_upsert(
             "category_name",
             F.lit(1).alias("orders"),
             "units",
-            F.col("revenue").cast(RUNNING_MONEY),
-            F.col("gross_profit").cast(RUNNING_MONEY),
+            stored_euros("revenue_cents").alias("revenue"),
+            stored_euros("profit_cents").alias("gross_profit"),
             F.col("loaded_at").alias("last_loaded_at"),
         )
         days = checkpointed(combine(additions))

@@ -11,8 +11,8 @@ from tallyframe.plans.retail import margins, pricing, tiers
 from tallyframe.plans.retail.cleaning import clean_export
 from tallyframe.sources.csv_exports import read_export
 from tallyframe.sources.schemas import SCHEMAS
-from tallyframe.sources.store import Store
-from tallyframe.sources.workspace import checkpointed, output_folder, staged
+from tallyframe.sources.store import Replace, Store
+from tallyframe.sources.workspace import output_folder, staged
 
 
 def retail_pricing_job(
@@ -22,25 +22,24 @@ def retail_pricing_job(
     store = Store(spark, output_folder(spark, output_dir))
     raw = staged(read_export(spark, export_dir, SCHEMAS["retail_export"]))
     cleaned = clean_export(raw)
-    sales = staged(tiers.with_abc_tier(margins.with_margins(cleaned.rows())))
-    fit = checkpointed(pricing.discount_margin_fit(sales))
+    features = tiers.with_abc_tier(margins.with_margins(cleaned.rows()))
+    sales = store.prepare("retail_features", Replace(features))
+    fit = store.prepare("discount_margin_fit", Replace(pricing.discount_margin_fit(sales)))
     publish_reports(
         store,
         {
             "raw_profile": partial(profile, raw),
             "retail_cleaning_audit": cleaned.audit,
-            "retail_features": lambda: sales,
             "retail_category_summary": partial(margins.retail_category_summary, sales),
             "retail_category_revenue": partial(margins.retail_category_revenue, sales),
             "abc_distribution": partial(tiers.abc_distribution, sales),
             "supplier_discount": partial(pricing.supplier_discount, sales),
             "margin_by_discount_band": partial(pricing.margin_by_discount_band, sales),
-            "discount_margin_fit": lambda: fit,
             "discount_margin_line": partial(pricing.discount_margin_line, fit),
             "discount_margin_points": partial(pricing.discount_margin_points, sales),
             "margin_box_stats": partial(margins.margin_box_stats, sales),
             "units_histogram": partial(margins.units_histogram, sales),
         },
     )
-    published = ("retail_features", "discount_margin_fit", "retail_category_summary")
-    return plain_numbers(pricing.retail_findings(*map(store.read, published)))
+    summary = store.read("retail_category_summary")
+    return plain_numbers(pricing.retail_findings(sales, fit, summary))

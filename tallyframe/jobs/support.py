@@ -22,9 +22,9 @@ def ticket_export_ingest(
     the job before anything is published.
     """
     store = Store(spark, output_folder(spark, output_dir))
-    typed = staged(typed_tickets(_read_tickets(spark, export_dir)))
-    store.commit({"tickets": Replace(typed), "null_report": Replace(null_report(typed))})
-    return store.read("tickets")
+    typed = store.prepare("tickets", Replace(typed_tickets(_read_tickets(spark, export_dir))))
+    store.commit({"null_report": Replace(null_report(typed))})
+    return typed
 
 
 def support_kpi_job(
@@ -33,11 +33,10 @@ def support_kpi_job(
     """Clean a ticket export, publish its KPI tables, and return the monthly one."""
     store = Store(spark, output_folder(spark, output_dir))
     raw = staged(_read_tickets(spark, export_dir))
-    tickets = staged(clean_tickets(raw))
+    tickets = store.prepare("clean_tickets", Replace(clean_tickets(raw)))
     store.commit(
         {
             "null_report": Replace(null_report(typed_tickets(raw))),
-            "clean_tickets": Replace(tickets),
             "csat_by_issue": Replace(csat_by_issue(tickets)),
             "handle_time_distribution": Replace(kpis.handle_time_distribution(tickets)),
             "agent_sla_breach": Replace(kpis.agent_sla_breach(tickets)),

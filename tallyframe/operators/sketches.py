@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Every task sends a sketch to the task that merges them, so their number needs a bound too.
+MAX_PARTIAL_SKETCHES = 8192
+
 
 def approx_percentiles(
     rows: DataFrame, value: str, group: str, percents: Sequence[int], rank_error: float = 1e-4
@@ -19,6 +22,7 @@ def approx_percentiles(
     estimates = F.percentile_approx(value, levels, math.ceil(1 / rank_error))
     return (
         rows.where(F.col(value).isNotNull())
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .rollup(group)
         .agg(
             (F.grouping(group) == 1).alias("_overall"),
@@ -60,7 +64,8 @@ def heavy_hitters(rows: DataFrame, value: str, share: float, slack: float) -> Da
     counters = max(candidates, math.ceil(8 / slack))
     top = F.call_function("approx_top_k", F.col(value), F.lit(candidates), F.lit(counters))
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total_rows"))
+        rows.coalesce(MAX_PARTIAL_SKETCHES)
+        .agg(top.alias("top"), F.count("*").alias("total_rows"))
         .select(F.inline("top").alias(value, "estimated_rows"), "total_rows")
         .where(F.col(value).isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * (share - slack / 2))

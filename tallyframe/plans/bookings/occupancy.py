@@ -1,9 +1,13 @@
 """How well the desks are used. A booking is what its latest log entry says."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.bands import Bands
 from tallyframe.functions.dates import month_label, month_number, month_start
+from tallyframe.functions.rounding import percent
 from tallyframe.functions.values import or_zero
 from tallyframe.operators.dedup import keep_last
 from tallyframe.operators.periods import fill_periods
@@ -13,6 +17,12 @@ ENTRY_ORDER = ("logged_at", "entry_id")
 UNKNOWN_TIER = "unknown"
 NOTICE_HOURS = 48
 
+# Calendar days from a cancellation to the booked day.
+NOTICE_BANDS = Bands(
+    edges=(-math.inf, 0, 2, 7, math.inf),
+    labels=("same day or later", "1–2 days", "3–7 days", "over a week"),
+)
+
 
 def current_bookings(log: DataFrame) -> DataFrame:
     """Each booking's latest entry with `first_logged_at`. It stands unless marked as cancelled."""
@@ -32,9 +42,7 @@ def booking_monthly_summary(log: DataFrame) -> DataFrame:
     Every tier has a row for every month from the first booking to the last.
     """
     months = checkpointed(
-        current_bookings(log)
-        .where(F.col("booking_date").isNotNull())
-        .fillna({"tier": UNKNOWN_TIER})
+        _dated_bookings(log)
         .groupBy("tier", month_number("booking_date").alias("month"))
         .agg(
             F.count("*").alias("bookings"),
@@ -91,5 +99,30 @@ def booking_off_peak_quarters(log: DataFrame, notice_hours: int = NOTICE_HOURS)
     )
 
 
+def booking_cancellation_notice(log: DataFrame) -> DataFrame:
+    """Per tier, how far ahead bookings are cancelled and the revenue that a notice rule affects."""
+    notice = F.datediff("booking_date", F.col("logged_at").cast("date"))
+    in_tier = F.sum("cancellations").over(Window.partitionBy("tier"))
+    return (
+        _dated_bookings(log)
+        .where("cancelled")
+        .groupBy("tier", NOTICE_BANDS.number(notice).alias("band_order"))
+        .agg(F.count("*").alias("cancellations"), or_zero(F.sum("amount")).alias("amount"))
+        .select(
+            "tier",
+            NOTICE_BANDS.label_of("band_order").alias("notice_band"),
+            "band_order",
+            "cancellations",
+            percent("cancellations", in_tier).alias("share_pct"),
+            F.col("amount").alias("cancelled_amount"),
+        )
+        .orderBy("tier", "band_order")
+    )
+
+
+def _dated_bookings(log: DataFrame) -> DataFrame:
+    return current_bookings(log).dropna(subset="booking_date").fillna({"tier": UNKNOWN_TIER})
+
+
 def _kept(column: str) -> Column:
     return or_zero(F.sum(F.when(~F.col("cancelled"), F.col(column))))

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.bookings import occupancy
+from tallyframe.plans.output import plain_numbers
 from tallyframe.sources.extracts import read_extract
 
 
 def booking_off_peak_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's quiet quarters and last-minute cancellations."""
     return occupancy.booking_off_peak_quarters(read_extract(spark, data_dir, "booking_log"))
+
+
+def booking_cancellation_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much notice each tier's members give when they cancel."""
+    log = read_extract(spark, data_dir, "booking_log")
+    return plain_numbers(occupancy.booking_cancellation_notice(log))

@@ -1,6 +1,6 @@
 """The co-working reports in plain SQL."""
 
-from tallyframe.plans.sql_terms import month
+from tallyframe.plans.sql_terms import month, percent
 
 CURRENT_BOOKINGS = """
 SELECT booking_id, entry_id, logged_at,
@@ -52,3 +52,16 @@ SELECT site_id, quarter_start, kept_units, kept_units / nullif(length * desks, 0
        cancellations, short_notice
 FROM quarters JOIN {_SITES} USING (site_id) WINDOW site AS (PARTITION BY site_id)
 """
+
+BOOKING_CANCELLATION_NOTICE = f"""
+SELECT tier, ['same day or later', '1–2 days', '3–7 days', 'over a week'][band] AS notice_band,
+       band AS band_order, count(*) AS cancellations,
+       {percent("count(*)", "sum(count(*)) OVER (PARTITION BY tier)")} AS share_pct,
+       coalesce(sum(amount::DECIMAL(10,2)), 0)::DOUBLE AS cancelled_amount
+FROM (
+    SELECT coalesce(tier, 'unknown') AS tier, amount, booking_date - logged_at::DATE AS notice,
+           1 + (notice > 0)::INT + (notice > 2)::INT + (notice > 7)::INT AS band
+    FROM ({CURRENT_BOOKINGS}) WHERE cancelled AND booking_date IS NOT NULL
+)
+GROUP BY tier, band
+"""

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.functions.values import or_zero
 from tallyframe.plans.sales import facts
@@ -32,8 +33,8 @@ def kpi_period_comparison(orders: DataFrame, items: DataFrame, start: date, end:
         .groupBy((F.col("order_date") >= start).alias("is_current"), "customer_id")
         .agg(
             F.count("*").alias("placed"),
-            F.count("revenue").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            F.count("revenue_cents").alias("orders"),
+            F.sum("revenue_cents").alias("revenue_cents"),
         )
     )
     current = F.col("is_current")
@@ -43,7 +44,7 @@ def kpi_period_comparison(orders: DataFrame, items: DataFrame, start: date, end:
 
 def _totals(in_period: Column) -> Column:
     figures = {
-        "revenue": F.sum(F.when(in_period, F.col("revenue"))),
+        "revenue": euros(F.sum(F.when(in_period, F.col("revenue_cents")))),
         "orders": F.sum(F.when(in_period, F.col("orders"))),
         "buyers": F.count_if(in_period),
         "repeaters": F.count_if(in_period & (F.col("placed") >= REPEAT_BUYER_ORDERS)),

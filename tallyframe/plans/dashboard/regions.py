@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_label, month_number
+from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.functions.text import euro_label, grouped_digits, signed_percent_label
 from tallyframe.functions.values import or_zero
@@ -27,7 +28,7 @@ def region_month_trend(orders: DataFrame, items: DataFrame, customers: DataFrame
         .groupingSets([["month", "region_name"], ["month"]], "month", "region_name")
         .agg(
             is_total.alias("is_total"),
-            F.sum("revenue").alias("revenue"),
+            euros(F.sum("revenue_cents")).alias("revenue"),
             F.count("*").alias("orders"),
         )
         .select(

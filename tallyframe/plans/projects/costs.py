@@ -77,6 +77,27 @@ def project_cumulative_spend(cost_lines: DataFrame) -> DataFrame:
     )
 
 
+def project_budget_overruns(cost_lines: DataFrame) -> DataFrame:
+    """The projects whose spend ever passed their budget: since when, and by how much at worst.
+
+    `final_overrun` is negative if credits later brought the project back within its budget.
+    """
+    overrun = -F.col("budget_left")
+    return (
+        project_cumulative_spend(cost_lines)
+        .groupBy("project_id")
+        .agg(
+            F.min(F.when(overrun > 0, F.col("week_start"))).alias("first_week_over"),
+            F.count_if(overrun > 0).alias("weeks_over"),
+            F.count("*").alias("weeks"),
+            F.max(overrun).alias("peak_overrun"),
+            F.max_by(overrun, "week_start").alias("final_overrun"),
+        )
+        .where(F.col("weeks_over") > 0)
+        .orderBy(F.desc("peak_overrun"), "project_id")
+    )
+
+
 def _costed(scenario: Scenario) -> Column:
     adjusted = F.col("base_total") + F.col("labour") * (scenario.labour_multiplier - 1)
     cost = adjusted * (1 + scenario.contingency)

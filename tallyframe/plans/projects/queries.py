@@ -11,3 +11,9 @@ def project_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly cash flow of every project."""
     cost_lines = read_extract(spark, data_dir, "cost_lines")
     return plain_numbers(costs.project_cumulative_spend(cost_lines))
+
+
+def project_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects that went over budget, and the week in which it happened."""
+    cost_lines = read_extract(spark, data_dir, "cost_lines")
+    return plain_numbers(costs.project_budget_overruns(cost_lines))

@@ -39,3 +39,10 @@ SELECT project_id, monday::DATE AS week_start, spent::DOUBLE AS weekly_spend,
        (allowed - sum(spent) OVER so_far)::DOUBLE AS budget_left
 FROM weeks WINDOW so_far AS (PARTITION BY project_id ORDER BY monday)
 """
+
+PROJECT_BUDGET_OVERRUNS = f"""
+SELECT project_id, min(week_start) FILTER (budget_left < 0) AS first_week_over,
+       count(*) FILTER (budget_left < 0) AS weeks_over, count(*) AS weeks,
+       -min(budget_left) AS peak_overrun, -last(budget_left ORDER BY week_start) AS final_overrun
+FROM ({PROJECT_CUMULATIVE_SPEND}) GROUP BY 1 HAVING min(budget_left) < 0
+"""

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import Bands
+from tallyframe.functions.money import cents, euros
 from tallyframe.functions.rounding import (
     as_written,
     from_scaled,
+    percent_half_even,
     ratio_half_even,
     round_double,
     to_scaled,
 )
 from tallyframe.functions.values import ColumnOrName, clip, or_zero
 from tallyframe.operators.distributions import QUARTILES, box_stats, histogram
+from tallyframe.operators.totals import with_overall
 
 MARGIN_PLACES = 4
 
@@ -51,7 +54,7 @@ def with_margins(clean: DataFrame) -> DataFrame:
 
 def total_euros(amount: ColumnOrName) -> Column:
     """The exact sum of an amount that is rounded to cents; 0 if there is none."""
-    return from_scaled(or_zero(F.sum(to_scaled(amount, 2))), 2)
+    return euros(or_zero(F.sum(cents(amount))))
 
 
 def total_margin() -> Column:
@@ -92,6 +95,32 @@ def retail_category_revenue(sales: DataFrame) -> DataFrame:
     return totals.orderBy("revenue", "category")
 
 
+def supplier_cost_breakdown(sales: DataFrame) -> DataFrame:
+    """What each supplier's goods cost and earned, and their share of all costs, largest first.
+
+    The margin is weighted by revenue. Rows without a supplier or a margin in euros are left out.
+    """
+    suppliers = (
+        sales.dropna(subset=["supplier", "gross_margin_eur"])
+        .groupBy("supplier")
+        .agg(
+            F.sum("units_sold").alias("units_sold"),
+            total_euros("revenue").alias("revenue"),
+            (total_euros("revenue") - total_euros("gross_margin_eur")).alias("cost_of_goods"),
+        )
+    )
+    cost = F.col("cost_of_goods")
+    return (
+        with_overall(suppliers, all_costs=F.sum(cost))
+        .select(
+            *suppliers.columns,
+            percent_half_even(cost, "all_costs").alias("cost_share_pct"),
+            percent_half_even(F.col("revenue") - cost, "revenue").alias("margin_pct"),
+        )
+        .orderBy(cost.desc(), "supplier")
+    )
+
+
 def margin_box_stats(sales: DataFrame) -> DataFrame:
     """The box plot of margin in percent for each category, highest median first."""
     # In whole basis points the quartiles and fences are exact doubles.

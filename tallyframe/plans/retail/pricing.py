@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.rounding import percent_half_even
+from tallyframe.functions.values import clip
 from tallyframe.operators.regression import correlation_matrix, fitted_line, linear_fit
 from tallyframe.plans.retail.margins import DISCOUNT_BANDS, categorised, total_margin
 from tallyframe.plans.retail.tiers import LOWEST_TIER
@@ -56,6 +57,28 @@ def discount_margin_points(tiered_sales: DataFrame) -> DataFrame:
     ).dropna()
 
 
+def discount_ceilings(sales: DataFrame, minimum_margin: float | None = None) -> DataFrame:
+    """Per category, the deepest discount at which the fitted margin still reaches the minimum.
+
+    The minimum is a fraction and defaults to the mean margin of all rows. The ceiling is 0 if even
+    the full price misses it, and null if the category's margin does not fall with discounts.
+    """
+    minimum = F.coalesce(F.lit(minimum_margin), sales.agg(F.avg("gross_margin_pct")).scalar())
+    falling_slope = F.when(F.col("slope") < 0, F.col("slope"))
+    ceiling = clip((F.col("minimum") - F.col("intercept")) / falling_slope, 0.0, 1.0)
+    return (
+        linear_fit(categorised(sales), "discount_pct", "gross_margin_pct", ["category"])
+        .withColumn("minimum", minimum)
+        .select(
+            "category",
+            "n",
+            (100 * F.col("intercept")).alias("full_price_margin_percent"),
+            (100 * F.col("minimum")).alias("minimum_margin_percent"),
+            (100 * ceiling).alias("max_discount_percent"),
+        )
+    )
+
+
 def price_elasticity(sales: DataFrame) -> DataFrame:
     """Per category, the slope of log units on log price: -1.5 means 1% dearer sells 1.5% less."""
     sold = categorised(sales).where((F.col("sell_price") > 0) & (F.col("units_sold") > 0))

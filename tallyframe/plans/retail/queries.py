@@ -67,6 +67,11 @@ def supplier_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.supplier_discount(clean_retail(spark, data_dir))
 
 
+def supplier_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cost of goods splits over the suppliers."""
+    return plain_numbers(margins.supplier_cost_breakdown(_sales(spark, data_dir)))
+
+
 def margin_by_discount_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin that is left at each depth of discount."""
     return pricing.margin_by_discount_band(_sales(spark, data_dir))
@@ -87,6 +92,11 @@ def discount_margin_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.discount_margin_points(retail_features(spark, data_dir))
 
 
+def discount_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each category's discounts can go before its margin drops below the average."""
+    return pricing.discount_ceilings(_sales(spark, data_dir))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How demand answers to price in each category."""
     return pricing.price_elasticity(clean_retail(spark, data_dir))

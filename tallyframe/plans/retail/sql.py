@@ -166,6 +166,18 @@ SELECT supplier, 100 * avg(discount_pct) AS avg_discount_percent
 FROM clean WHERE supplier IS NOT NULL GROUP BY 1
 """
 
+SUPPLIER_COST_BREAKDOWN = f"""{_STEPS}
+SELECT supplier, units AS units_sold, earned::DOUBLE AS revenue,
+       (earned - margin)::DOUBLE AS cost_of_goods,
+       {half_even("100 * (earned - margin)", "sum(earned - margin) OVER ()", 1)} AS cost_share_pct,
+       {half_even("100 * margin", "earned", 1)} AS margin_pct
+FROM (
+    SELECT supplier, sum(units_sold)::BIGINT AS units, sum(revenue::DECIMAL(24,2)) AS earned,
+           sum(gross_margin_eur::DECIMAL(24,2)) AS margin
+    FROM features WHERE supplier IS NOT NULL AND gross_margin_eur IS NOT NULL GROUP BY 1
+)
+"""
+
 MARGIN_BY_DISCOUNT_BAND = f"""{_STEPS}
 SELECT discount_band, list_position(['0–5%', '5–10%', '10–20%', '20–40%'], discount_band)
            AS band_order,
@@ -189,6 +201,20 @@ SELECT 100 * discount_pct AS discount_percent, 100 * gross_margin_pct AS margin_
 FROM features WHERE discount_pct IS NOT NULL AND gross_margin_pct IS NOT NULL
 """
 
+DISCOUNT_CEILINGS = f"""{_STEPS}, fits AS (
+    SELECT category, regr_count(y, x)::BIGINT AS n,
+           count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AS defined,
+           if(defined, regr_slope(y, x), NULL) AS slope,
+           if(defined, regr_intercept(y, x), NULL) AS intercept
+    FROM (SELECT category, 100 * discount_pct AS x, 100 * gross_margin_pct AS y FROM features)
+    WHERE category IS NOT NULL GROUP BY 1
+)
+SELECT category, n, intercept AS full_price_margin_percent, minimum AS minimum_margin_percent,
+       if(slope < 0, least(greatest((minimum - intercept) / slope, 0), 100), NULL)
+           AS max_discount_percent
+FROM fits, (SELECT 100 * avg(gross_margin_pct) AS minimum FROM features)
+"""
+
 PRICE_ELASTICITY = f"""{_STEPS}
 SELECT category, count(*) AS n,
        if(count(DISTINCT x) > 1, regr_slope(y, x), NULL) AS elasticity,

@@ -8,6 +8,8 @@ best-selling product reaches the join as a single row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.money import cents, euros
+
 COMPLETED, REFUNDED, PENDING = ORDER_STATUSES = ("completed", "refunded", "pending")
 
 
@@ -16,9 +18,9 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == COMPLETED)
 
 
-def line_revenue() -> Column:
+def line_cents() -> Column:
     """The exact value of an order line."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.col("quantity") * cents("unit_price")
 
 
 def arrived_after(count_time: str) -> Column:
@@ -32,12 +34,12 @@ def sale_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_values(items: DataFrame) -> DataFrame:
-    """`revenue` per order that has lines, whatever its status."""
-    return items.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
+    """`revenue_cents` per order that has lines, whatever its status."""
+    return items.groupBy("order_id").agg(F.sum(line_cents()).alias("revenue_cents"))
 
 
 def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each completed order that has lines, with its `revenue`."""
+    """Each completed order that has lines, with its `revenue_cents`."""
     return completed(orders).join(order_values(items), "order_id")
 
 
@@ -48,7 +50,7 @@ def customer_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            euros(F.sum("revenue_cents")).alias("revenue"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
         )
@@ -62,7 +64,7 @@ def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units_sold"),
-            F.sum(line_revenue()).alias("revenue"),
+            euros(F.sum(line_cents())).alias("revenue"),
             F.max("order_date").alias("last_sold"),
         )
     )
@@ -76,27 +78,27 @@ def daily_product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(line_revenue()).alias("revenue"),
+            euros(F.sum(line_cents())).alias("revenue"),
         )
     )
 
 
 def category_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order and category in it: `lines`, `units`, `revenue`, `gross_profit` and the order.
+    """Each order once per category in it: `lines`, `units`, `revenue_cents` and `profit_cents`.
 
     Counting these rows counts distinct orders. Profit is at the product's current cost, and lines
     of unknown products are left out.
     """
     catalogue = products.select("product_id", "category_name", "cost_price")
-    profit = F.col("quantity") * (F.col("unit_price") - F.col("cost_price"))
+    profit = F.col("quantity") * (cents("unit_price") - cents("cost_price"))
     return (
         items.join(catalogue, "product_id")
         .groupBy("order_id", "category_name")
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(line_revenue()).alias("revenue"),
-            F.sum(profit).alias("gross_profit"),
+            F.sum(line_cents()).alias("revenue_cents"),
+            F.sum(profit).alias("profit_cents"),
         )
         .join(orders, "order_id")
     )

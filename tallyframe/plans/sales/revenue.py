@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_label, month_number
+from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.operators.totals import with_overall
 from tallyframe.plans.sales import facts
@@ -14,7 +15,9 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
         facts.order_sales(orders, items)
         .groupBy(month_number("order_date").alias("month"))
-        .agg(F.count("*").alias("total_orders"), F.sum("revenue").alias("gross_revenue"))
+        .agg(
+            F.count("*").alias("total_orders"), euros(F.sum("revenue_cents")).alias("gross_revenue")
+        )
         .withColumns(
             {
                 "month": month_label("month"),
@@ -49,8 +52,8 @@ def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -
         .groupBy("category_name")
         .agg(
             F.count("*").alias("orders"),
-            F.sum("revenue").alias("category_revenue"),
-            F.sum("gross_profit").alias("gross_profit"),
+            euros(F.sum("revenue_cents")).alias("category_revenue"),
+            euros(F.sum("profit_cents")).alias("gross_profit"),
         )
     )
     return (
@@ -101,16 +104,17 @@ def region_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
 def category_outcomes(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: what was ordered, sold and refunded. Sales figures are null without sales."""
     sold, refunded = F.col("status") == facts.COMPLETED, F.col("status") == facts.REFUNDED
+    revenue = F.col("revenue_cents")
     return (
         facts.category_orders(orders, items, products)
         .groupBy("category_name")
         .agg(
             F.count("*").alias("total_orders"),
-            F.sum(F.when(sold, F.col("revenue"))).alias("revenue"),
-            F.sum(F.when(sold, F.col("gross_profit"))).alias("gross_profit"),
+            euros(F.sum(F.when(sold, revenue))).alias("revenue"),
+            euros(F.sum(F.when(sold, F.col("profit_cents")))).alias("gross_profit"),
             F.sum(F.when(refunded, F.col("lines")).otherwise(0)).alias("refunded_lines"),
             F.count_if(refunded).alias("refunded_distinct_orders"),
-            F.sum(F.when(refunded, F.col("revenue")).otherwise(0)).alias("refunded_revenue"),
+            euros(F.sum(F.when(refunded, revenue).otherwise(0))).alias("refunded_revenue"),
         )
     )
 

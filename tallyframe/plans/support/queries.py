@@ -59,6 +59,11 @@ def low_csat_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.low_csat_streaks(clean_tickets(spark, data_dir))
 
 
+def csat_quarterly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether satisfaction recovers in the quarter after a low one."""
+    return satisfaction.csat_quarterly_change(clean_tickets(spark, data_dir))
+
+
 def csat_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What raises and lowers satisfaction for each issue type."""
     return satisfaction.csat_factor_model(clean_tickets(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_label, month_number
@@ -45,6 +45,29 @@ def low_csat_streaks(
     )
 
 
+def csat_quarterly_change(tickets: DataFrame, level: Decimal = COACHING_LEVEL) -> DataFrame:
+    """Each issue type's mean score per quarter against the quarter just before, if it had tickets.
+
+    `was_low` marks the quarters after one below `level`, in which coaching should show as a rise.
+    """
+    dated = tickets.withColumn("quarter_start", F.trunc("created_date", "quarter"))
+    in_order = Window.partitionBy("issue_type").orderBy("quarter_start")
+    figures = F.struct(_mean_score(), _below(level).alias("low"))
+    adjacent = F.lag("quarter_start").over(in_order) == F.add_months("quarter_start", -3)
+    return (
+        _scores(dated, "issue_type", "quarter_start")
+        .withColumn("before", F.when(adjacent, F.lag(figures).over(in_order)))
+        .select(
+            "issue_type",
+            "quarter_start",
+            "tickets",
+            _mean_score(),
+            (_mean_score() - F.col("before.avg_csat")).alias("csat_change"),
+            F.col("before.low").alias("was_low"),
+        )
+    )
+
+
 def csat_factor_model(tickets: DataFrame, min_tickets: int = 30) -> DataFrame:
     """Per issue type, the fitted effects of handle time, resolution and breaches on the score."""
     typed = tickets.where(F.col("issue_type").isNotNull())

@@ -99,3 +99,15 @@ SELECT issue_type, {month("min(first_day)")} AS first_month,
        sum(points)::DOUBLE / sum(rated) AS avg_csat
 FROM runs GROUP BY issue_type, run HAVING count(*) >= 2
 """
+
+CSAT_QUARTERLY_CHANGE = f"""
+WITH quarters AS (
+    SELECT issue_type, date_trunc('quarter', created_date)::DATE AS quarter_start,
+           count(*) AS tickets, avg(csat_score) AS avg_csat,
+           sum(csat_score::DECIMAL(18,8)) < 3 * count(*) AS low
+    FROM ({CLEAN_TICKETS}) WHERE issue_type IS NOT NULL AND created_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT q.* EXCLUDE (low), q.avg_csat - p.avg_csat AS csat_change, p.low AS was_low
+FROM quarters q LEFT JOIN quarters p
+  ON p.issue_type = q.issue_type AND p.quarter_start + INTERVAL 3 MONTH = q.quarter_start
+"""

@@ -14,18 +14,16 @@ from tallyframe.plans.workforce import facts
 
 DAYS_PER_YEAR = 365.25
 
+# How far a salary may be from the midpoint of its grade and still be within range.
+PAY_BAND = Decimal("0.10")
+
 
 def salary_benchmark(
-    departments: DataFrame, employees: DataFrame, band: Decimal = Decimal("0.10")
+    departments: DataFrame, employees: DataFrame, band: Decimal = PAY_BAND
 ) -> DataFrame:
     """Each salary against the midpoint of its grade, flagged if more than `band` away from it."""
-    midpoint = (F.col("salary_min") + F.col("salary_max")) * Decimal("0.5")
+    midpoint = _midpoint()
     difference = F.col("salary") - midpoint
-    positioning = (
-        F.when(F.col("salary") > midpoint * (1 + band), "Above Range")
-        .when(F.col("salary") < midpoint * (1 - band), "Below Range")
-        .otherwise("Within Range")
-    )
     return (
         facts.with_department_name(facts.active(employees), departments)
         .select(
@@ -37,12 +35,29 @@ def salary_benchmark(
             F.round(midpoint).alias("grade_midpoint"),
             F.round(difference).alias("vs_midpoint"),
             percent(difference, midpoint).alias("pct_vs_midpoint"),
-            positioning.alias("pay_positioning"),
+            _positioning(band),
         )
         .orderBy(F.desc("pct_vs_midpoint"), "emp_id")
     )
 
 
+def attrition_by_pay_position(
+    employees: DataFrame, separations: DataFrame, band: Decimal = PAY_BAND
+) -> DataFrame:
+    """Per grade, how many of those paid below, within and above range have ever resigned.
+
+    It shows whether the people whom `salary_benchmark` flags as underpaid really leave more often.
+    """
+    resigned = separations.where(F.col("sep_type") == facts.VOLUNTARY).groupBy("emp_id").count()
+    return (
+        employees.join(resigned, "emp_id", "left")
+        .groupBy("grade_label", _positioning(band))
+        .agg(F.count("*").alias("staff"), F.count("count").alias("leavers"))
+        .withColumn("leaver_pct", percent("leavers", "staff"))
+        .orderBy("grade_label", "pay_positioning")
+    )
+
+
 def salary_quartiles(departments: DataFrame, employees: DataFrame, tiles: int = 4) -> DataFrame:
     """Each salary's quartile in its department, 1 being the lowest, and its percent of the mean."""
     ranked = with_running_totals(
@@ -131,5 +146,18 @@ def adjusted_pay_gap(employees: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _midpoint() -> Column:
+    return (F.col("salary_min") + F.col("salary_max")) * Decimal("0.5")
+
+
+def _positioning(band: Decimal) -> Column:
+    return (
+        F.when(F.col("salary") > _midpoint() * (1 + band), "Above Range")
+        .when(F.col("salary") < _midpoint() * (1 - band), "Below Range")
+        .otherwise("Within Range")
+        .alias("pay_positioning")
+    )
+
+
 def _salary_of(gender: str) -> Column:
     return F.when(F.col("gender") == gender, F.col("salary"))

@@ -65,6 +65,11 @@ def attrition_by_tenure(spark: SparkSession, data_dir: str, as_of: date = PERIOD
     return plain_numbers(attrition.attrition_by_tenure(*tables, as_of))
 
 
+def attrition_by_pay_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether people who are paid below their grade's range resign more often."""
+    return plain_numbers(pay.attrition_by_pay_position(*read_extracts(spark, data_dir, *EXITS)))
+
+
 def exit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why people left, and who."""
     return plain_numbers(attrition.exit_reasons(*read_extracts(spark, data_dir, *EXITS)))

@@ -61,6 +61,20 @@ FROM (
 )
 """
 
+ATTRITION_BY_PAY_POSITION = f"""
+SELECT grade_label,
+       CASE WHEN 20 * pay > 11 * ends THEN 'Above Range'
+            WHEN 20 * pay < 9 * ends THEN 'Below Range' ELSE 'Within Range' END AS pay_positioning,
+       count(*) AS staff, count(*) FILTER (resigned) AS leavers,
+       {percent("leavers", "staff")} AS leaver_pct
+FROM (
+    SELECT *, salary::DECIMAL(20,2) AS pay, salary_min::DECIMAL(20,2) + salary_max AS ends,
+           emp_id IN (SELECT emp_id FROM separations WHERE sep_type = 'voluntary') AS resigned
+    FROM employees
+)
+GROUP BY 1, 2
+"""
+
 SALARY_QUARTILES = f"""
 SELECT emp_id, dept_id, full_name, dept_name, grade_label, e.salary::DOUBLE AS salary,
        ntile(4) OVER (PARTITION BY dept_id ORDER BY e.salary, emp_id)::INT AS pay_quartile,

@@ -50,9 +50,6 @@ SCHEMAS = {
     """,
 }
 
-# Stored totals use the widest decimal, so that their type stays the same when they are added to.
-RUNNING_MONEY = "decimal(38,2)"
-
 
 def id_column(table: str) -> str:
     """The name of the table's first column."""

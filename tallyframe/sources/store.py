@@ -59,6 +59,7 @@ class Store:
         self.root = root
         self._commits = Folder(spark, f"{root}/_commits")
         self.version = self._newest_version()
+        self._prepared = {}
         self._state = {"tables": {}, "bookmark": None}
         if self.version:
             self._state = json.loads(self._commits.read_text(_commit_name(self.version)))
@@ -78,23 +79,26 @@ class Store:
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions, for any reader of files."""
-        parts = self._entry(table)["parts"]
-        wanted = parts if partitions is None else map(str, partitions)
-        return [f"{self.root}/{table}/{parts[key]}" for key in wanted if key in parts]
+        return self._folders(table, self._entry(table), partitions)
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later commits do not change the result."""
-        entry, folders = self._entry(table), self.folders(table, partitions)
-        schema = StructType.fromJson(entry["schema"])
-        if entry["format"] == "csv":
-            return read_export(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._scan(self._entry(table), self.folders(table, partitions))
+
+    def prepare(self, table: str, change: Change) -> DataFrame:
+        """Write a change for the next commit now, and return the table as it will then be.
+
+        Tables that derive from this one can thus read it, without a second copy being staged.
+        """
+        entry = self._prepared[table] = self._write(table, change)
+        return self._scan(entry, self._folders(table, entry))
 
     def commit(self, changes: Mapping[str, Change], bookmark: Any = None) -> None:
         """Write all changes, then make them visible together with the JSON value `bookmark`."""
+        prepared, self._prepared = self._prepared, {}
         writes = {table: partial(self._write, table, change) for table, change in changes.items()}
         state = {
-            "tables": self._state["tables"] | concurrently(self.spark, writes),
+            "tables": self._state["tables"] | prepared | concurrently(self.spark, writes),
             "bookmark": self.bookmark if bookmark is None else bookmark,
         }
         self._commits.create_text(_commit_name(self.version + 1), json.dumps(state))
@@ -118,6 +122,19 @@ class Store:
             raise KeyError(f"no table {table!r} has been committed to {self.root}")
         return self._state["tables"][table]
 
+    def _folders(
+        self, table: str, entry: dict, partitions: Collection[int] | None = None
+    ) -> list[str]:
+        parts = entry["parts"]
+        wanted = parts if partitions is None else map(str, partitions)
+        return [f"{self.root}/{table}/{parts[key]}" for key in wanted if key in parts]
+
+    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        if entry["format"] == "csv":
+            return read_export(self.spark, folders, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _write(self, table: str, change: Change) -> dict:
         name = f"{self.version + 1:08d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{name}"
@@ -134,7 +151,9 @@ class Store:
                 rows.write.parquet(path)
                 parts[name] = name
             case ReplacePartitions(rows, partition, touched):
-                rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(path)
+                # Without this, every task would write a small file to every partition.
+                balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+                balanced.write.partitionBy(_PARTITION).parquet(path)
                 for number in touched:
                     parts.pop(str(number), None)
                 for folder in Folder(self.spark, path).names():

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.functions.money import stored_euros
 from tallyframe.functions.values import flag, or_zero
 from tallyframe.jobs.merging import quarter_partition, summed_by, upsert
 from tallyframe.plans.output import plain_numbers
 from tallyframe.plans.sales import facts
 from tallyframe.sources.extracts import read_extract
-from tallyframe.sources.schemas import RUNNING_MONEY
 from tallyframe.sources.store import Change, Store
 from tallyframe.sources.workspace import checkpointed
 from tallyframe.streaming import micro_batches
@@ -57,7 +57,7 @@ def read_region_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
 def _order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """For each order that a micro-batch touches, a row for that batch and one for all so far."""
     headers = facts.completed(orders).select("order_id", "customer_id", "order_date")
-    lines = items.select("order_id", facts.line_revenue().alias("revenue"))
+    lines = items.select("order_id", facts.line_cents().alias("cents"))
     return (
         headers.unionByName(lines, allowMissingColumns=True)
         .withColumn("batch_time", F.explode(F.array(F.current_timestamp(), F.lit(None))))
@@ -65,8 +65,8 @@ def _order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.max("customer_id").alias("customer_id"),
             F.max("order_date").alias("order_date"),
-            or_zero(F.sum("revenue")).alias("revenue"),
-            F.count("revenue").alias("line_count"),
+            or_zero(F.sum("cents")).alias("cents"),
+            F.count("cents").alias("line_count"),
         )
     )
 
@@ -82,14 +82,14 @@ def _additions(totals: DataFrame) -> DataFrame:
     starts = in_batch("order_date").isNotNull() | (in_batch("line_count") == so_far("line_count"))
     added = {
         name: F.when(starts, so_far(name)).otherwise(in_batch(name))
-        for name in ("revenue", "line_count")
+        for name in ("cents", "line_count")
     }
     return (
         totals.groupBy("order_id")
         .agg(
             so_far("customer_id").alias("customer_id"),
             so_far("order_date").alias("order_date"),
-            added["revenue"].cast(RUNNING_MONEY).alias("revenue"),
+            stored_euros(added["cents"]).alias("revenue"),
             added["line_count"].alias("line_count"),
             flag(starts).alias("orders"),
         )

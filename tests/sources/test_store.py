@@ -25,6 +25,13 @@ def test_tables_are_replaced_appended_to_or_left_alone(spark, store):
     assert Store(spark, store.root).bookmark == ["first"]
 
 
+def test_a_prepared_table_is_visible_only_after_the_commit(spark, store):
+    assert sorted(values(store.prepare("t", Replace(spark.range(2))))) == [0, 1]
+    assert "t" not in Store(spark, store.root)
+    store.commit({})
+    assert stored(store, "t") == [0, 1]
+
+
 def test_only_touched_partitions_change(spark, store):
     tens = F.floor(F.col("id") / 10)
     store.commit({"t": ReplacePartitions(spark.range(0, 30, 5), tens, touched=())})

@@ -8,19 +8,14 @@ from tallyframe.functions.values import ColumnOrName, as_column
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_OR_GAP = f"[{_CASED}]+|[^{_CASED}]+"
 
-# Most labels are plain ASCII and already right, and testing for that is far cheaper than splitting.
-_ASCII_TITLE = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[ -@])*+\z"
-
 
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters: `READY-MADE` gives `Ready-Made`, `3in1` gives `3In1`.
 
     Spark's `initcap` starts a new word only after a space.
     """
-    text = as_column(text)
     runs = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
-    recased = F.array_join(F.transform(runs, _capitalise), "")
-    return F.when(text.rlike(_ASCII_TITLE), text).otherwise(recased)
+    return F.array_join(F.transform(runs, _capitalise), "")
 
 
 def grouped_digits(number: ColumnOrName) -> Column:

@@ -13,10 +13,11 @@ from tallyframe.plans.dashboard.products import (
     sku_leaderboard,
 )
 from tallyframe.plans.output import plain_numbers
-from tallyframe.plans.sales.revenue import revenue_growth
+from tallyframe.plans.sales import facts
+from tallyframe.plans.sales.revenue import monthly_revenue, revenue_growth
 from tallyframe.sources.extracts import PERIOD_END, read_extracts
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import output_folder
+from tallyframe.sources.workspace import output_folder, staged
 
 
 def sales_dashboard_refresh(
@@ -27,23 +28,28 @@ def sales_dashboard_refresh(
     The input files are listed once, so all panels show the same data.
     """
     store = Store(spark, output_folder(spark, output_dir))
-    *sales, products, customers = read_extracts(
+    orders, items, products, customers = read_extracts(
         spark, input_dir, "shop_orders", "order_items", "products", "shop_customers"
     )
-    period = periods.year_to_date(as_of)
-    trend = store.prepare(
-        "region_month_trend", Replace(regions.region_month_trend(*sales, customers))
-    )
+    by_order = staged(facts.order_sales(orders, items))
+    by_category = facts.category_totals(orders, items, products)
+    by_product = facts.product_sales(orders, items)
+    series = regions.region_month_trend(by_order, customers)
+    trend = store.prepare("region_month_trend", Replace(series))
     publish_reports(
         store,
         {
             "cards": partial(regions.region_cards, trend),
             "region_totals": partial(regions.region_totals, trend),
-            "kpi_period_comparison": partial(periods.kpi_period_comparison, *sales, *period),
-            "category_scorecard": partial(category_scorecard, *sales, products),
-            "sku_leaderboard": partial(sku_leaderboard, *sales, products),
-            "revenue_growth": partial(revenue_growth, *sales),
-            "inventory_status_panel": partial(inventory_status_panel, *sales, products, as_of),
+            "kpi_period_comparison": partial(
+                periods.kpi_period_comparison, orders, by_order, *periods.year_to_date(as_of)
+            ),
+            "category_scorecard": partial(category_scorecard, by_category),
+            "sku_leaderboard": partial(sku_leaderboard, by_product, products),
+            "revenue_growth": partial(revenue_growth, monthly_revenue(by_order)),
+            "inventory_status_panel": partial(
+                inventory_status_panel, orders, items, products, as_of
+            ),
         },
     )
     return plain_numbers(store.read("cards"))

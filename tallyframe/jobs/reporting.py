@@ -1,6 +1,7 @@
 """Publishing a set of reports, and control totals to check them by."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ from tallyframe.sources.workspace import concurrently
 
 def publish_reports(store: Store, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Build the reports side by side and put them in place of the earlier ones, all at once."""
-    built = concurrently(store.spark, reports)
-    store.commit({name: Replace(report) for name, report in built.items()})
+
+    def write(name: str) -> None:
+        store.prepare(name, Replace(reports[name]()))
+
+    concurrently(store.spark, {name: partial(write, name) for name in reports})
+    store.commit({})
 
 
 def control_totals(store: Store, summed_columns: Mapping[str, str]) -> DataFrame:

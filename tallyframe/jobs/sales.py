@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.jobs.loading import check_extract, reconcile, replace_database, surrogate_key
 from tallyframe.jobs.reporting import control_totals, publish_reports
 from tallyframe.plans.quality import rules
-from tallyframe.plans.sales import revenue
-from tallyframe.plans.sales.customers import customer_lifetime_value, repeat_purchase_rate
+from tallyframe.plans.sales import facts, revenue
+from tallyframe.plans.sales.buyers import customer_lifetime_value, repeat_purchase_rate
 from tallyframe.plans.sales.inventory import STOCK_COLUMNS, reorder_alerts, stocked
 from tallyframe.sources.extracts import PERIOD_END
 from tallyframe.sources.store import Store
-from tallyframe.sources.workspace import concurrently, output_folder, staged
+from tallyframe.sources.workspace import concurrently, output_folder, staged, staged_together
 
 STORED_AS = {
     "shop_customers": "customers",
@@ -58,30 +58,8 @@ def sales_reporting_job(
     output_dir = output_folder(spark, output_dir)
     database = Store(spark, f"{output_dir}/database")
     _load(database, input_dir)
-
-    orders, items = database.read("orders"), database.read("order_items")
-    customers = database.read("customers").join(database.read("regions"), "region_id")
-    # Spark can split a best seller's lines only if the other side of their join is a plain scan.
-    products = staged(
-        database.read("products")
-        .join(database.read("inventory"), "product_id", "left")
-        .join(database.read("categories"), "category_id")
-    )
     reports = Store(spark, f"{output_dir}/reports")
-    publish_reports(
-        reports,
-        {
-            "monthly_revenue": partial(revenue.monthly_revenue, orders, items),
-            "category_revenue": partial(revenue.category_revenue, orders, items, products),
-            "top_skus": partial(revenue.top_skus, orders, items, products),
-            "region_revenue": partial(revenue.region_revenue, orders, items, customers),
-            "repeat_purchase_rate": partial(repeat_purchase_rate, orders),
-            "customer_lifetime_value": partial(customer_lifetime_value, orders, items, customers),
-            "reorder_alerts": partial(reorder_alerts, orders, items, products, as_of),
-            "revenue_growth": partial(revenue.revenue_growth, orders, items),
-            "refund_rate": partial(revenue.refund_rate, orders, items, products),
-        },
-    )
+    _report(database, reports, as_of)
     return control_totals(reports, CONTROL_COLUMNS)
 
 
@@ -109,3 +87,32 @@ def _load(database: Store, input_dir: str) -> None:
         "order_items": items.accepted,
     }
     replace_database(database, tables, [customers, products, orders, items])
+
+
+def _report(database: Store, reports: Store, as_of: date) -> None:
+    orders, items = database.read("orders"), database.read("order_items")
+    customers = database.read("customers").join(database.read("regions"), "region_id")
+    # Spark can split a best seller's lines only if the other side of their join is a plain scan.
+    products = staged(
+        database.read("products")
+        .join(database.read("inventory"), "product_id", "left")
+        .join(database.read("categories"), "category_id")
+    )
+    by_order, by_category = staged_together(
+        facts.order_sales(orders, items), facts.category_totals(orders, items, products)
+    )
+    by_customer, by_product = facts.customer_sales(by_order), facts.product_sales(orders, items)
+    publish_reports(
+        reports,
+        {
+            "monthly_revenue": partial(revenue.monthly_revenue, by_order),
+            "category_revenue": partial(revenue.category_revenue, by_category),
+            "top_skus": partial(revenue.top_skus, by_product, products),
+            "region_revenue": partial(revenue.region_revenue, by_customer, customers),
+            "repeat_purchase_rate": partial(repeat_purchase_rate, orders),
+            "customer_lifetime_value": partial(customer_lifetime_value, by_customer, customers),
+            "reorder_alerts": partial(reorder_alerts, orders, items, products, as_of),
+            "revenue_growth": partial(revenue.revenue_growth, revenue.monthly_revenue(by_order)),
+            "refund_rate": partial(revenue.refund_rate, by_category),
+        },
+    )

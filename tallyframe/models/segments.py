@@ -25,8 +25,9 @@ def customer_segments(
     Clustering is on the standardised logarithms of the three, so that a few very large buyers do
     not decide it. Segment 1 has the highest mean revenue.
     """
+    sales = facts.order_sales(orders.where(F.col("order_date") <= as_of), items)
     buyers = staged(
-        facts.customer_sales(orders.where(F.col("order_date") <= as_of), items).select(
+        facts.customer_sales(sales).select(
             "customer_id",
             F.datediff(F.lit(as_of), "last_order").alias("recency_days"),
             "orders",

@@ -1,6 +1,6 @@
 """Repairs for raw exports: unreadable numbers, outliers, gaps and omitted columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,13 @@ def finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in floating})
 
 
+def rewrite_labels(rows: DataFrame, column: str, rewrite: Callable[[str], Column]) -> DataFrame:
+    """Apply a costly expression to a column by evaluating it once per distinct non-null value."""
+    labels = rows.select(column).distinct().withColumn("_rewritten", rewrite(column))
+    rewritten = rows.join(staged(labels), column, "left").withColumn(column, F.col("_rewritten"))
+    return rewritten.select(*rows.columns)
+
+
 def cap_outliers(rows: DataFrame, column: str, level: float = 0.99) -> DataFrame:
     """Lower values above the exact quantile at `level` to it.
 

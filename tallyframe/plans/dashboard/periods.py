@@ -9,7 +9,7 @@ from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.functions.values import or_zero
 from tallyframe.plans.sales import facts
-from tallyframe.plans.sales.customers import REPEAT_BUYER_ORDERS
+from tallyframe.plans.sales.buyers import REPEAT_BUYER_ORDERS
 
 
 def year_to_date(as_of: date) -> tuple[date, date]:
@@ -17,7 +17,9 @@ def year_to_date(as_of: date) -> tuple[date, date]:
     return as_of.replace(month=1, day=1), as_of
 
 
-def kpi_period_comparison(orders: DataFrame, items: DataFrame, start: date, end: date) -> DataFrame:
+def kpi_period_comparison(
+    orders: DataFrame, order_sales: DataFrame, start: date, end: date
+) -> DataFrame:
     """Revenue, orders, order value and repeat rate for `start`..`end` and as many days before.
 
     `delta` is the change in percent, or in points for the repeat rate, from unrounded values.
@@ -26,28 +28,28 @@ def kpi_period_comparison(orders: DataFrame, items: DataFrame, start: date, end:
     if end < start:
         raise ValueError(f"the period ends on {end}, before it starts on {start}")
     prior_start = start - (end - start) - timedelta(days=1)
+    compared = F.col("order_date").between(prior_start, end)
+    period = (F.col("order_date") >= start).alias("is_current")
+    sales = order_sales.where(compared).select(period, "revenue_cents")
     buyers = (
-        facts.completed(orders)
-        .where(F.col("order_date").between(prior_start, end))
-        .join(facts.order_values(items), "order_id", "left")
-        .groupBy((F.col("order_date") >= start).alias("is_current"), "customer_id")
-        .agg(
-            F.count("*").alias("placed"),
-            F.count("revenue_cents").alias("orders"),
-            F.sum("revenue_cents").alias("revenue_cents"),
-        )
+        facts.completed(orders.where(compared))
+        .groupBy(period, "customer_id")
+        .agg(F.count("*").alias("placed"))
     )
     current = F.col("is_current")
-    totals = buyers.agg(_totals(current).alias("now"), _totals(~current).alias("before"))
+    totals = sales.unionByName(buyers, allowMissingColumns=True).agg(
+        _totals(current).alias("now"), _totals(~current).alias("before")
+    )
     return totals.select(F.inline(F.array(*_kpis(F.col("now"), F.col("before")))))
 
 
 def _totals(in_period: Column) -> Column:
+    sale, placed = F.when(in_period, F.col("revenue_cents")), F.when(in_period, F.col("placed"))
     figures = {
-        "revenue": euros(F.sum(F.when(in_period, F.col("revenue_cents")))),
-        "orders": F.sum(F.when(in_period, F.col("orders"))),
-        "buyers": F.count_if(in_period),
-        "repeaters": F.count_if(in_period & (F.col("placed") >= REPEAT_BUYER_ORDERS)),
+        "revenue": euros(F.sum(sale)),
+        "orders": F.count(sale),
+        "buyers": F.count(placed),
+        "repeaters": F.count_if(placed >= REPEAT_BUYER_ORDERS),
     }
     # Decimals, because cross-multiplied counts can pass 64 bits.
     return F.struct(

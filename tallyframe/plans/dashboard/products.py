@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.rounding import percent
 from tallyframe.functions.values import map_values
 from tallyframe.operators.ordered import with_running_totals
-from tallyframe.operators.totals import with_overall
-from tallyframe.plans.sales import facts, inventory, revenue
+from tallyframe.plans.sales import inventory, revenue
 from tallyframe.sources.workspace import checkpointed
 
 # The code and the badge that the dashboard shows for each stock status.
@@ -21,23 +20,21 @@ STATUS_CODES = {
 STATUS_BADGES = {"alert": "⚠ Reorder", "warn": "⚡ Low", "ok": "OK"}
 
 
-def category_scorecard(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def category_scorecard(category_totals: DataFrame) -> DataFrame:
     """Revenue, share, margin and refunded lines per hundred orders, for categories with sales."""
-    sold = revenue.category_outcomes(orders, items, products).where(F.col("revenue").isNotNull())
-    return with_overall(sold, all_revenue=F.sum("revenue")).select(
+    return revenue.with_revenue_share(category_totals).select(
         "category_name",
         "revenue",
-        percent("revenue", "all_revenue").alias("share_pct"),
+        "share_pct",
         percent("gross_profit", "revenue", 0).alias("margin_pct"),
         percent("refunded_lines", "total_orders").alias("refund_pct"),
     )
 
 
-def category_mix(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def category_mix(product_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Categories ranked by revenue, with their own share and that of the top ones together."""
     categories = checkpointed(
-        facts.product_sales(orders, items)
-        .join(products, "product_id")
+        product_sales.join(products, "product_id")
         .groupBy("category_name")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -53,13 +50,11 @@ def category_mix(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
     ).orderBy("revenue_rank")
 
 
-def sku_leaderboard(
-    orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 6
-) -> DataFrame:
+def sku_leaderboard(product_sales: DataFrame, products: DataFrame, k: int = 6) -> DataFrame:
     """The `k` best products by revenue, each as a percentage of the first."""
     best_first = Window.orderBy(F.desc("total_revenue"), "product_id")
     leader = F.first("total_revenue").over(best_first)
-    return revenue.top_skus(orders, items, products, k).select(
+    return revenue.top_skus(product_sales, products, k).select(
         "product_id",
         F.row_number().over(best_first).alias("revenue_rank"),
         "product_name",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.dashboard import periods, products, regions
 from tallyframe.plans.output import plain_numbers
+from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.queries import SALES
 from tallyframe.sources.extracts import PERIOD_END, read_extracts
 
@@ -34,25 +35,27 @@ def kpi_period_comparison(
     spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
 ) -> DataFrame:
     """The year's KPIs so far against the same number of days before it."""
-    tables = read_extracts(spark, data_dir, *SALES)
-    return plain_numbers(periods.kpi_period_comparison(*tables, *periods.year_to_date(as_of)))
+    orders, items = read_extracts(spark, data_dir, *SALES)
+    sales, period = facts.order_sales(orders, items), periods.year_to_date(as_of)
+    return plain_numbers(periods.kpi_period_comparison(orders, sales, *period))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, share, margin and refunds of each category side by side."""
-    tables = read_extracts(spark, data_dir, *SALES, "products")
-    return plain_numbers(products.category_scorecard(*tables))
+    totals = facts.category_totals(*read_extracts(spark, data_dir, *SALES, "products"))
+    return plain_numbers(products.category_scorecard(totals))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the revenue the leading categories make together."""
-    return plain_numbers(products.category_mix(*read_extracts(spark, data_dir, *SALES, "products")))
+    orders, items, catalogue = read_extracts(spark, data_dir, *SALES, "products")
+    return plain_numbers(products.category_mix(facts.product_sales(orders, items), catalogue))
 
 
 def sku_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best products measured against the leader."""
-    tables = read_extracts(spark, data_dir, *SALES, "products")
-    return plain_numbers(products.sku_leaderboard(*tables))
+    orders, items, catalogue = read_extracts(spark, data_dir, *SALES, "products")
+    return plain_numbers(products.sku_leaderboard(facts.product_sales(orders, items), catalogue))
 
 
 def inventory_status_panel(
@@ -64,4 +67,5 @@ def inventory_status_panel(
 
 
 def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_month_trend(*read_extracts(spark, data_dir, *SALES, "shop_customers"))
+    orders, items, customers = read_extracts(spark, data_dir, *SALES, "shop_customers")
+    return regions.region_month_trend(facts.order_sales(orders, items), customers)

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_label, month_number
 from tallyframe.functions.money import euros
-from tallyframe.functions.rounding import percent, ratio
+from tallyframe.functions.rounding import ratio
 from tallyframe.functions.text import euro_label, grouped_digits, signed_percent_label
 from tallyframe.functions.values import or_zero
-from tallyframe.operators.totals import with_overall
-from tallyframe.plans.sales import facts
-from tallyframe.plans.sales.revenue import month_over_month
+from tallyframe.plans.sales.revenue import revenue_growth, with_revenue_share
 
 ALL_REGIONS = "all"
 
 
-def region_month_trend(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def region_month_trend(order_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly revenue and orders of known customers, per region and for all regions together.
 
     `is_total` marks the latter, so a region that happens to be named `all` stays apart.
     """
     is_total = F.grouping("region_name") == 1
     return (
-        facts.order_sales(orders, items)
-        .join(customers, "customer_id")
+        order_sales.join(customers, "customer_id")
         .withColumn("month", month_number("order_date"))
         .groupingSets([["month", "region_name"], ["month"]], "month", "region_name")
         .agg(
@@ -73,14 +70,10 @@ def region_totals(trend: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     )
-    return (
-        with_overall(regions, all_revenue=F.sum("revenue"))
-        .select(*regions.columns, percent("revenue", "all_revenue").alias("share_pct"))
-        .orderBy(F.desc("revenue"), "region")
-    )
+    return with_revenue_share(regions).orderBy(F.desc("revenue"), "region")
 
 
 def growth_direction(trend: DataFrame) -> DataFrame:
     """Monthly growth of the all-regions series, with its direction and a signed label."""
-    growth = month_over_month(trend.where("is_total").select("month", "revenue"))
+    growth = revenue_growth(trend.where("is_total"), "revenue")
     return growth.withColumn("growth_label", signed_percent_label("mom_growth_pct"))

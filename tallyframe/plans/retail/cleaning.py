@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallyframe.functions.rounding import round_double
 from tallyframe.functions.text import title_case
 from tallyframe.functions.values import or_zero
-from tallyframe.operators.cleaning import cap_outliers, finite_numbers, impute_by_ratio
+from tallyframe.operators.cleaning import (
+    cap_outliers,
+    finite_numbers,
+    impute_by_ratio,
+    rewrite_labels,
+)
 from tallyframe.sources.workspace import staged
 
 PRICE_CAP_LEVEL = 0.99
@@ -66,9 +71,9 @@ def clean_export(
     """Title-case categories, drop copies, cap prices, fill costs and recompute sell prices.
 
     The order matters: copies that differ only in case count once in the cap, and costs are
-    estimated from capped prices. The export itself is scanned and shuffled only once.
+    estimated from capped prices. Only the removal of copies shuffles whole rows.
     """
-    standardised = finite_numbers(raw).withColumn("category", title_case("category"))
+    standardised = finite_numbers(rewrite_labels(raw, "category", title_case))
     capped = cap_outliers(staged(standardised.distinct()), "unit_price", cap_level)
     costed = impute_by_ratio(capped, "cost_price", "unit_price", "category", fallback)
     sell_price = round_double(F.col("unit_price") * (1 - F.col("discount_pct")), 2)

@@ -30,11 +30,10 @@ def repeat_purchase_rate(orders: DataFrame, min_orders: int = REPEAT_BUYER_ORDER
     )
 
 
-def customer_lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_lifetime_value(customer_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Every known buyer's revenue, orders and days from first to last order, largest first."""
     return (
-        facts.customer_sales(orders, items)
-        .join(customers, "customer_id")
+        customer_sales.join(customers, "customer_id")
         .select(
             "customer_id",
             "full_name",

@@ -33,21 +33,17 @@ def sale_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return items.join(completed(orders), "order_id")
 
 
-def order_values(items: DataFrame) -> DataFrame:
-    """`revenue_cents` per order that has lines, whatever its status."""
-    return items.groupBy("order_id").agg(F.sum(line_cents()).alias("revenue_cents"))
-
-
 def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each completed order that has lines, with its `revenue_cents`."""
-    return completed(orders).join(order_values(items), "order_id")
+    """Each completed order that has lines: its id, customer, date and `revenue_cents`."""
+    values = items.groupBy("order_id").agg(F.sum(line_cents()).alias("revenue_cents"))
+    sold = completed(orders).select("order_id", "customer_id", "order_date")
+    return sold.join(values, "order_id")
 
 
-def customer_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_sales(order_sales: DataFrame) -> DataFrame:
     """Per buying customer: `orders`, `revenue`, `first_order` and `last_order`."""
     return (
-        order_sales(orders, items)
-        .groupBy("customer_id")
+        order_sales.groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
             euros(F.sum("revenue_cents")).alias("revenue"),
@@ -102,3 +98,22 @@ def category_orders(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         )
         .join(orders, "order_id")
     )
+
+
+def category_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: what was ordered, sold and refunded. `revenue` is null without sales."""
+    sold, refunded = F.col("status") == COMPLETED, F.col("status") == REFUNDED
+    revenue = F.col("revenue_cents")
+    return (
+        category_orders(orders, items, products)
+        .groupBy("category_name")
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if(sold).alias("sold_orders"),
+            euros(F.sum(F.when(sold, revenue))).alias("revenue"),
+            euros(F.sum(F.when(sold, F.col("profit_cents")))).alias("gross_profit"),
+            F.sum(F.when(refunded, F.col("lines")).otherwise(0)).alias("refunded_lines"),
+            F.count_if(refunded).alias("refunded_distinct_orders"),
+            euros(F.sum(F.when(refunded, revenue).otherwise(0))).alias("refunded_revenue"),
+        )
+    )

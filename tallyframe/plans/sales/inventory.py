@@ -93,11 +93,11 @@ def reorder_alerts(
     return cover.orderBy(urgency, "stock_on_hand", "product_id")
 
 
-def slow_movers(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def slow_movers(product_sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The `k` products that sell least, unsold ones included. More stock wins a tie."""
     slowest_first = ["units_sold", F.desc_nulls_last("stock_on_hand"), "product_id"]
     return (
-        products.join(facts.product_sales(orders, items), "product_id", "left")
+        products.join(product_sales, "product_id", "left")
         .withColumn("units_sold", or_zero("units_sold"))
         .orderBy(*slowest_first)
         .limit(k)
@@ -115,7 +115,7 @@ def slow_movers(orders: DataFrame, items: DataFrame, products: DataFrame, k: int
     )
 
 
-def moving_daily_demand(orders: DataFrame, items: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
+def moving_daily_demand(daily_product_sales: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
     """Each product's moving average of daily units on the days it sold; idle days count as zero.
 
     The window runs over daily totals, so even the best seller has only one row per calendar day.
@@ -127,7 +127,7 @@ def moving_daily_demand(orders: DataFrame, items: DataFrame, days: int = DEMAND_
     )
     total = f"units_{days}d"
     return (
-        facts.daily_product_sales(orders, items)
-        .select("product_id", "order_date", "units", F.sum("units").over(trailing).alias(total))
+        daily_product_sales.select("product_id", "order_date", "units")
+        .withColumn(total, F.sum("units").over(trailing))
         .withColumn("avg_daily_units", ratio(total, F.lit(days), 2))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.output import plain_numbers
-from tallyframe.plans.sales import customers, inventory, revenue, sketches, stockouts
+from tallyframe.plans.sales import buyers, facts, inventory, revenue, sketches, stockouts
 from tallyframe.sources.extracts import PERIOD_END, read_extract, read_extracts
 
 SALES = ("shop_orders", "order_items")
@@ -13,52 +13,58 @@ SALES = ("shop_orders", "order_items")
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and order value per month."""
-    return plain_numbers(revenue.monthly_revenue(*read_extracts(spark, data_dir, *SALES)))
+    sales = facts.order_sales(*read_extracts(spark, data_dir, *SALES))
+    return plain_numbers(revenue.monthly_revenue(sales))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue moved from each month to the next."""
-    return plain_numbers(revenue.revenue_growth(*read_extracts(spark, data_dir, *SALES)))
+    sales = facts.order_sales(*read_extracts(spark, data_dir, *SALES))
+    return plain_numbers(revenue.revenue_growth(revenue.monthly_revenue(sales)))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category contributes to revenue and profit."""
-    tables = read_extracts(spark, data_dir, *SALES, "products")
-    return plain_numbers(revenue.category_revenue(*tables))
+    orders, items, products = read_extracts(spark, data_dir, *SALES, "products")
+    totals = facts.category_totals(facts.completed(orders), items, products)
+    return plain_numbers(revenue.category_revenue(totals))
 
 
-def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best products by revenue."""
-    return plain_numbers(revenue.top_skus(*read_extracts(spark, data_dir, *SALES, "products")))
+def top_skus(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best products by revenue."""
+    orders, items, products = read_extracts(spark, data_dir, *SALES, "products")
+    return plain_numbers(revenue.top_skus(facts.product_sales(orders, items), products, k))
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and buyers per region."""
-    tables = read_extracts(spark, data_dir, *SALES, "shop_customers")
-    return plain_numbers(revenue.region_revenue(*tables))
+    orders, items, customers = read_extracts(spark, data_dir, *SALES, "shop_customers")
+    sales = facts.customer_sales(facts.order_sales(orders, items))
+    return plain_numbers(revenue.region_revenue(sales, customers))
 
 
 def refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category is refunded."""
-    return plain_numbers(revenue.refund_rate(*read_extracts(spark, data_dir, *SALES, "products")))
+    totals = facts.category_totals(*read_extracts(spark, data_dir, *SALES, "products"))
+    return plain_numbers(revenue.refund_rate(totals))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers came back for a second order."""
-    orders = read_extract(spark, data_dir, "shop_orders")
-    return plain_numbers(customers.repeat_purchase_rate(orders))
+    return plain_numbers(buyers.repeat_purchase_rate(read_extract(spark, data_dir, "shop_orders")))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer has spent so far."""
-    tables = read_extracts(spark, data_dir, *SALES, "shop_customers")
-    return plain_numbers(customers.customer_lifetime_value(*tables))
+    orders, items, customers = read_extracts(spark, data_dir, *SALES, "shop_customers")
+    sales = facts.customer_sales(facts.order_sales(orders, items))
+    return plain_numbers(buyers.customer_lifetime_value(sales, customers))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each month's new buyers keep ordering."""
     orders = read_extract(spark, data_dir, "shop_orders")
-    return plain_numbers(customers.customer_cohort_retention(orders))
+    return plain_numbers(buyers.customer_cohort_retention(orders))
 
 
 def reorder_alerts(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
@@ -67,15 +73,16 @@ def reorder_alerts(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END)
     return plain_numbers(inventory.reorder_alerts(*tables, as_of))
 
 
-def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst sellers and the value of their stock."""
-    tables = read_extracts(spark, data_dir, *SALES, "products")
-    return plain_numbers(inventory.slow_movers(*tables))
+def slow_movers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The worst sellers and the value of their stock."""
+    orders, items, products = read_extracts(spark, data_dir, *SALES, "products")
+    return plain_numbers(inventory.slow_movers(facts.product_sales(orders, items), products, k))
 
 
 def moving_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90-day average of daily units through each product's history."""
-    return plain_numbers(inventory.moving_daily_demand(*read_extracts(spark, data_dir, *SALES)))
+    sales = facts.daily_product_sales(*read_extracts(spark, data_dir, *SALES))
+    return plain_numbers(inventory.moving_daily_demand(sales))
 
 
 def stockout_lost_revenue(

@@ -1,4 +1,8 @@
-"""Revenue by month, category, product and region, with growth and refunds."""
+"""Revenue by month, category, product and region, with growth and refunds.
+
+The reports start from the tables of `facts` that their parameters are named after, so a job can
+compute each of those once and derive several reports from it.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,69 +11,67 @@ from tallyframe.functions.dates import month_label, month_number
 from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.operators.totals import with_overall
-from tallyframe.plans.sales import facts
 
 
-def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+def monthly_revenue(order_sales: DataFrame) -> DataFrame:
     """Orders, revenue and average order value for each month with sales, oldest first."""
     return (
-        facts.order_sales(orders, items)
-        .groupBy(month_number("order_date").alias("month"))
-        .agg(
-            F.count("*").alias("total_orders"), euros(F.sum("revenue_cents")).alias("gross_revenue")
-        )
-        .withColumns(
-            {
-                "month": month_label("month"),
-                "avg_order_value": ratio("gross_revenue", "total_orders", 2),
-            }
+        order_sales.groupBy(month_number("order_date").alias("month"))
+        .agg(F.count("*").alias("orders"), euros(F.sum("revenue_cents")).alias("revenue"))
+        .select(
+            month_label("month").alias("month"),
+            F.col("orders").alias("total_orders"),
+            F.col("revenue").alias("gross_revenue"),
+            ratio("revenue", "orders", 2).alias("avg_order_value"),
         )
         .orderBy("month")
     )
 
 
-def revenue_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each month's revenue against that of the nearest earlier month with sales."""
-    months = monthly_revenue(orders, items)
-    return month_over_month(months.select("month", F.col("gross_revenue").alias("revenue")))
+def revenue_growth(months: DataFrame, amount: str = "gross_revenue") -> DataFrame:
+    """Each month's revenue against the nearest earlier month's. No change counts as up.
 
-
-def month_over_month(months: DataFrame) -> DataFrame:
-    """Growth and its direction for a table of `month` and `revenue`. No change counts as up."""
+    The input has one row per `month`, as `monthly_revenue` does.
+    """
     previous, growth = F.col("prev_month_revenue"), F.col("mom_growth_pct")
     return (
-        months.withColumn("prev_month_revenue", F.lag("revenue").over(Window.orderBy("month")))
+        months.select("month", F.col(amount).alias("revenue"))
+        .withColumn("prev_month_revenue", F.lag("revenue").over(Window.orderBy("month")))
         .withColumn("mom_growth_pct", percent(F.col("revenue") - previous, previous))
         .withColumn("direction", F.when(growth >= 0, "up").when(growth < 0, "down"))
         .orderBy("month")
     )
 
 
-def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, revenue, profit and share of all revenue per category, largest first."""
-    categories = (
-        facts.category_orders(facts.completed(orders), items, products)
-        .groupBy("category_name")
-        .agg(
-            F.count("*").alias("orders"),
-            euros(F.sum("revenue_cents")).alias("category_revenue"),
-            euros(F.sum("profit_cents")).alias("gross_profit"),
+def category_revenue(category_totals: DataFrame) -> DataFrame:
+    """Orders, revenue, profit and share of all revenue per category with sales, largest first."""
+    return (
+        with_revenue_share(category_totals)
+        .select(
+            "category_name",
+            F.col("sold_orders").alias("orders"),
+            F.col("revenue").alias("category_revenue"),
+            "gross_profit",
+            F.col("share_pct").alias("revenue_pct"),
         )
+        .orderBy(F.desc("category_revenue"), "category_name")
     )
+
+
+def with_revenue_share(totals: DataFrame) -> DataFrame:
+    """The rows that have a `revenue`, with its percentage of their sum as `share_pct`."""
     return (
-        with_overall(categories, all_revenue=F.sum("category_revenue"))
-        .withColumn("revenue_pct", percent("category_revenue", "all_revenue"))
+        with_overall(totals.dropna(subset="revenue"), all_revenue=F.sum("revenue"))
+        .withColumn("share_pct", percent("revenue", "all_revenue"))
         .drop("all_revenue")
-        .orderBy(F.desc("category_revenue"), "category_name")
     )
 
 
-def top_skus(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def top_skus(product_sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The `k` products with the most revenue, with profit and margin. The lower id wins a tie."""
     profit = F.col("revenue") - F.col("units_sold") * F.col("cost_price")
     return (
-        facts.product_sales(orders, items)
-        .join(products, "product_id")
+        product_sales.join(products, "product_id")
         .orderBy(F.desc("revenue"), "product_id")
         .limit(k)
         .select(
@@ -85,11 +87,10 @@ def top_skus(orders: DataFrame, items: DataFrame, products: DataFrame, k: int =
     )
 
 
-def region_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def region_revenue(customer_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, buyers, revenue and order value by the customer's region, largest first."""
     return (
-        facts.customer_sales(orders, items)
-        .join(customers, "customer_id")
+        customer_sales.join(customers, "customer_id")
         .groupBy("region_name")
         .agg(
             F.sum("orders").alias("total_orders"),
@@ -101,40 +102,18 @@ def region_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     )
 
 
-def category_outcomes(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category: what was ordered, sold and refunded. Sales figures are null without sales."""
-    sold, refunded = F.col("status") == facts.COMPLETED, F.col("status") == facts.REFUNDED
-    revenue = F.col("revenue_cents")
-    return (
-        facts.category_orders(orders, items, products)
-        .groupBy("category_name")
-        .agg(
-            F.count("*").alias("total_orders"),
-            euros(F.sum(F.when(sold, revenue))).alias("revenue"),
-            euros(F.sum(F.when(sold, F.col("profit_cents")))).alias("gross_profit"),
-            F.sum(F.when(refunded, F.col("lines")).otherwise(0)).alias("refunded_lines"),
-            F.count_if(refunded).alias("refunded_distinct_orders"),
-            euros(F.sum(F.when(refunded, revenue).otherwise(0))).alias("refunded_revenue"),
-        )
-    )
-
-
-def refund_rate(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def refund_rate(category_totals: DataFrame) -> DataFrame:
     """Refunds per category against its orders of any status, highest rate first.
 
     `refunded_orders` counts refunded lines, so `refund_rate_pct` can pass 100. The columns
     `refunded_distinct_orders` and `order_refund_rate_pct` count each order once.
     """
-    return (
-        category_outcomes(orders, items, products)
-        .select(
-            "category_name",
-            "total_orders",
-            F.col("refunded_lines").alias("refunded_orders"),
-            percent("refunded_lines", "total_orders").alias("refund_rate_pct"),
-            "refunded_distinct_orders",
-            percent("refunded_distinct_orders", "total_orders").alias("order_refund_rate_pct"),
-            "refunded_revenue",
-        )
-        .orderBy(F.desc("refund_rate_pct"), "category_name")
-    )
+    return category_totals.select(
+        "category_name",
+        "total_orders",
+        F.col("refunded_lines").alias("refunded_orders"),
+        percent("refunded_lines", "total_orders").alias("refund_rate_pct"),
+        "refunded_distinct_orders",
+        percent("refunded_distinct_orders", "total_orders").alias("order_refund_rate_pct"),
+        "refunded_revenue",
+    ).orderBy(F.desc("refund_rate_pct"), "category_name")

@@ -168,3 +168,11 @@ SELECT * EXCLUDE (units, revenue, since),
            AS lost_revenue
 FROM demand
 """
+
+EXACT_UNIQUE_CUSTOMERS = f"""
+SELECT region_name, month, count(*) AS orders, count(DISTINCT customer_id) AS unique_customers
+FROM (SELECT *, {month("order_date")} AS month FROM shop_orders WHERE status = 'completed')
+JOIN shop_customers USING (customer_id) GROUP BY CUBE (region_name, month)
+"""
+
+LINES_PER_PRODUCT = "SELECT product_id, count(*) AS lines FROM order_items GROUP BY 1"

@@ -7,6 +7,7 @@ import re
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_together(*tables: DataFrame) -> list[DataFrame]:
+    """`staged` for several independent tables, side by side."""
+    steps = {str(number): partial(staged, rows) for number, rows in enumerate(tables)}
+    return list(concurrently(tables[0].sparkSession, steps).values())
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyframe.plans.dashboard import periods, regions
-from tallyframe.plans.sales import customers, inventory, queries, revenue, stockouts
+from tallyframe.plans.sales import buyers, facts, inventory, queries, revenue, sql, stockouts
 from tests.helpers import by_key, executed_plan, frame, run_sql, table, values
 from tests.rows import customer, item, order, product
 
@@ -23,8 +23,9 @@ def test_an_order_without_lines_counts_only_as_a_repeat_purchase(spark):
         [order(1), order(2, customer_id=2), order(3), order(4, customer_id=2, status="pending")],
         [item(1, unit_price="110.46"), item(2, unit_price="110.47"), item(4), item(99)],
     )
-    assert values(revenue.monthly_revenue(orders, items)) == [("2024-06", 2, 220.93, 110.47)]
-    assert values(customers.repeat_purchase_rate(orders)) == [(2, 1, 50.0, 1.5)]
+    months = revenue.monthly_revenue(facts.order_sales(orders, items))
+    assert values(months) == [("2024-06", 2, 220.93, 110.47)]
+    assert values(buyers.repeat_purchase_rate(orders)) == [(2, 1, 50.0, 1.5)]
 
 
 def test_growth_skips_months_without_sales(spark):
@@ -35,13 +36,15 @@ def test_growth_skips_months_without_sales(spark):
         [order(n, day) for n, day in enumerate(days)],
         [item(n, unit_price=price) for n, price in enumerate(prices)],
     )
-    growth = values(revenue.revenue_growth(*tables), "mom_growth_pct", "direction")
+    months = revenue.monthly_revenue(facts.order_sales(*tables))
+    growth = values(revenue.revenue_growth(months), "mom_growth_pct", "direction")
     assert growth == [(None, None), (25, "up"), (0, "up"), (-100, "down"), (None, None)]
 
 
 def test_refunds_are_counted_by_line_and_by_order(spark):
     tables = shop(spark, [order(1, status="refunded")], [item(1), item(1)], [product(1)])
-    assert values(revenue.refund_rate(*tables)) == [("Toys", 1, 2, 200, 1, 100, 20)]
+    refunds = revenue.refund_rate(facts.category_totals(*tables))
+    assert values(refunds) == [("Toys", 1, 2, 200, 1, 100, 20)]
 
 
 def test_stock_status_at_its_boundaries(spark):
@@ -86,8 +89,9 @@ def test_omitted_inventory_columns_get_defaults_but_nulls_stay(spark):
 
 def test_a_period_is_compared_with_as_many_days_before_it(spark):
     days = ["2024-05-29", "2024-05-30", "2024-06-01", "2024-06-02", "2024-06-03"]
-    tables = shop(spark, [order(*entry) for entry in enumerate(days)], map(item, range(5)))
-    kpis = periods.kpi_period_comparison(*tables, date(2024, 6, 1), date(2024, 6, 2))
+    orders, items = shop(spark, [order(*entry) for entry in enumerate(days)], map(item, range(5)))
+    sales = facts.order_sales(orders, items)
+    kpis = periods.kpi_period_comparison(orders, sales, date(2024, 6, 1), date(2024, 6, 2))
     assert values(kpis) == [
         ("revenue", 20, 10, 100),
         ("orders", 2, 1, 100),
@@ -98,8 +102,8 @@ def test_a_period_is_compared_with_as_many_days_before_it(spark):
 
 def test_an_unknown_region_shows_the_total(spark):
     tables = shop(spark, [order(1), order(2, customer_id=2)], [item(1, 1, 1, "1234.50"), item(2)])
-    buyers = table(spark, "shop_customers", [customer(1, "North"), customer(2, "South")])
-    cards = regions.region_cards(regions.region_month_trend(*tables, buyers))
+    customers = table(spark, "shop_customers", [customer(1, "North"), customer(2, "South")])
+    cards = regions.region_cards(regions.region_month_trend(facts.order_sales(*tables), customers))
     labels = ("region", "revenue_label", "aov_label")
     north = regions.cards_for(cards, "North")
     assert values(north, *labels) == [("North", "€ 1,234.5", "€ 1234.50")]
@@ -114,15 +118,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 
 def test_estimated_buyers_are_close_to_the_exact_count(spark, data_dir):
-    _, exact = run_sql(
-        """
-        SELECT region_name, month, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM shop_orders)
-        JOIN shop_customers USING (customer_id)
-        WHERE status = 'completed' GROUP BY CUBE (region_name, month)
-        """,
-        data_dir,
-    )
+    _, exact = run_sql(sql.EXACT_UNIQUE_CUSTOMERS, data_dir)
     estimated = values(queries.approx_unique_customers(spark, data_dir))
     assert {row[:3]: row[3] for row in estimated} == {
         row[:3]: pytest.approx(row[3], rel=0.03, abs=1) for row in exact
@@ -130,7 +126,7 @@ def test_estimated_buyers_are_close_to_the_exact_count(spark, data_dir):
 
 
 def test_estimated_best_sellers_are_close_to_the_exact_count(spark, data_dir):
-    lines = dict(run_sql("SELECT product_id, count(*) FROM order_items GROUP BY 1", data_dir)[1])
+    lines = dict(run_sql(sql.LINES_PER_PRODUCT, data_dir)[1])
     total = sum(lines.values())
     found = by_key(queries.approx_best_sellers(spark, data_dir), "product_id", "estimated_lines")
     assert {key for key, count in lines.items() if count >= total * 0.005} <= set(found)

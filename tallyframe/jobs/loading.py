@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import append_all
-from tallyframe.operators.constraints import Constraint, References, with_reasons
-from tallyframe.plans.quality.rules import DOMAINS
+from tallyframe.operators.constraints import Constraint, NotNull, References, with_reasons
+from tallyframe.plans.quality.rules import DOMAINS, OPTIONAL_COLUMNS
 from tallyframe.sources.extracts import read_extract
 from tallyframe.sources.schemas import id_column
 from tallyframe.sources.store import Replace, Store
@@ -38,10 +38,11 @@ class CheckedExtract:
 def check_extract(
     spark: SparkSession, input_dir: str, name: str, *constraints: Constraint
 ) -> CheckedExtract:
-    """Test an extract against the domains of its columns and these further constraints."""
+    """Test an extract for missing values, the domains of its columns and these constraints."""
     rows = read_extract(spark, input_dir, name)
-    checked = with_reasons(rows, id_column(name), [*DOMAINS.get(name, ()), *constraints])
-    return CheckedExtract(name, staged(checked))
+    required = map(NotNull, rows.drop(*OPTIONAL_COLUMNS.get(name, ())).columns)
+    every = [*required, *DOMAINS.get(name, ()), *constraints]
+    return CheckedExtract(name, staged(with_reasons(rows, id_column(name), every)))
 
 
 def surrogate_key(*columns: str) -> Column:

@@ -44,10 +44,16 @@ _STAFF_ROWS_THAT_LOAD = {
     """,
 }
 
+_REQUIRED_COLUMNS = """COLUMNS(lambda name: name NOT IN (
+    'stock_on_hand', 'reorder_point', 'last_updated', 'manager_id', 'reason'
+))"""
+
 
 def _loaded(tests: Mapping[str, str]) -> str:
     return ", ".join(
-        f"loaded_{table} AS MATERIALIZED (SELECT * FROM {table} WHERE {test})"
+        f"""loaded_{table} AS MATERIALIZED (
+            SELECT * FROM {table} WHERE {_REQUIRED_COLUMNS} IS NOT NULL AND {test}
+        )"""
         for table, test in tests.items()
     )
 

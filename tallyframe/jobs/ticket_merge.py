@@ -16,25 +16,41 @@ def ticket_monthly_merge(
 ) -> DataFrame:
     """Merge the monthly exports that are still open, oldest first, and account for all their rows.
 
-    An export is the rows of one calendar month of `exported_at`, and must be complete when it is
-    merged. Its valid rows go to `tickets` unless their ticket is there already, and its invalid
-    rows to `quarantine`. The result is the table `merged_exports`, with one row per export.
+    An export is the rows of one calendar month of `exported_at`. Its valid rows go to `tickets`
+    unless their ticket is there already, and its invalid rows to `quarantine`. The result is the
+    table `merged_exports`, with one row per export. A merged export is skipped when it comes again,
+    but stops the job if its size has changed, since rows would otherwise go unnoticed.
 
     A backlog is merged up to `months_per_commit` exports at a time. The outcome is that of merging
     them one by one, but the stored ids are scanned once for all of them.
     """
+    if months_per_commit < 1:
+        raise ValueError(f"months_per_commit must be positive, got {months_per_commit}")
     store = Store(spark, output_folder(spark, output_dir))
     exports = read_extract(spark, input_dir, "support_tickets").withColumn(
         "export_month", month_number("exported_at")
     )
-    delivered = {month for (month,) in exports.select("export_month").distinct().collect()}
-    pending = sorted(delivered - set(store.bookmark or []))
+    pending = _pending_months(store, exports)
     while pending or "merged_exports" not in store:
         months, pending = pending[:months_per_commit], pending[months_per_commit:]
         _merge(store, _exports_of(exports, months), months)
     return store.read("merged_exports").orderBy("export_month")
 
 
+def _pending_months(store: Store, exports: DataFrame) -> list[int]:
+    merged = {}
+    if "merged_exports" in store:
+        merged = dict(store.read("merged_exports").select("export_month", "rows_read").collect())
+    delivered = exports.groupBy("export_month").count()
+    pending = []
+    for month, rows, label in delivered.withColumn("label", month_label("export_month")).collect():
+        if label not in merged:
+            pending.append(month)
+        elif rows != merged[label]:
+            raise ValueError(f"export {label} has {rows} rows but was merged with {merged[label]}")
+    return sorted(pending)
+
+
 def _exports_of(exports: DataFrame, months: list[int]) -> DataFrame:
     if not months:
         return exports.limit(0)
@@ -58,8 +74,7 @@ def _merge(store: Store, rows: DataFrame, months: list[int]) -> None:
             "tickets": Append(tickets.ticket_features(inserted.drop("export_month"))),
             "quarantine": Append(rows.where(~tickets.is_valid_text()).drop("export_month")),
             "merged_exports": Append(_ledger(rows, inserted, stored_before)),
-        },
-        bookmark=[*(store.bookmark or []), *months],
+        }
     )
 
 

@@ -145,7 +145,7 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def with_reasons(rows: DataFrame, row_id: str, constraints: Sequence[Constraint]) -> DataFrame:
     """Add `reasons`, which lists every constraint that the row breaks and is empty if it passes."""
-    checked, reasons = rows, []
+    checked, reasons, faulty = rows, [], F.lit(False)
     for number, constraint in enumerate(constraints):
         found = f"_found_{number}"
         match constraint:
@@ -161,4 +161,6 @@ def with_reasons(rows: DataFrame, row_id: str, constraints: Sequence[Constraint]
             case _:
                 violated = constraint.violated()
         reasons.append(F.when(violated, F.lit([constraint.reason])).otherwise(F.array()))
-    return checked.select(*rows.columns, F.concat(*reasons).alias("reasons"))
+        faulty |= violated
+    listed = F.when(faulty, F.concat(*reasons)).otherwise(F.array())
+    return checked.select(*rows.columns, listed.alias("reasons"))

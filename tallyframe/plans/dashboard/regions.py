@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import month_label, month_number
+from tallyframe.functions.dates import month_label
 from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import ratio
 from tallyframe.functions.text import euro_label, grouped_digits, signed_percent_label
 from tallyframe.functions.values import or_zero
+from tallyframe.plans.sales.facts import monthly_customer_sales
 from tallyframe.plans.sales.revenue import revenue_growth, with_revenue_share
 
 ALL_REGIONS = "all"
@@ -20,13 +21,13 @@ def region_month_trend(order_sales: DataFrame, customers: DataFrame) -> DataFram
     """
     is_total = F.grouping("region_name") == 1
     return (
-        order_sales.join(customers, "customer_id")
-        .withColumn("month", month_number("order_date"))
+        monthly_customer_sales(order_sales)
+        .join(customers, "customer_id")
         .groupingSets([["month", "region_name"], ["month"]], "month", "region_name")
         .agg(
             is_total.alias("is_total"),
             euros(F.sum("revenue_cents")).alias("revenue"),
-            F.count("*").alias("orders"),
+            F.sum("orders").alias("orders"),
         )
         .select(
             F.when(F.col("is_total"), ALL_REGIONS).otherwise(F.col("region_name")).alias("region"),

@@ -2,6 +2,7 @@
 
 from tallyframe.operators.constraints import Between, MaxLength, NotNull, OneOf, Unique
 from tallyframe.plans.sales.facts import ORDER_STATUSES
+from tallyframe.plans.sales.inventory import STOCK_COLUMNS
 from tallyframe.plans.workforce.facts import EMPLOYMENT_STATUSES, GENDERS, SEPARATION_TYPES
 
 # Allowed values, ranges and lengths, per table.
@@ -19,6 +20,13 @@ DOMAINS = {
     "separations": [OneOf("sep_type", SEPARATION_TYPES), MaxLength("reason", 120)],
 }
 
+# The columns that may be null in a loaded row.
+OPTIONAL_COLUMNS = {
+    "products": STOCK_COLUMNS,
+    "departments": ("manager_id",),
+    "separations": ("reason",),
+}
+
 # Enforced on customers and employees when they are loaded.
 PERSON_NAME = MaxLength("full_name", 100)
 

@@ -7,6 +7,7 @@ from tallyframe.functions.rounding import percent_half_even
 from tallyframe.functions.values import or_zero
 from tallyframe.operators.pareto import abc_classify
 from tallyframe.plans.retail.margins import total_euros, total_margin
+from tallyframe.sources.workspace import staged
 
 LOWEST_TIER = "C"
 
@@ -29,7 +30,7 @@ def with_abc_tier(sales: DataFrame) -> DataFrame:
     """Add the product's `abc_tier` to each row; rows without a product are in the lowest."""
     tiers = abc_product_tiers(sales).select("product_id", "abc_tier")
     # Most products are in the lowest tier, so leaving them to the default shrinks the join.
-    leading = tiers.where(F.col("abc_tier") != LOWEST_TIER)
+    leading = staged(tiers.where(F.col("abc_tier") != LOWEST_TIER))
     return (
         sales.join(leading, "product_id", "left")
         .fillna({"abc_tier": LOWEST_TIER})

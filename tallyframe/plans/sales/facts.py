@@ -8,6 +8,7 @@ best-selling product reaches the join as a single row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import month_number
 from tallyframe.functions.money import cents, euros
 
 COMPLETED, REFUNDED, PENDING = ORDER_STATUSES = ("completed", "refunded", "pending")
@@ -53,6 +54,13 @@ def customer_sales(order_sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_customer_sales(order_sales: DataFrame) -> DataFrame:
+    """Per customer and `month_number` with sales: `orders` and `revenue_cents`."""
+    return order_sales.groupBy("customer_id", month_number("order_date").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
+    )
+
+
 def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per sold product: `units_sold`, `revenue` and `last_sold`."""
     return (

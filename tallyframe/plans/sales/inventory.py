@@ -13,6 +13,8 @@ from tallyframe.plans.sales import facts
 
 STOCK_COLUMNS = ("stock_on_hand", "reorder_point", "last_updated")
 DEFAULT_REORDER_POINT = 20
+
+# Days over which demand is averaged, and days of that demand that stock should cover.
 DEMAND_DAYS = 90
 COVER_DAYS = 14
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.money import cents
 from tallyframe.functions.rounding import percent, ratio
 from tallyframe.functions.values import flag
 from tallyframe.operators.ordered import tile_of, with_running_totals
@@ -22,8 +23,10 @@ def salary_benchmark(
     departments: DataFrame, employees: DataFrame, band: Decimal = PAY_BAND
 ) -> DataFrame:
     """Each salary against the midpoint of its grade, flagged if more than `band` away from it."""
-    midpoint = _midpoint()
-    difference = F.col("salary") - midpoint
+    # In half cents, where the midpoint is a whole number.
+    midpoint = cents("salary_min") + cents("salary_max")
+    difference = cents("salary") * 2 - midpoint
+    one_euro = F.lit(200)
     return (
         facts.with_department_name(facts.active(employees), departments)
         .select(
@@ -32,8 +35,8 @@ def salary_benchmark(
             "dept_name",
             "grade_label",
             "salary",
-            F.round(midpoint).alias("grade_midpoint"),
-            F.round(difference).alias("vs_midpoint"),
+            ratio(midpoint, one_euro, 0).alias("grade_midpoint"),
+            ratio(difference, one_euro, 0).alias("vs_midpoint"),
             percent(difference, midpoint).alias("pct_vs_midpoint"),
             _positioning(band),
         )

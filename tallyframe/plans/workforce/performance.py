@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.ordered import with_previous
 from tallyframe.plans.workforce import facts
 
+# Review scores, out of 5, from which someone is flagged for promotion or as a concern.
 HIGH_SCORE = 4
 LOW_SCORE = 2
 

@@ -23,6 +23,9 @@ from tallyframe.sources.workspace import concurrently
 
 _PARTITION = "partition_no"
 
+# After this many appends a table is rewritten as one folder, so a stream's commits stay small.
+MAX_APPENDED_FOLDERS = 500
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -147,6 +150,9 @@ class Store:
             case Replace(rows, "parquet"):
                 rows.write.parquet(path)
                 parts = {name: name}
+            case Append(rows) if len(parts) >= MAX_APPENDED_FOLDERS:
+                self.read(table).unionByName(rows).write.parquet(path)
+                parts = {name: name}
             case Append(rows):
                 rows.write.parquet(path)
                 parts[name] = name

@@ -28,7 +28,7 @@ def shop_dir(tmp_path):
     folder = tmp_path / "extracts"
     write_table(folder, "shop_customers", [customer(1), customer(2, email="C1@shop.invalid")])
     products = [product(1, reorder_point=None), product(2, stock_on_hand=None)]
-    write_table(folder, "products", products)
+    write_table(folder, "products", [*products, product(3, cost_price=None)])
     write_table(folder, "shop_orders", [order(1), order(2, customer_id=2), order(3, "2024-01-02")])
     write_table(folder, "order_items", [item(1, quantity=90), item(2), item(3)])
     return str(folder)
@@ -48,7 +48,7 @@ def test_rejections_cascade_and_are_explained(spark, shop_dir, tmp_path):
     }
     assert reasons == {
         "shop_customers": [["email already used by an earlier row"]],
-        "products": [],
+        "products": [["cost_price is missing"]],
         "shop_orders": [["customer_id refers to a missing or rejected row"]],
         "order_items": [["order_id refers to a missing or rejected row"]],
     }

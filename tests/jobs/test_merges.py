@@ -100,3 +100,12 @@ def test_a_stored_ticket_never_changes(spark, tmp_path):
     assert values(ledger) == [("2024-01", 1, 0, 0, 1, 0, 1), ("2024-02", 2, 0, 1, 1, 1, 2)]
     stored = Store(spark, f"{tmp_path}/out").read("tickets")
     assert sorted(values(stored, "ticket_id", "csat_score")) == [("T", 2), ("U", 4)]
+
+
+def test_rows_added_to_a_merged_export_stop_the_job(spark, tmp_path):
+    export = [ticket()]
+    write_table(tmp_path, "support_tickets", export)
+    ticket_merge.ticket_monthly_merge(spark, str(tmp_path), f"{tmp_path}/out")
+    write_table(tmp_path, "support_tickets", [*export, ticket()])
+    with pytest.raises(ValueError, match="export 2024-01 has 2 rows but was merged with 1"):
+        ticket_merge.ticket_monthly_merge(spark, str(tmp_path), f"{tmp_path}/out")

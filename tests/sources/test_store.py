@@ -25,6 +25,14 @@ def test_tables_are_replaced_appended_to_or_left_alone(spark, store):
     assert Store(spark, store.root).bookmark == ["first"]
 
 
+def test_many_appends_are_folded_into_one_folder(spark, store, monkeypatch):
+    monkeypatch.setattr("tallyframe.sources.store.MAX_APPENDED_FOLDERS", 2)
+    for number in range(5):
+        store.commit({"t": Append(spark.range(number, number + 1))})
+        assert len(store.folders("t")) <= 2
+    assert stored(store, "t") == [0, 1, 2, 3, 4]
+
+
 def test_a_prepared_table_is_visible_only_after_the_commit(spark, store):
     assert sorted(values(store.prepare("t", Replace(spark.range(2))))) == [0, 1]
     assert "t" not in Store(spark, store.root)

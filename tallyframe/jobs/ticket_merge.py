@@ -33,7 +33,7 @@ def ticket_monthly_merge(
     pending = _pending_months(store, exports)
     while pending or "merged_exports" not in store:
         months, pending = pending[:months_per_commit], pending[months_per_commit:]
-        _merge(store, _exports_of(exports, months), months)
+        _merge(store, _exports_of(exports, months))
     return store.read("merged_exports").orderBy("export_month")
 
 
@@ -60,7 +60,7 @@ def _exports_of(exports: DataFrame, months: list[int]) -> DataFrame:
     return exports.where(in_range & F.col("export_month").isin(months))
 
 
-def _merge(store: Store, rows: DataFrame, months: list[int]) -> None:
+def _merge(store: Store, rows: DataFrame) -> None:
     new = keep_first(tickets.valid_rows(rows), ["ticket_id"], ["export_month", "row_id"])
     stored_before = F.lit(0)
     if "tickets" in store:

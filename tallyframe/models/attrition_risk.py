@@ -47,42 +47,51 @@ def evaluate(scores: DataFrame) -> DataFrame:
 def _pictures(
     employees: DataFrame, reviews: DataFrame, separations: DataFrame, cut_off: date, years: int
 ) -> DataFrame:
-    days = F.array(*[F.add_months(F.lit(cut_off), -12 * back) for back in range(years + 1)])
-    day, exit_date = F.col("day"), F.col("sep_date")
-    resigned = (F.col("sep_type") == VOLUNTARY) & (exit_date < F.add_months(day, 12))
-    exits = (
-        separations.withColumn("day", F.explode(days))
-        .groupBy("emp_id", "day")
-        .agg(F.bool_or(exit_date < day).alias("gone"), F.bool_or(resigned).alias("resigned"))
+    """Exits and reviews are reduced to one row per person, with an entry for each pictured day."""
+    days = [F.add_months(F.lit(cut_off), -12 * back) for back in range(years + 1)]
+    exits = separations.groupBy("emp_id").agg(
+        F.min("sep_date").alias("first_exit"), F.array(*map(_resigns_after, days)).alias("resigns")
     )
-    latest = F.struct("review_year", "review_id")
-    standing = (
+    standings = (
         reviews.where(F.col("score").between(1, 5))
-        .withColumn("day", F.explode(days))
-        .where(F.col("review_year") < F.year(day))
-        .groupBy("emp_id", "day")
-        .agg(F.avg("score").alias("mean_score"), F.max_by("promoted", latest).alias("promoted"))
+        .groupBy("emp_id")
+        .agg(F.array(*map(_standing_before, days)).alias("standings"))
     )
+    day, entry = F.col("day"), F.col("entry")
+    standing = F.get("standings", entry)
     midpoint = (F.col("salary_min") + F.col("salary_max")).cast("double") / 2
     return (
-        employees.withColumn("day", F.explode(days))
-        .where(F.col("hire_date") < day)
-        .join(exits, ["emp_id", "day"], "left")
-        .where(~F.col("gone").eqNullSafe(True))
-        .join(standing, ["emp_id", "day"], "left")
+        employees.join(exits, "emp_id", "left")
+        .join(standings, "emp_id", "left")
+        .select("*", F.posexplode(F.array(*days)).alias("entry", "day"))
+        .where((F.col("hire_date") < day) & (F.coalesce("first_exit", day) >= day))
         .select(
             "emp_id",
             "day",
             whole_months("hire_date", day).alias("tenure"),
             midpoint.alias("midpoint"),
             F.try_divide("salary", midpoint).alias("pay_position"),
-            "mean_score",
-            "promoted",
-            flag(F.col("resigned")).alias("left_voluntarily"),
+            standing["mean_score"].alias("mean_score"),
+            standing["promoted"].alias("promoted"),
+            flag(F.get("resigns", entry)).alias("left_voluntarily"),
         )
     )
 
 
+def _resigns_after(day: Column) -> Column:
+    within_a_year = (F.col("sep_date") >= day) & (F.col("sep_date") < F.add_months(day, 12))
+    return F.bool_or(within_a_year & (F.col("sep_type") == VOLUNTARY))
+
+
+def _standing_before(day: Column) -> Column:
+    """The mean score of earlier years' reviews, and whether the last of them brought promotion."""
+    year = F.when(F.col("review_year") < F.year(day), F.col("review_year"))
+    return F.struct(
+        F.avg(F.when(year.isNotNull(), F.col("score"))).alias("mean_score"),
+        (F.max(F.when(F.col("promoted") == 1, year)) == F.max(year)).alias("promoted"),
+    )
+
+
 def _features() -> dict[str, Column]:
     # A zero salary is a gap in the records, not low pay.
     known_pay = F.when(F.col("pay_position") > 0, F.col("pay_position"))
@@ -95,5 +104,5 @@ def _features() -> dict[str, Column]:
         "grade_level": F.log1p(F.greatest("midpoint", F.lit(0.0))),
         "unreviewed": flag(F.isnull("mean_score")),
         "score_above_middle": or_zero(F.col("mean_score") - 3),
-        "just_promoted": flag(F.col("promoted") == 1),
+        "just_promoted": flag(F.col("promoted")),
     }

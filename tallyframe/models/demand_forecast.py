@@ -72,19 +72,26 @@ def _history(
     first_day = start - timedelta(days=replays * days + max(SHARE_DAYS))
     last_day = start + timedelta(days=days - 1)
     relevant = orders.where(F.col("order_date").between(first_day, last_day))
-    days_before = F.datediff(F.lit(start), "order_date") - F.col("periods_back") * days
+    periods = [_period(start - timedelta(days=back * days), days) for back in range(replays + 1)]
+    return (
+        facts.sale_lines(relevant, items)
+        .groupBy("product_id")
+        .agg(F.array(*periods).alias("periods"))
+        .select("product_id", F.posexplode("periods").alias("periods_back", "period"))
+        .select("product_id", "periods_back", "period.*")
+    )
 
-    def total(what: str, nearest: int, furthest: int) -> Column:
-        return F.sum(F.when(days_before.between(nearest, furthest), F.col(what)).otherwise(0))
 
-    return (
-        facts.daily_product_sales(relevant, items)
-        .withColumn("periods_back", F.explode(F.lit(list(range(replays + 1)))))
-        .groupBy("product_id", "periods_back")
-        .agg(
-            total("units", 1 - days, 0).alias("actual_units"),
-            *[total(what, 1, span).alias(name) for name, (what, span) in SHARES.items()],
-        )
+def _period(start: date, days: int) -> Column:
+    amounts = {"lines": F.lit(1), "units": F.col("quantity")}
+
+    def total(what: str, first: int, last: int) -> Column:
+        within = F.col("order_date").between(start + timedelta(first), start + timedelta(last))
+        return F.sum(F.when(within, amounts[what]).otherwise(0))
+
+    return F.struct(
+        total("units", 0, days - 1).alias("actual_units"),
+        *[total(what, -span, -1).alias(name) for name, (what, span) in SHARES.items()],
     )
 
 

@@ -35,26 +35,31 @@ def evaluate(scores: DataFrame) -> DataFrame:
 
 
 def _pictures(orders: DataFrame, cut_off: date, quarters: int) -> DataFrame:
-    days = F.array(*[F.add_months(F.lit(cut_off), -3 * back) for back in range(quarters + 1)])
-    days_ago = F.datediff("day", "order_date")
-    past_days_ago = F.when(days_ago > 0, days_ago)
-    next_quarter = (days_ago <= 0) & (F.col("order_date") < F.add_months("day", 3))
+    """All pictures of a buyer are aggregated side by side and become rows after the shuffle."""
+    days = [F.add_months(F.lit(cut_off), -3 * back) for back in range(quarters + 1)]
     return (
         completed(orders)
-        .withColumn("day", F.explode(days))
-        .groupBy("customer_id", "day")
-        .agg(
-            F.min(past_days_ago).alias("recency_days"),
-            F.max(past_days_ago).alias("days_known"),
-            F.count(past_days_ago).alias("orders"),
-            F.count_if(past_days_ago <= 365).alias("orders_last_year"),
-            F.count_if(past_days_ago <= QUARTER_DAYS).alias("orders_last_quarter"),
-            F.max(flag(next_quarter)).alias("bought_again"),
-        )
+        .groupBy("customer_id")
+        .agg(F.array(*map(_picture, days)).alias("pictures"))
+        .select("customer_id", F.inline("pictures"))
         .where(F.col("orders") > 0)
     )
 
 
+def _picture(day: Column) -> Column:
+    days_ago = F.when(F.col("order_date") < day, F.datediff(day, "order_date"))
+    next_quarter = (F.col("order_date") >= day) & (F.col("order_date") < F.add_months(day, 3))
+    return F.struct(
+        day.alias("day"),
+        F.min(days_ago).alias("recency_days"),
+        F.max(days_ago).alias("days_known"),
+        F.count(days_ago).alias("orders"),
+        F.count_if(days_ago <= 365).alias("orders_last_year"),
+        F.count_if(days_ago <= QUARTER_DAYS).alias("orders_last_quarter"),
+        F.max(flag(next_quarter)).alias("bought_again"),
+    )
+
+
 def _features() -> dict[str, Column]:
     history = ("recency_days", "days_known", "orders", "orders_last_year", "orders_last_quarter")
     # A long silence means more from someone who used to order often.

@@ -75,15 +75,11 @@ def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def daily_product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per product and day with sales: `lines`, `units` and `revenue`."""
+    """Per product and day with sales: `units` and `revenue`."""
     return (
         sale_lines(orders, items)
         .groupBy("product_id", "order_date")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("units"),
-            euros(F.sum(line_cents())).alias("revenue"),
-        )
+        .agg(F.sum("quantity").alias("units"), euros(F.sum(line_cents())).alias("revenue"))
     )
 
 

@@ -122,14 +122,15 @@ def moving_daily_demand(daily_product_sales: DataFrame, days: int = DEMAND_DAYS)
 
     The window runs over daily totals, so even the best seller has only one row per calendar day.
     """
-    trailing = (
-        Window.partitionBy("product_id")
-        .orderBy(F.unix_date("order_date"))
-        .rangeBetween(1 - days, Window.currentRow)
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("order_date"))
+    # Spark extends a running sum row by row, but would add up a sliding frame afresh for each row.
+    up_to_today, before_span = (
+        F.sum("units").over(by_day.rangeBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, -days)
     )
     total = f"units_{days}d"
     return (
         daily_product_sales.select("product_id", "order_date", "units")
-        .withColumn(total, F.sum("units").over(trailing))
+        .withColumn(total, up_to_today - or_zero(before_span))
         .withColumn("avg_daily_units", ratio(total, F.lit(days), 2))
     )

@@ -2,7 +2,8 @@
 
 Spark divides integers as doubles and rounds a decimal quotient to as few as six places, so
 rounding its result again can move a value across a tie. The ratios here use integer division,
-which is exact. They take integer or decimal operands and are null for a zero divisor.
+which is exact for results of up to 16 digits. They take integer or decimal operands and are null
+for a zero divisor.
 """
 
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Steps that incremental jobs share. Their cost follows the batch, not the stored history."""
+"""Steps that incremental jobs share: find new batches, and rewrite only what they touch."""
 
 from collections.abc import Callable, Mapping
 
@@ -10,6 +10,7 @@ from tallyframe.functions.rounding import quotient
 from tallyframe.sources.folders import Folder
 from tallyframe.sources.store import Change, ReplacePartitions, Store
 
+# These are part of the layout of stored tables, which must be rebuilt if they change.
 IDS_PER_RANGE = 2**24
 ID_PARTITIONS = 256
 UNDATED_PARTITION = -1

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 def sample_exactly(rows: DataFrame, size: int, row_id: str, seed: int) -> DataFrame:
     """`size` rows drawn without replacement, or all if there are fewer.
 
-    The draw depends only on the seed and the unique `row_id`, not on how the input is ordered or
-    split. Each task keeps its best `size` rows, so the table is not shuffled.
+    Every row gets a lot from the seed and its unique `row_id`, and the lowest lots win, so the draw
+    does not depend on how the input is ordered or split. The table is not shuffled.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), row_id), row_id).limit(size)
+    lot = F.xxhash64(F.lit(seed), row_id)
+    # Without a shortlist, every task would send its best `size` rows to the final merge. The chance
+    # that this one is too short is below 10^-200.
+    shortlist, total = 10 * (size + 50), rows.count()
+    if shortlist < total:
+        rows = rows.where(lot < -(2**63) + 2**64 * shortlist // total)
+    return rows.orderBy(lot, row_id).limit(size)

@@ -8,6 +8,7 @@ time; a writer that has fallen behind fails instead of undoing another's commit.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from tallyframe.sources.csv_exports import read_export, write_export
 from tallyframe.sources.folders import Folder
 from tallyframe.sources.workspace import concurrently
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "partition_no"
 
 # After this many appends a table is rewritten as one folder, so a stream's commits stay small.
@@ -107,6 +110,7 @@ class Store:
         self._commits.create_text(_commit_name(self.version + 1), json.dumps(state))
         self._state = state
         self.version += 1
+        log.info("commit %d in %s changed %s", self.version, self.root, [*prepared, *changes])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped runs, for a retention job to remove.

@@ -60,16 +60,17 @@ def start_merging(
     """
 
     def commit_once(batch: DataFrame, number: int) -> None:
+        committed = -1 if store.bookmark is None else store.bookmark
+        if number not in (committed, committed + 1):
+            raise RuntimeError(f"the checkpoint in {store.root} does not belong to its tables")
         reduced = reduce(batch)
         with scratch_folder(store.spark) as scratch:
             path = f"{scratch.path}/rows"
             reduced.write.parquet(path)
-            if store.bookmark is None or number > store.bookmark:
+            if number > committed:
                 # A stateful stream's session has adaptive execution off, so use the store's.
                 updates = store.spark.read.schema(reduced.schema).parquet(path)
                 store.commit(merge(updates), bookmark=number)
-            elif number < store.bookmark:
-                raise RuntimeError(f"the checkpoint in {store.root} is older than its tables")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_once)
     return start(store.spark, writer, f"{store.root}/_checkpoints/merge", options)

@@ -1,8 +1,9 @@
 """Daily revenue per region from separate streams of orders and order lines.
 
 A join of the two streams would keep every line in its state for ever, all lines of an order in one
-task. Instead the streams are merged and aggregated by order, so the state holds only totals. What a
-micro-batch adds to the result is an order's contribution after it, less the one before it.
+task. Instead the streams are merged and aggregated by order, so the state holds only totals: one
+row per order, and one for each micro-batch that touched it. The first says whether the order counts
+yet, and the second what is new about it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

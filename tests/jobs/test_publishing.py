@@ -12,8 +12,8 @@ from tallyframe.plans.support import sql as support_sql
 from tallyframe.sources.csv_exports import write_export
 from tallyframe.sources.extracts import read_extract
 from tallyframe.sources.store import Store
+from tests.findings import expected_findings
 from tests.helpers import assert_matches_sql, stopped_at_commit, values
-from tests.plans.test_retail import expected_findings
 from tests.rows import ticket
 
 

@@ -17,6 +17,12 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert sample_exactly(spark.range(3), 500, "id", seed=1).count() == 3
 
 
+def test_the_shortlist_of_a_large_table_does_not_change_the_draw(spark):
+    rows = spark.range(200_000)
+    lowest_lots = rows.orderBy(F.xxhash64(F.lit(1), "id")).limit(500)
+    assert values(sample_exactly(rows, 500, "id", seed=1)) == values(lowest_lots)
+
+
 def test_heavy_hitters_keep_their_bounds_among_far_more_values_than_counters(spark):
     # Three values hold a third, exactly 0.5% and just under 0.4%; every other row is unique.
     position = F.col("id")

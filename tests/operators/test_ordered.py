@@ -83,3 +83,13 @@ def test_a_single_group_is_spread_over_tasks(spark):
     numbered = ordered.with_running_totals(rows, ["id"], {"rows": F.lit(1)}, ["key"])
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("running_rows").alias("rows"))
     assert max(values(tasks, "rows")) < 5000 * 0.3
+
+
+def test_slices_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(5000, numPartitions=4)
+    numbered = ordered.with_running_totals(rows, ["id"], {"rows": F.lit(1)})
+    assert len(numbered.collect()) == 5000
+    # This is what Spark does to its records when an executor dies.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(map(tuple, numbered.collect())) == [(n, n + 1, 5000) for n in range(5000)]

@@ -10,6 +10,7 @@ from pytest import approx
 
 from tallyframe.plans.retail import margins, pricing, queries, restocking, sql
 from tallyframe.plans.retail.cleaning import clean_export
+from tests.findings import expected_findings
 from tests.helpers import by_key, read_rows, sql_frame, table, values
 from tests.rows import sale
 from tests.statistics import correlation_p_value
@@ -91,24 +92,6 @@ def test_correlations_agree_with_pandas(spark, awkward_dir):
     assert {row[:3]: row[3:] for row in matrix} == expected
 
 
-def expected_findings(data_dir):
-    sales = sql_frame(sql.RETAIL_FEATURES, data_dir)
-    summary = sql_frame(sql.RETAIL_CATEGORY_SUMMARY, data_dir)
-    best = summary.nlargest(1, ["avg_margin", "total_revenue"]).iloc[0]
-    pairs, weak = sales[["discount_pct", "gross_margin_pct"]].dropna(), sales[sales.abc_tier == "C"]
-    r = pairs.discount_pct.corr(pairs.gross_margin_pct)
-    return (
-        len(sales),
-        round(r, 3),
-        round(correlation_p_value(r, len(pairs)), 4),
-        best.category,
-        round(100 * best.avg_margin, 1),
-        len(weak),
-        weak.product_id.nunique(),
-        round(100 * sales.gross_margin_pct.mean(), 1),
-    )
-
-
 def test_findings_agree_with_pandas(spark, data_dir):
     assert values(queries.retail_findings(spark, data_dir)) == [expected_findings(data_dir)]
 

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,14 @@ def test_tables_are_replaced_appended_to_or_left_alone(spark, store):
     assert Store(spark, store.root).bookmark == ["first"]
 
 
+def test_a_sorted_table_keeps_its_order_across_files(spark, store, large_data_plans):
+    store.commit({"t": Replace(spark.range(1000).repartition(3).orderBy(F.desc("id")))})
+    files = sorted(Path(*store.folders("t")).glob("part-*"))
+    assert len(files) > 1
+    written = [number for file in files for number in pq.read_table(file)["id"].to_pylist()]
+    assert written == list(reversed(range(1000)))
+
+
 def test_many_appends_are_folded_into_one_folder(spark, store, monkeypatch):
     monkeypatch.setattr("tallyframe.sources.store.MAX_APPENDED_FOLDERS", 2)
     for number in range(5):

@@ -3,6 +3,9 @@
 from functools import partial
 from operator import itemgetter
 
+import pytest
+
+from tallyframe.sources.store import Store
 from tallyframe.streaming import revenue, sql, stock, tickets
 from tallyframe.streaming.micro_batches import StreamOptions
 from tests.helpers import (
@@ -46,6 +49,28 @@ def test_support_kpis(spark, awkward_dir, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/out"
+    inbox.mkdir()
+    options = StreamOptions(interval="100 milliseconds", state_partitions=2)
+    (query,) = tickets.start_support_kpis(spark, str(inbox), output, options)
+    try:
+        for ids, counted in [("ab", 2), ("bc", 3)]:
+            write_table(tmp_path / ids, "support_tickets", [ticket(ticket_id=name) for name in ids])
+            (tmp_path / ids).rename(inbox / ids)
+            query.processAllAvailable()
+            assert values(tickets.read_support_kpis(spark, output), "tickets") == [counted]
+    finally:
+        query.stop()
+
+
+def test_tables_that_lost_their_checkpoint_are_not_added_to(spark, tmp_path):
+    Store(spark, f"{tmp_path}/out").commit({}, bookmark=7)
+    write_table(tmp_path / "inbox", "support_tickets", [ticket()])
+    with pytest.raises(Exception, match="does not belong to its tables"):
+        catch_up(spark, tickets.start_support_kpis, tmp_path, "inbox")
+
+
 def test_agent_alerts_and_late_rows(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "support_tickets")
     start = tickets.start_agent_sla_alerts

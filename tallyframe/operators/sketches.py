@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.values import or_zero
+
 # Every task sends a sketch to the task that merges them, so their number needs a bound too.
 MAX_PARTIAL_SKETCHES = 8192
 
@@ -46,7 +48,14 @@ def approx_distinct_cube(
     totals = [F.sum(name).alias(name) for name in sums]
     finest = rows.groupBy(*keys).agg(*totals, F.hll_sketch_agg(value, precision).alias("sketch"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return finest.cube(*keys).agg(*totals, estimate.alias("distinct_values"))
+    cube = finest.cube(*keys).agg(*totals, estimate.alias("distinct_values"))
+    # Spark leaves out the grand total of an empty table, so a blank row stands in for it.
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    return (
+        cube.unionByName(blank, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[or_zero(F.max(name)).alias(name) for name in (*sums, "distinct_values")])
+    )
 
 
 def heavy_hitters(rows: DataFrame, value: str, share: float, slack: float) -> DataFrame:

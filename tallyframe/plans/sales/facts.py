@@ -2,7 +2,8 @@
 
 A sale is a line of a completed order, zero and negative lines included, valued at the price on the
 line. Lines are summed before a join wherever the report allows it, so that a huge order or a
-best-selling product reaches the join as a single row.
+best-selling product reaches the join as a single row. Where lines must be joined first, the next
+step groups on another key, which leaves Spark free to split the hot key's partition.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,14 +44,11 @@ def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def customer_sales(order_sales: DataFrame) -> DataFrame:
     """Per buying customer: `orders`, `revenue`, `first_order` and `last_order`."""
-    return (
-        order_sales.groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            euros(F.sum("revenue_cents")).alias("revenue"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
+    return order_sales.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        euros(F.sum("revenue_cents")).alias("revenue"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
     )
 
 

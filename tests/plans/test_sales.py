@@ -125,6 +125,10 @@ def test_estimated_buyers_are_close_to_the_exact_count(spark, data_dir):
     }
 
 
+def test_a_shop_without_orders_still_has_its_grand_total_of_buyers(spark, empty_dir):
+    assert values(queries.approx_unique_customers(spark, empty_dir)) == [(None, None, 0, 0)]
+
+
 def test_estimated_best_sellers_are_close_to_the_exact_count(spark, data_dir):
     lines = dict(run_sql(sql.LINES_PER_PRODUCT, data_dir)[1])
     total = sum(lines.values())

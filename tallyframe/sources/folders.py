@@ -60,5 +60,9 @@ class ScratchFolder(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)

@@ -68,10 +68,34 @@ def run_offsets(opens: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens), len(opens))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort` of non-negative keys; several times faster when key and index fit one word."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    packed = (keys.astype(np.int64, copy=False) << bits) | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
+
+
+def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's rank among the different keys, from 1, and the order that sorts the keys."""
+    order = sort_order(keys)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(changes(keys[order]))
+    return ranks, order
+
+
 def frequencies(keys: np.ndarray) -> np.ndarray:
     """How often each element's key occurs."""
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[inverse]
+    ranks, _ = dense_ranks(keys)
+    return np.bincount(ranks)[ranks]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    values = np.sort(values)
+    return values[changes(values)]
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,15 +6,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import (
+    backoff,
     decontamination,
     main_text,
+    near_duplicates,
     personal_data,
+    pieces,
     quality_model,
     quality_rules,
+    repeated_text,
     secret_scan,
 )
 from tallyframe.llm.frames import stage
+from tallyframe.llm.piece_lattice import load_lattice
 from tallyframe.llm.tables import is_held_out, quality_labels, read_table
+from tallyframe.sources.workspace import scratch_folder
+
+
+def repeated_text_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones have."""
+    with scratch_folder(spark) as scratch:
+        documents = read_table(spark, data_dir, "documents")
+        digests = repeated_text.remove_repeated_text(documents, scratch=scratch).select(
+            "doc_id",
+            "n_bytes",
+            "n_removed",
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+        return stage(digests)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a similarity of 0.8 between sets of four-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.duplicate_classes(documents, near_duplicates.Search(shingle_words=4))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a trigram model of all the others."""
+    return backoff.backoff_scores(read_table(spark, data_dir, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +65,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    lattice = load_lattice(spark, model_path)
+    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"), lattice)
+    return pieces.with_verification(encoded, lattice)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, with weights learnt from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyframe.llm.arrays import changes
+from tallyframe.llm.arrays import dense_ranks, sort_order
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -20,12 +20,12 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     base, rank_base = int(text.max()) + 1, size + 2
     pairs = text[:-1] * base + text[1:]
     if base * base * max(base, rank_base) >= 1 << 63:
-        pairs = _names(pairs)[0]
+        pairs = dense_ranks(pairs)[0]
 
     def every_third(values: np.ndarray, first: int, count: int = thirds) -> np.ndarray:
         return values[first : first + 3 * count : 3]
 
-    names, order = _names(
+    names, order = dense_ranks(
         np.concatenate(
             [
                 every_third(pairs, 1) * base + every_third(text, 3),
@@ -48,7 +48,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     long_keys = every_third(pairs, 0) * rank_base + rank_two
     one_keys = every_third(text, 1) * rank_base + rank_two
     two_keys = every_third(pairs, 2) * rank_base + rank_one[1:]
-    zeros_sorted = _sort_order(short_keys)
+    zeros_sorted = sort_order(short_keys)
     places = (
         np.arange(thirds)
         + np.searchsorted(one_keys[ones_sorted], short_keys[zeros_sorted])
@@ -58,21 +58,3 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     suffixes[places] = 3 * zeros_sorted
     suffixes[np.flatnonzero(suffixes < 0)] = 3 * order + 1 + is_two * (1 - 3 * thirds)
     return suffixes
-
-
-def _names(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Dense ranks from 1, and the order that sorts the keys."""
-    order = _sort_order(keys)
-    names = np.empty(len(keys), np.int64)
-    names[order] = np.cumsum(changes(keys[order]))
-    return names, order
-
-
-def _sort_order(keys: np.ndarray) -> np.ndarray:
-    """`argsort`, which is several times faster as a plain sort when key and index fit one word."""
-    bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
-        return np.argsort(keys)
-    packed = (keys << bits) | np.arange(len(keys))
-    packed.sort()
-    return packed & ((1 << bits) - 1)

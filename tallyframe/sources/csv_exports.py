@@ -38,12 +38,14 @@ def read_export(spark: SparkSession, path: str | list[str], schema: str | Struct
 
     A missing column raises `ExportError` at once. A file whose header differs from the others, or
     a value that cannot be read as its declared type, fails the job that reads it, with a message
-    naming the file.
+    naming the file. Records may end in LF or CRLF, but alike in all files.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(
         **_DIALECT,
         multiLine=True,
+        # Left to detect this itself, the parser would rewrite CRLF inside quoted values too.
+        lineSep=_record_end(spark, path),
         enforceSchema=False,
         mode="FAILFAST",
         # With the default marker, which is empty text, Spark also reads `""` as null.
@@ -56,6 +58,12 @@ def read_export(spark: SparkSession, path: str | list[str], schema: str | Struct
     return texts.select(*[_typed(field).alias(field.name) for field in declared])
 
 
+def _record_end(spark: SparkSession, path: str | list[str]) -> str:
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.where(F.col("_metadata.file_block_start") == 0).first()
+    return "\r\n" if header and header["value"].endswith("\r") else "\n"
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, StringType):

@@ -5,8 +5,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tallyframe.jobs.support import ticket_export_ingest
 from tallyframe.sources.csv_exports import ExportError, read_export, write_export
 from tests.helpers import assert_same_rows, frame, values
+from tests.rows import ticket
 
 TEXTS = st.none() | st.text('a ,"\\\n\r\t#é😀\x00\ufeff', max_size=6) | st.text(max_size=10)
 
@@ -55,3 +57,22 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "b.csv").write_text("high,low\n4,3\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, str(tmp_path), "low INT, high INT").collect()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_line_breaks_in_values_survive_the_ingest(spark, tmp_path, end):
+    texts = ["a\r\nb", "a\nb", "a\rb", "\r\n", "\n\r", "\r"]
+    tickets = [ticket(issue_type=f'"{text}"') for text in texts]
+    records = [tickets[0].keys(), *(map(str, row.values()) for row in tickets)]
+    (tmp_path / "a.csv").write_bytes("".join(",".join(fields) + end for fields in records).encode())
+    ingested = ticket_export_ingest(spark, str(tmp_path))
+    assert values(ingested.orderBy("row_id"), "issue_type") == texts
+
+
+@pytest.mark.parametrize("larger", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_files_with_different_record_ends_are_refused(spark, tmp_path, larger):
+    for name, end in {"a": "\n", "b": "\r\n"}.items():
+        records = ["id,note", *["1,x"] * (9 if end == larger else 1), ""]
+        (tmp_path / f"{name}.csv").write_bytes(end.join(records).encode())
+    with pytest.raises(Exception, match="header does not conform|lacks the column"):
+        read_export(spark, str(tmp_path), "id INT, note STRING").collect()

@@ -4,7 +4,6 @@ A plain window sorts each group in one task. Here the rows are first cut into sl
 size along the sort order, so a large group spreads over many slices. Windows run within a slice,
 and what they need from other slices comes from a table of at most two rows per slice. That table
 is bounded by the number of shuffle partitions, whatever the size of the data, and is broadcast.
-Input that already lies in a single partition is a single slice and is not shuffled at all.
 
 `order` must not have ties within a group: end it with an id. Finding the bounds of the slices takes
 an extra pass, so checkpoint input that is costlier than a scan.
@@ -33,18 +32,15 @@ def with_running_totals(
 
     Null amounts count as 0. An amount of `lit(1)` gives the row number and the group's size.
     """
-    sliced, slices = _sliced(rows, keys, order)
+    sliced = _sliced(rows, keys, order)
     sums = {name: F.sum(or_zero(amount)) for name, amount in amounts.items()}
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totalled = _one_task_each(sliced, slices).withColumns(
+    totalled = _one_task_each(sliced).withColumns(
         {f"running_{name}": total.over(so_far) for name, total in sums.items()}
         | {f"total_{name}": total.over(whole_piece) for name, total in sums.items()}
     )
-    if slices == 1:
-        return totalled.drop(_SLICE)
-
     carried = _sums_of_split_groups(sliced, keys, sums)
     return (
         _join_to_pieces(totalled, carried, keys)
@@ -60,22 +56,19 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add `name`: the `value` of the group's previous row in ascending `order`, or null."""
-    sliced, slices = _sliced(rows, keys, order)
+    sliced = _sliced(rows, keys, order)
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    lagged = _one_task_each(sliced, slices).withColumns(
+    lagged = _one_task_each(sliced).withColumns(
         {name: F.lag(value).over(in_piece), "_opens": F.row_number().over(in_piece) == 1}
     )
-    if slices > 1:
-        handed_over = (
-            sliced.groupBy(_SLICE)
-            .agg(F.max_by(F.struct(*keys, value), F.struct(*keys, *order)).alias("_last"))
-            .select(F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), "_last.*")
-            .select(F.struct(_SLICE, *keys).alias(_PIECE), F.col(value).alias("_handed_over"))
-        )
-        lagged = _join_to_pieces(lagged, handed_over, keys).withColumn(
-            name, F.when(F.col("_opens"), F.col("_handed_over")).otherwise(F.col(name))
-        )
-    return lagged.select(*rows.columns, name)
+    handed_over = (
+        sliced.groupBy(_SLICE)
+        .agg(F.max_by(F.struct(*keys, value), F.struct(*keys, *order)).alias("_last"))
+        .select(F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), "_last.*")
+        .select(F.struct(_SLICE, *keys).alias(_PIECE), F.col(value).alias("_handed_over"))
+    )
+    previous = F.when(F.col("_opens"), F.col("_handed_over")).otherwise(F.col(name))
+    return _join_to_pieces(lagged, handed_over, keys).select(*rows.columns, previous.alias(name))
 
 
 def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -122,8 +115,8 @@ def sorted_lists(
     Sorting and joining are spread over the slices, and only the finished pieces of a list meet. The
     list must still fit into one value, 2 GB at most; beyond that use `sorted_list_pages`.
     """
-    sliced, slices = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
-    pieces = _one_task_each(sliced, slices).groupBy(_SLICE, *keys).agg(*_listing(text, separator))
+    sliced = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
+    pieces = _one_task_each(sliced).groupBy(_SLICE, *keys).agg(*_listing(text, separator))
     filled_piece = F.when(F.col("entries") > 0, F.struct(_SLICE, "listed"))
     in_order = F.sort_array(F.collect_list(filled_piece))["listed"]
     return pieces.groupBy(*keys).agg(
@@ -131,21 +124,17 @@ def sorted_lists(
     )
 
 
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> tuple[DataFrame, int]:
-    """The rows with the number of their slice, and how many slices there are."""
-    if rows.rdd.getNumPartitions() <= 1:
-        return rows.withColumn(_SLICE, F.lit(0)), 1
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows with the number of their slice."""
     # The bounds come from a sample, so it takes the checkpoint to make all readers agree on them.
     ranges = rows.repartitionByRange(*keys, *order)
-    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return sliced, max(sliced.rdd.getNumPartitions(), 1)
+    return checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _one_task_each(sliced: DataFrame, slices: int) -> DataFrame:
+def _one_task_each(sliced: DataFrame) -> DataFrame:
     """Hashing the slice numbers would leave some tasks idle and give others several slices."""
-    return sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(slices, _SLICE)
 
 
 def _sums_of_split_groups(

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.values import or_zero
 
-# Every task sends a sketch to the task that merges them, so their number needs a bound too.
-MAX_PARTIAL_SKETCHES = 8192
+# Sketches are merged in two levels, so that no task receives one from every task of a large scan.
+MERGE_GROUPS = 1024
 
 
 def approx_percentiles(
@@ -18,22 +18,31 @@ def approx_percentiles(
     """Percentiles per non-null `group` and, under a null group, over all rows.
 
     Returns the group, `percent_level`, the exact count `n` and the estimate under the name `value`.
-    An estimate is a value of the input whose rank is off by at most `rank_error * n`.
+    An estimate is a value of the input from a KLL sketch, whose rank is off by more than
+    `rank_error * n` in far fewer than one case in a hundred.
     """
-    levels = [level / 100 for level in percents]
-    estimates = F.percentile_approx(value, levels, math.ceil(1 / rank_error))
+    sketch, kind = F.col("_sketch"), rows.schema[value].dataType
+    estimates = [F.kll_sketch_get_quantile_double(sketch, F.lit(level / 100)) for level in percents]
+    size = math.ceil(4 / rank_error)
     return (
         rows.where(F.col(value).isNotNull())
-        .coalesce(MAX_PARTIAL_SKETCHES)
+        .withColumn("_merge_group", _merge_group())
+        .groupBy(group, "_merge_group")
+        .agg(F.kll_sketch_agg_double(F.col(value).cast("double"), size).alias("_sketch"))
         .rollup(group)
         .agg(
             (F.grouping(group) == 1).alias("_overall"),
-            F.count("*").alias("n"),
-            F.map_from_arrays(F.lit(list(percents)), estimates).alias("_estimates"),
+            F.kll_merge_agg_double(sketch, size).alias("_sketch"),
         )
         .where(F.col("_overall") | F.col(group).isNotNull())
-        .select(group, "n", F.explode("_estimates").alias("percent_level", value))
-        .select(group, "percent_level", "n", value)
+        .select(
+            group,
+            F.kll_sketch_get_n_double(sketch).alias("n"),
+            F.explode(F.map_from_arrays(F.lit(list(percents)), F.array(*estimates))).alias(
+                "percent_level", value
+            ),
+        )
+        .select(group, "percent_level", "n", F.col(value).cast(kind))
     )
 
 
@@ -71,11 +80,19 @@ def heavy_hitters(rows: DataFrame, value: str, share: float, slack: float) -> Da
     candidates = math.ceil(1 / (share - slack)) + 1
     # The frequent-items sketch errs by at most 3.5 / counters of the rows.
     counters = max(candidates, math.ceil(8 / slack))
-    top = F.call_function("approx_top_k", F.col(value), F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(value), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        rows.coalesce(MAX_PARTIAL_SKETCHES)
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        rows.withColumn("_merge_group", _merge_group())
+        .groupBy("_merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias(value, "estimated_rows"), "total_rows")
         .where(F.col(value).isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * (share - slack / 2))
     )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS

@@ -17,7 +17,7 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert sample_exactly(spark.range(3), 500, "id", seed=1).count() == 3
 
 
-def test_the_shortlist_of_a_large_table_does_not_change_the_draw(spark):
+def test_the_lowest_lots_of_a_large_table_win(spark):
     rows = spark.range(200_000)
     lowest_lots = rows.orderBy(F.xxhash64(F.lit(1), "id")).limit(500)
     assert values(sample_exactly(rows, 500, "id", seed=1)) == values(lowest_lots)

@@ -4,21 +4,24 @@ One product's recent sales are mostly noise, while the shop's are not. So a prod
 sell its share of the shop, measured over a longer time, of what the shop now sells. The forecast is
 that expectation scaled and lowered a little, because the absolute error is least at the median, and
 for a slow seller the median is below the mean. The measure of share, the scale and the deduction
-are learned by replaying the periods before the forecast; all candidates are tried in a single pass.
+are learned by replaying every period before the forecast; all candidates are tried in one pass.
 """
 
+import math
 from datetime import date, timedelta
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.rounding import to_scaled
 from tallyframe.functions.values import or_zero
+from tallyframe.operators.periods import fill_periods
 from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.inventory import DEMAND_DAYS
 from tallyframe.sources.workspace import staged
 
+# Spans before a period, which are rounded up to whole periods.
 SHOP_LEVEL_DAYS = 28
 SHARE_DAYS = (364, DEMAND_DAYS, SHOP_LEVEL_DAYS)
 
@@ -35,17 +38,16 @@ def demand_forecast(
     products: DataFrame,
     start: date,
     days: int = 14,
-    replays: int = 6,
 ) -> DataFrame:
     """`forecast_units` per product for `days` from `start`, with the baseline and what was sold."""
     catalogue = products.select("product_id")
-    history = staged(_history(orders, items, start, days, replays).join(catalogue, "product_id"))
+    history = staged(_history(orders, items, start, days).join(catalogue, "product_id"))
     expected = _with_expectations(history, days)
-    share, scale, deduction = _best_rule(expected.where(F.col("periods_back") > 0))
-    forecast = expected.where(F.col("periods_back") == 0).select(
+    share, scale, deduction = _best_rule(expected.where(F.col("period") < 0))
+    forecast = expected.where(F.col("period") == 0).select(
         "product_id",
         _forecast(F.col(f"expected_by_{share}"), scale, deduction).alias("forecast_units"),
-        (F.col(f"units_{DEMAND_DAYS}") * days / DEMAND_DAYS).alias("baseline_units"),
+        (F.col("recent_units") * days / DEMAND_DAYS).alias("baseline_units"),
         "actual_units",
     )
     return catalogue.join(forecast, "product_id", "left").fillna(0)
@@ -65,42 +67,41 @@ def evaluate(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _history(
-    orders: DataFrame, items: DataFrame, start: date, days: int, replays: int
-) -> DataFrame:
-    """Per product and period: its sales over the spans before the period, and in the period."""
-    first_day = start - timedelta(days=replays * days + max(SHARE_DAYS))
-    last_day = start + timedelta(days=days - 1)
-    relevant = orders.where(F.col("order_date").between(first_day, last_day))
-    periods = [_period(start - timedelta(days=back * days), days) for back in range(replays + 1)]
-    return (
-        facts.sale_lines(relevant, items)
-        .groupBy("product_id")
-        .agg(F.array(*periods).alias("periods"))
-        .select("product_id", F.posexplode("periods").alias("periods_back", "period"))
-        .select("product_id", "periods_back", "period.*")
+def _history(orders: DataFrame, items: DataFrame, start: date, days: int) -> DataFrame:
+    """Per product and period since its first sale: its sales in the period and in spans before it.
+
+    The forecast is for period 0. The windows run over period totals, which the calendar bounds.
+    """
+    day = F.datediff("order_date", F.lit(start))
+    recent = F.when(day.between(-DEMAND_DAYS, -1), F.col("quantity")).otherwise(0)
+    sold = (
+        facts.sale_lines(orders.where(F.col("order_date") < start + timedelta(days)), items)
+        .groupBy("product_id", F.floor(day / days).alias("period"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(recent).alias("recent_units"),
+        )
     )
-
-
-def _period(start: date, days: int) -> Column:
-    amounts = {"lines": F.lit(1), "units": F.col("quantity")}
-
-    def total(what: str, first: int, last: int) -> Column:
-        within = F.col("order_date").between(start + timedelta(first), start + timedelta(last))
-        return F.sum(F.when(within, amounts[what]).otherwise(0))
-
-    return F.struct(
-        total("units", 0, days - 1).alias("actual_units"),
-        *[total(what, -span, -1).alias(name) for name, (what, span) in SHARES.items()],
+    in_turn = Window.partitionBy("product_id").orderBy("period")
+    return fill_periods(sold, "period", ["product_id"], last=F.lit(0)).select(
+        "product_id",
+        "period",
+        F.col("units").alias("actual_units"),
+        F.sum("recent_units").over(in_turn).alias("recent_units"),
+        *[
+            or_zero(F.sum(what).over(in_turn.rowsBetween(-math.ceil(span / days), -1))).alias(name)
+            for name, (what, span) in SHARES.items()
+        ],
     )
 
 
 def _with_expectations(history: DataFrame, days: int) -> DataFrame:
-    one_per_period = history.groupBy("periods_back").agg(
+    one_per_period = history.groupBy("period").agg(
         *[F.sum(name).alias(f"shop_{name}") for name in SHARES]
     )
-    shop_level = F.col(f"shop_units_{SHOP_LEVEL_DAYS}") * days / SHOP_LEVEL_DAYS
-    return history.join(F.broadcast(one_per_period), "periods_back").withColumns(
+    shop_level = F.col(f"shop_units_{SHOP_LEVEL_DAYS}") / math.ceil(SHOP_LEVEL_DAYS / days)
+    return history.join(F.broadcast(one_per_period), "period").withColumns(
         {
             f"expected_by_{name}": or_zero(F.try_divide(name, f"shop_{name}")) * shop_level
             for name in SHARES

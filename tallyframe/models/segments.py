@@ -3,11 +3,10 @@
 import math
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.rounding import to_scaled
 from tallyframe.plans.sales import facts
 from tallyframe.sources.workspace import staged
 
@@ -16,6 +15,9 @@ MEASURES = ("recency_days", "orders", "revenue")
 # The order in which tasks finish moves the last digits of a mean. Rounding makes reruns agree.
 STABLE_PLACES = 7
 
+# The iterations end when no centre moves by more than this many standard deviations.
+SETTLED_SHIFT = 2e-3
+
 
 def customer_segments(
     orders: DataFrame, items: DataFrame, as_of: date, segments: int = 4, seed: int = 7
@@ -34,10 +36,10 @@ def customer_segments(
             "revenue",
         )
     )
-    count, point = _standardised(buyers)
+    point = _standardised(buyers)
     if not point:
         return buyers.withColumn("segment", F.lit(1))
-    cluster = _nearest(point, _centres(buyers, count, point, segments, seed))
+    cluster = _nearest(point, _centres(buyers, point, segments, seed))
     clustered = buyers.withColumn("cluster", cluster)
     richest_first = clustered.groupBy("cluster").agg(F.avg("revenue").alias("mean")).collect()
     richest_first.sort(key=lambda row: (-row["mean"], row["cluster"]))
@@ -45,34 +47,35 @@ def customer_segments(
     return clustered.select(*buyers.columns, segment.cast("int").alias("segment"))
 
 
-def _standardised(buyers: DataFrame) -> tuple[int, list[Column]]:
-    """The number of buyers and their coordinates, without measures that are constant."""
+def _standardised(buyers: DataFrame) -> list[Column]:
+    """The buyers' coordinates, without measures that are constant."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    count, *moments = buyers.agg(
-        F.count("*"), *[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]
-    ).first()
+    moments = buyers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     point = []
     for value, moment in zip(logs, moments, strict=True):
         mean, spread = (round(figure or 0.0, STABLE_PLACES) for figure in moment)
         if spread:
             point.append((value - mean) / spread)
-    return count, point
+    return point
+
 
+def _centres(buyers: DataFrame, point: list[Column], segments: int, seed: int) -> list[list[float]]:
+    """Lloyd's iterations, one aggregate each, from the different points whose buyers hash lowest.
 
-def _centres(
-    buyers: DataFrame, count: int, point: list[Column], segments: int, seed: int
-) -> list[list[float]]:
+    Coordinates are summed as integers, so the result does not depend on how the rows are split.
+    """
     names = [f"x{axis}" for axis in range(len(point))]
-    # The starting centres are sampled by position, so positions may depend only on the data. The
-    # square root gives 10 tasks for a million buyers and 1,000 for ten billion.
-    arranged = (
-        buyers.repartition(math.ceil(math.sqrt(count) / 100), "customer_id")
-        .sortWithinPartitions("customer_id")
-        .withColumns(dict(zip(names, point, strict=True)))
-    )
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(arranged)
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=2e-3).fit(vectors)
-    return [[round(float(x), STABLE_PLACES) for x in centre] for centre in model.clusterCenters()]
+    points = staged(buyers.select("customer_id", *point).toDF("customer_id", *names))
+    lots = points.groupBy(*names).agg(F.min(F.xxhash64(F.lit(seed), "customer_id")).alias("lot"))
+    centres = [list(row) for row in lots.orderBy("lot").limit(segments).drop("lot").collect()]
+    axes = [F.col(name) for name in names]
+    means = [F.sum(to_scaled(x, STABLE_PLACES)) / F.count("*") / 10**STABLE_PLACES for x in axes]
+    while True:
+        found = dict(points.groupBy(_nearest(axes, centres)).agg(F.array(*means)).collect())
+        moved = [found.get(number, centre) for number, centre in enumerate(centres, 1)]
+        if max(map(math.dist, centres, moved)) <= SETTLED_SHIFT:
+            return moved
+        centres = moved
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

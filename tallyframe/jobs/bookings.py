@@ -3,30 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.jobs.merging import id_partition, merge_pending, upsert
+from tallyframe.jobs.merging import fold, merge_pending
 from tallyframe.operators.dedup import keep_last
 from tallyframe.plans.bookings import occupancy
 from tallyframe.plans.output import plain_numbers
 from tallyframe.sources.extracts import read_extract
-from tallyframe.sources.store import Change, Replace, Store
-from tallyframe.sources.workspace import checkpointed, output_folder
+from tallyframe.sources.store import Append, Change, Replace, Store
+from tallyframe.sources.workspace import output_folder
 
 
 def booking_log_merge(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     """Merge new batches of the booking log into the table `bookings`, and return it.
 
     Each batch is a folder in the inbox that holds a `booking_log` extract. The latest entry wins
-    whenever it arrives, so batches may come late, in any order, or more than once.
+    whenever it arrives, so batches may come late, in any order, or more than once. A batch writes
+    one row per booking that it mentions, so read the table with `read_bookings`.
     """
     store = Store(spark, output_dir)
 
     def merge(batch_dir: str) -> dict[str, Change]:
         entries = read_extract(spark, batch_dir, "booking_log").drop("site_desks")
-        updates = checkpointed(occupancy.current_bookings(entries))
-        return {"bookings": upsert(store, "bookings", updates, id_partition("booking_id"), _latest)}
+        return {"bookings": Append(occupancy.current_bookings(entries))}
 
     merge_pending(store, inbox, merge)
-    return plain_numbers(store.read("bookings"))
+    return read_bookings(spark, output_dir)
+
+
+def read_bookings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current state of every stored booking."""
+    return plain_numbers(_latest(Store(spark, output_dir).read("bookings")))
+
+
+def fold_bookings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rewrite the stored bookings without their outdated states. Run it between merges."""
+    return fold(Store(spark, output_dir), "bookings", _latest)
 
 
 def booking_monthly_summary(

@@ -17,9 +17,10 @@ from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.revenue import monthly_revenue, revenue_growth
 from tallyframe.sources.extracts import PERIOD_END, read_extracts
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import output_folder, staged
+from tallyframe.sources.workspace import output_folder, staged, staging
 
 
+@staging()
 def sales_dashboard_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = PERIOD_END
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Steps that incremental jobs share: find new batches, and rewrite only what they touch."""
+"""Steps that incremental jobs share: find new batches, and write only what they change.
+
+Totals by date are small and are rewritten by quarter. Tables with a row per booking or product
+only get their changes appended; readers reduce them per key, and `fold` does so for good.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -6,32 +10,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_number
-from tallyframe.functions.rounding import quotient
 from tallyframe.sources.folders import Folder
-from tallyframe.sources.store import Change, ReplacePartitions, Store
+from tallyframe.sources.store import Append, Change, Replace, ReplacePartitions, Store
+from tallyframe.sources.workspace import staging
 
-# These are part of the layout of stored tables, which must be rebuilt if they change.
-IDS_PER_RANGE = 2**24
-ID_PARTITIONS = 256
+# Part of the layout of stored tables, which must be rebuilt if it changes.
 UNDATED_PARTITION = -1
 
+MERGED_BATCHES = "merged_batches"
+
 
 def merge_pending(store: Store, inbox: str, merge: Callable[[str], Mapping[str, Change]]) -> None:
     """Merge each entry of the inbox that has not been merged yet, in the order of their names.
 
-    A batch is recorded in the same commit as its changes, so a stopped run resumes with the first
-    batch that did not finish. Deliver a batch under a name that starts with `_`, and rename it
-    when it is complete.
+    A batch enters the table `merged_batches` in the same commit as its changes, so a stopped run
+    resumes with the first batch that did not finish. Deliver a batch under a name that starts with
+    `_`, and rename it when it is complete.
+    """
+    pending = set(Folder(store.spark, inbox).names())
+    if MERGED_BATCHES in store:
+        merged = store.read(MERGED_BATCHES).where(F.col("batch").isin(*pending))
+        pending -= {batch for (batch,) in merged.collect()}
+    for batch in sorted(pending):
+        record = store.spark.range(1, numPartitions=1).select(F.lit(batch).alias("batch"))
+        with staging():
+            store.commit({**merge(f"{inbox}/{batch}"), MERGED_BATCHES: Append(record)})
+
+
+def without_stored_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not stored yet; null counts as one key.
+
+    The stored keys are first narrowed to those of the rows. If the rows are staged and Spark finds
+    them small enough to broadcast, the stored table is scanned but not shuffled.
     """
-    merged = list(store.bookmark or [])
-    for batch in sorted(set(Folder(store.spark, inbox).names()) - set(merged)):
-        merged.append(batch)
-        store.commit(merge(f"{inbox}/{batch}"), bookmark=list(merged))
+    same = F.col(key).eqNullSafe(F.col("_stored"))
+    known = stored.select(F.col(key).alias("_stored")).join(rows.select(key), same, "left_semi")
+    return rows.join(known, same, "left_anti")
 
 
-def id_partition(column: str) -> Column:
-    """A bounded partition number that keeps neighbouring ids, and so recent rows, together."""
-    return F.pmod(quotient(column, F.lit(IDS_PER_RANGE)), F.lit(ID_PARTITIONS))
+def fold(store: Store, table: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a table of appended changes by its current rows, which speeds up later reads."""
+    store.commit({table: Replace(combine(store.read(table)))})
+    return store.read(table)
 
 
 def quarter_partition(column: str) -> Column:

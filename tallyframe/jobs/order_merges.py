@@ -2,21 +2,21 @@
 
 A batch is a folder in the inbox with a `shop_orders` extract and an `order_items` extract that
 holds all lines of those orders. The ids of counted orders are stored with the totals, so an order
-counts once even if it comes again in a batch of another name.
+counts once even if it comes again in a batch of another name, or with a later `loaded_at`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import stored_euros
-from tallyframe.functions.values import or_zero
 from tallyframe.jobs import merging
+from tallyframe.operators.dedup import keep_first
 from tallyframe.plans.output import plain_numbers
 from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.inventory import stocked
 from tallyframe.sources.extracts import read_extract, read_extracts
-from tallyframe.sources.store import Append, Change, ReplacePartitions, Store
-from tallyframe.sources.workspace import checkpointed
+from tallyframe.sources.store import Append, Change, Replace, Store
+from tallyframe.sources.workspace import checkpointed, staged
 
 COUNTED_ORDERS = "counted_orders"
 
@@ -62,70 +62,78 @@ def inventory_depletion_merge(
 
     The first run takes the stock counts from the products in `input_dir`. A sale is deducted only
     if it arrived after its product was counted, because the count already reflects earlier ones.
+    A batch writes one row per product that it sold, so read the table with `read_inventory`.
     """
     store = Store(spark, output_dir)
-    partition = merging.id_partition("product_id")
     if "inventory" not in store:
         counts = _starting_inventory(read_extract(spark, input_dir, "products"))
-        store.commit({"inventory": ReplacePartitions(counts, partition, touched=())})
+        store.commit({"inventory": Replace(counts)})
 
     def merge(batch_dir: str) -> dict[str, Change]:
         orders, items = _uncounted_sales(store, batch_dir)
-        touched = merging.touched_partitions(items, partition)
-        depleted = _deplete(store.read("inventory", touched), facts.sale_lines(orders, items))
-        return {
-            "inventory": ReplacePartitions(depleted, partition, touched),
-            COUNTED_ORDERS: _count(orders),
-        }
+        deductions = _deductions(store.read("inventory"), facts.sale_lines(orders, items))
+        return {"inventory": Append(deductions), COUNTED_ORDERS: _count(orders)}
 
     merging.merge_pending(store, inbox, merge)
-    needs_reorder = F.col("stock_on_hand") <= F.col("reorder_point")
-    return store.read("inventory").drop("counted_at").withColumn("needs_reorder", needs_reorder)
+    return read_inventory(spark, output_dir)
+
+
+def read_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stock of every stored product after all merged batches."""
+    stock = F.col("counted_stock") - F.col("units_deducted")
+    return _per_product(Store(spark, output_dir).read("inventory")).select(
+        "product_id",
+        "units_deducted",
+        stock.alias("stock_on_hand"),
+        "reorder_point",
+        "last_updated",
+        (stock <= F.col("reorder_point")).alias("needs_reorder"),
+    )
+
+
+def fold_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rewrite the stored inventory with one row per product. Run it between merges."""
+    return merging.fold(Store(spark, output_dir), "inventory", _per_product)
 
 
 def _starting_inventory(products: DataFrame) -> DataFrame:
     return stocked(products).select(
         "product_id",
         F.lit(0).cast("long").alias("units_deducted"),
-        F.col("stock_on_hand").cast("long"),
-        "reorder_point",
         "last_updated",
+        F.col("stock_on_hand").alias("counted_stock"),
         F.col("last_updated").alias("counted_at"),
+        "reorder_point",
     )
 
 
-def _deplete(inventory: DataFrame, sales: DataFrame) -> DataFrame:
-    sold = (
-        sales.join(inventory.select("product_id", "counted_at"), "product_id")
+def _deductions(inventory: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows of the inventory that hold only a change; the columns of the count are null."""
+    counts = inventory.where(F.col("counted_stock").isNotNull()).select("product_id", "counted_at")
+    return (
+        staged(sales.select("product_id", "quantity", "loaded_at"))
+        .join(counts, "product_id")
         .where(facts.arrived_after("counted_at"))
         # Grouping on the bare join key would stop Spark from splitting a best seller's lines.
         .groupBy(F.struct("product_id").alias("product"))
-        .agg(F.sum("quantity").alias("units"), F.max("loaded_at").alias("last_sale"))
-        .select("product.product_id", "units", "last_sale")
-    )
-    return (
-        inventory.join(sold, "product_id", "left")
-        .withColumns(
-            {
-                "units_deducted": F.col("units_deducted") + or_zero("units"),
-                "stock_on_hand": F.col("stock_on_hand") - or_zero("units"),
-                "last_updated": F.greatest("last_updated", "last_sale"),
-            }
-        )
-        .select(*inventory.columns)
+        .agg(F.sum("quantity").alias("units_deducted"), F.max("loaded_at").alias("last_updated"))
+        .select("product.product_id", "units_deducted", "last_updated")
+        .unionByName(inventory.limit(0), allowMissingColumns=True)
     )
 
 
+def _per_product(inventory: DataFrame) -> DataFrame:
+    latest = ("last_updated", "counted_stock", "counted_at", "reorder_point")
+    return merging.summed_by("product_id", **{name: F.max(name) for name in latest})(inventory)
+
+
 def _uncounted_sales(store: Store, batch_dir: str) -> tuple[DataFrame, DataFrame]:
     orders, items = read_extracts(store.spark, batch_dir, "shop_orders", "order_items")
     orders = facts.completed(orders)
-    if COUNTED_ORDERS not in store:
-        return orders, items
-    # A literal bound reaches the Parquet statistics, so files of earlier batches are skipped.
-    (earliest,) = orders.agg(F.min("loaded_at").cast("string")).first()
-    since = F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz")
-    return orders.join(store.read(COUNTED_ORDERS).where(since), "order_id", "left_anti"), items
+    if COUNTED_ORDERS in store:
+        orders = merging.without_stored_keys(orders, store.read(COUNTED_ORDERS), "order_id")
+    return staged(keep_first(orders, ["order_id"], ["loaded_at"])), items
 
 
 def _count(orders: DataFrame) -> Append:
-    return Append(orders.select("order_id", "loaded_at"))
+    return Append(orders.select("order_id"))

@@ -12,9 +12,10 @@ from tallyframe.plans.retail.cleaning import clean_export
 from tallyframe.sources.csv_exports import read_export
 from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import output_folder, staged
+from tallyframe.sources.workspace import output_folder, staged, staging
 
 
+@staging()
 def retail_pricing_job(
     spark: SparkSession, export_dir: str, output_dir: str | None = None
 ) -> DataFrame:

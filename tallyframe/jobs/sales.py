@@ -13,7 +13,13 @@ from tallyframe.plans.sales.buyers import customer_lifetime_value, repeat_purcha
 from tallyframe.plans.sales.inventory import STOCK_COLUMNS, reorder_alerts, stocked
 from tallyframe.sources.extracts import PERIOD_END
 from tallyframe.sources.store import Store
-from tallyframe.sources.workspace import concurrently, output_folder, staged, staged_together
+from tallyframe.sources.workspace import (
+    concurrently,
+    output_folder,
+    staged,
+    staged_together,
+    staging,
+)
 
 STORED_AS = {
     "shop_customers": "customers",
@@ -63,6 +69,7 @@ def sales_reporting_job(
     return control_totals(reports, CONTROL_COLUMNS)
 
 
+@staging()
 def _load(database: Store, input_dir: str) -> None:
     check = partial(check_extract, database.spark, input_dir)
     customers, products = concurrently(
@@ -89,6 +96,7 @@ def _load(database: Store, input_dir: str) -> None:
     replace_database(database, tables, [customers, products, orders, items])
 
 
+@staging()
 def _report(database: Store, reports: Store, as_of: date) -> None:
     orders, items = database.read("orders"), database.read("order_items")
     customers = database.read("customers").join(database.read("regions"), "region_id")

@@ -10,7 +10,7 @@ from tallyframe.plans.support.tickets import clean_tickets, typed_tickets
 from tallyframe.sources.csv_exports import read_export
 from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import output_folder, staged
+from tallyframe.sources.workspace import output_folder, staged, staging
 
 
 def ticket_export_ingest(
@@ -27,6 +27,7 @@ def ticket_export_ingest(
     return typed
 
 
+@staging()
 def support_kpi_job(
     spark: SparkSession, export_dir: str, output_dir: str | None = None
 ) -> DataFrame:

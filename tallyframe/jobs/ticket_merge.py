@@ -1,18 +1,24 @@
 """The stored table of tickets that grows by one export a month."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_label, month_number, month_start
+from tallyframe.jobs.merging import without_stored_keys
 from tallyframe.operators.dedup import keep_first
 from tallyframe.plans.support import tickets
 from tallyframe.sources.extracts import read_extract
 from tallyframe.sources.store import Append, Store
-from tallyframe.sources.workspace import output_folder, staged
+from tallyframe.sources.workspace import output_folder, staged, staging
+
+LEDGER = """
+    export_month STRING, rows_read BIGINT, rows_invalid BIGINT, rows_repeated BIGINT,
+    rows_inserted BIGINT, late_inserted BIGINT, stored_total BIGINT
+"""
 
 
 def ticket_monthly_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, months_per_commit: int = 12
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the monthly exports that are still open, oldest first, and account for all their rows.
 
@@ -20,20 +26,15 @@ def ticket_monthly_merge(
     unless their ticket is there already, and its invalid rows to `quarantine`. The result is the
     table `merged_exports`, with one row per export. A merged export is skipped when it comes again,
     but stops the job if its size has changed, since rows would otherwise go unnoticed.
-
-    A backlog is merged up to `months_per_commit` exports at a time. The outcome is that of merging
-    them one by one, but the stored ids are scanned once for all of them.
+    Each export is one commit, so a stopped run resumes with the first one that is still open.
     """
-    if months_per_commit < 1:
-        raise ValueError(f"months_per_commit must be positive, got {months_per_commit}")
     store = Store(spark, output_folder(spark, output_dir))
-    exports = read_extract(spark, input_dir, "support_tickets").withColumn(
-        "export_month", month_number("exported_at")
-    )
-    pending = _pending_months(store, exports)
-    while pending or "merged_exports" not in store:
-        months, pending = pending[:months_per_commit], pending[months_per_commit:]
-        _merge(store, _exports_of(exports, months))
+    exports = read_extract(spark, input_dir, "support_tickets")
+    for month in _pending_months(store, exports):
+        with staging():
+            _merge(store, _export_of(exports, month), month)
+    if "merged_exports" not in store:
+        return spark.createDataFrame([], LEDGER)
     return store.read("merged_exports").orderBy("export_month")
 
 
@@ -41,7 +42,7 @@ def _pending_months(store: Store, exports: DataFrame) -> list[int]:
     merged = {}
     if "merged_exports" in store:
         merged = dict(store.read("merged_exports").select("export_month", "rows_read").collect())
-    delivered = exports.groupBy("export_month").count()
+    delivered = exports.groupBy(month_number("exported_at").alias("export_month")).count()
     pending = []
     for month, rows, label in delivered.withColumn("label", month_label("export_month")).collect():
         if label not in merged:
@@ -51,54 +52,26 @@ def _pending_months(store: Store, exports: DataFrame) -> list[int]:
     return sorted(pending)
 
 
-def _exports_of(exports: DataFrame, months: list[int]) -> DataFrame:
-    if not months:
-        return exports.limit(0)
-    # The range repeats the test on the month in a form that the Parquet scan can use.
-    start, end = (month_start(F.lit(m)).cast("timestamp_ntz") for m in (months[0], months[-1] + 1))
-    in_range = (F.col("exported_at") >= start) & (F.col("exported_at") < end)
-    return exports.where(in_range & F.col("export_month").isin(months))
+def _export_of(exports: DataFrame, month: int) -> DataFrame:
+    """A range of times, unlike a test on the month, reaches the Parquet scan."""
+    start, end = (month_start(F.lit(number)).cast("timestamp_ntz") for number in (month, month + 1))
+    return exports.where((F.col("exported_at") >= start) & (F.col("exported_at") < end))
 
 
-def _merge(store: Store, rows: DataFrame) -> None:
-    new = keep_first(tickets.valid_rows(rows), ["ticket_id"], ["export_month", "row_id"])
-    stored_before = F.lit(0)
+def _merge(store: Store, rows: DataFrame, month: int) -> None:
+    """The store's bookmark is the number of its tickets."""
+    new = staged(keep_first(tickets.valid_rows(rows), ["ticket_id"], ["row_id"]))
     if "tickets" in store:
-        stored_ids = store.read("tickets").select(F.col("ticket_id").alias("stored_id"))
-        new = new.join(stored_ids, F.col("ticket_id").eqNullSafe(F.col("stored_id")), "left_anti")
-        ledger = store.read("merged_exports")
-        stored_before = F.coalesce(ledger.agg(F.sum("rows_inserted")).scalar(), stored_before)
-    inserted = staged(new)
-    store.commit(
-        {
-            "tickets": Append(tickets.ticket_features(inserted.drop("export_month"))),
-            "quarantine": Append(rows.where(~tickets.is_valid_text()).drop("export_month")),
-            "merged_exports": Append(_ledger(rows, inserted, stored_before)),
-        }
-    )
-
-
-def _ledger(rows: DataFrame, inserted: DataFrame, stored_before: Column) -> DataFrame:
-    read = rows.groupBy("export_month").agg(
-        F.count("*").alias("rows_read"), F.count_if(~tickets.is_valid_text()).alias("rows_invalid")
-    )
-    added = inserted.groupBy("export_month").agg(
-        F.count("*").alias("rows_inserted"),
-        F.count_if(month_number("created_date") < F.col("export_month")).alias("late_inserted"),
-    )
-    added_so_far = F.sum("rows_inserted").over(Window.orderBy("export_month"))
-    repeated = F.col("rows_read") - F.col("rows_invalid") - F.col("rows_inserted")
-    return (
-        read.join(added, "export_month", "left")
-        .fillna(0)
-        .withColumn("stored_total", stored_before + added_so_far)
-        .select(
-            month_label("export_month").alias("export_month"),
-            "rows_read",
-            "rows_invalid",
-            repeated.alias("rows_repeated"),
-            "rows_inserted",
-            "late_inserted",
-            "stored_total",
-        )
-    )
+        new = staged(without_stored_keys(new, store.read("tickets"), "ticket_id"))
+    read, invalid = rows.agg(F.count("*"), F.count_if(~tickets.is_valid_text())).first()
+    inserted, late = new.agg(F.count("*"), F.count_if(month_number("created_date") < month)).first()
+    total = (store.bookmark or 0) + inserted
+    figures = read, invalid, read - invalid - inserted, inserted, late, total
+    entry = F.struct(month_label(F.lit(month)), *map(F.lit, figures)).cast(f"struct<{LEDGER}>")
+    ledger = store.spark.range(1, numPartitions=1).select(F.inline(F.array(entry)))
+    changes = {
+        "tickets": Append(tickets.ticket_features(new)),
+        "quarantine": Append(rows.where(~tickets.is_valid_text())),
+        "merged_exports": Append(ledger),
+    }
+    store.commit(changes, bookmark=total)

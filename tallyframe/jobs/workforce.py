@@ -11,7 +11,7 @@ from tallyframe.plans.quality import rules
 from tallyframe.plans.workforce import attrition, headcount, pay, performance
 from tallyframe.sources.extracts import PERIOD_END
 from tallyframe.sources.store import Store
-from tallyframe.sources.workspace import concurrently, output_folder
+from tallyframe.sources.workspace import concurrently, output_folder, staging
 
 EXTRACTS = ("departments", "employees", "performance_reviews", "separations")
 
@@ -76,6 +76,7 @@ def workforce_reporting_job(
     return control_totals(reports, CONTROL_COLUMNS)
 
 
+@staging()
 def _load(database: Store, input_dir: str) -> None:
     check = partial(check_extract, database.spark, input_dir)
     departments = check("departments")

@@ -26,8 +26,9 @@ log = logging.getLogger(__name__)
 
 _PARTITION = "partition_no"
 
-# After this many appends a table is rewritten as one folder, so a stream's commits stay small.
-MAX_APPENDED_FOLDERS = 500
+# After this many appends their folders are folded into one, so a stream's commits stay small.
+# Folded folders are left alone from then on: no row is copied more than once.
+MAX_APPENDED_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows are added to the table. No rows add no folder."""
 
     rows: DataFrame
 
@@ -130,7 +131,7 @@ class Store:
         return self._state["tables"][table]
 
     def _folders(
-        self, table: str, entry: dict, partitions: Collection[int] | None = None
+        self, table: str, entry: dict, partitions: Collection[int | str] | None = None
     ) -> list[str]:
         parts = entry["parts"]
         wanted = parts if partitions is None else map(str, partitions)
@@ -145,8 +146,8 @@ class Store:
     def _write(self, table: str, change: Change) -> dict:
         name = f"{self.version + 1:08d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{name}"
-        parts = dict(self._entry(table)["parts"]) if table in self else {}
-        file_format = "parquet"
+        before = self._state["tables"].get(table, {})
+        parts, recent, file_format = dict(before.get("parts", {})), [], "parquet"
         match change:
             case Replace(rows, "csv"):
                 write_export(rows, path)
@@ -154,12 +155,16 @@ class Store:
             case Replace(rows, "parquet"):
                 rows.write.parquet(path)
                 parts = {name: name}
-            case Append(rows) if len(parts) >= MAX_APPENDED_FOLDERS:
-                self.read(table).unionByName(rows).write.parquet(path)
-                parts = {name: name}
             case Append(rows):
+                recent = before.get("recent", [])
+                if len(recent) >= MAX_APPENDED_FOLDERS:
+                    folded, folders = f"{name}-folded", self._folders(table, before, recent)
+                    self._scan(before, folders).write.parquet(f"{self.root}/{table}/{folded}")
+                    parts = {key: key for key in [*parts, folded] if key not in recent}
+                    recent = []
                 rows.write.parquet(path)
-                parts[name] = name
+                if not self.spark.read.schema(rows.schema).parquet(path).isEmpty():
+                    parts[name], recent = name, [*recent, name]
             case ReplacePartitions(rows, partition, touched):
                 # Without this, every task would write a small file to every partition.
                 balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
@@ -170,7 +175,8 @@ class Store:
                     parts[folder.removeprefix(f"{_PARTITION}=")] = f"{name}/{folder}"
             case _:
                 raise ValueError(f"cannot write {change!r} to table {table!r}")
-        return {"format": file_format, "schema": rows.schema.jsonValue(), "parts": parts}
+        schema = rows.schema.jsonValue()
+        return {"format": file_format, "schema": schema, "parts": parts, "recent": recent}
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a binary search avoids listing a stream's many commits."""

@@ -5,8 +5,10 @@ They are kept in the shared folder that the cluster names in `spark.checkpoint.d
 
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -19,6 +21,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_staged_folders: ContextVar[list[ScratchFolder]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unconfigured."""
@@ -49,13 +53,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staging() -> Iterator[None]:
+    """Remove what is `staged` inside this block, or a function decorated with it, at its end."""
+    folders = []
+    outer = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them back from Parquet.
 
     Unlike a checkpoint, the result supports column pruning and has a measured size, from which
-    Spark decides whether it is small enough to broadcast.
+    Spark decides whether it is small enough to broadcast. The files last until the `staging` block
+    around the call ends, or else as long as the application.
     """
-    path = f"{scratch_folder(rows.sparkSession).path}/rows"
+    folder = scratch_folder(rows.sparkSession)
+    _staged_folders.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -75,7 +95,7 @@ def concurrently(
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in running.items()}

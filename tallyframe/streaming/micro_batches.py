@@ -1,5 +1,6 @@
 """Streams of arriving files whose micro-batches reach a store exactly once."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyframe.sources.folders import Folder
 from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.sources.store import Change, Store
-from tallyframe.sources.workspace import scratch_folder
+from tallyframe.sources.workspace import scratch_folder, staging
 
 # State is never evicted, so by default it is kept on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -55,25 +57,28 @@ def start_merging(
 ) -> StreamingQuery:
     """Commit `merge(reduce(batch))` for every micro-batch; `merge` may read its rows many times.
 
-    The batch number is part of the commit. If Spark repeats a batch after a stop, the batch still
-    runs, to bring the stream's own state forward, but the store is left as it is.
+    The stream's id and the batch number are part of the commit. If Spark repeats a batch after a
+    stop, the batch still runs, to bring the stream's own state forward, but the store is left as it
+    is. A stream that has lost its checkpoint gets a new id and is refused.
     """
+    checkpoint = Folder(store.spark, f"{store.root}/_checkpoints/merge")
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        committed = -1 if store.bookmark is None else store.bookmark
-        if number not in (committed, committed + 1):
+        stream = json.loads(checkpoint.read_text("metadata"))["id"]
+        owner, committed = store.bookmark or (stream, -1)
+        if stream != owner or number not in (committed, committed + 1):
             raise RuntimeError(f"the checkpoint in {store.root} does not belong to its tables")
         reduced = reduce(batch)
-        with scratch_folder(store.spark) as scratch:
+        with staging(), scratch_folder(store.spark) as scratch:
             path = f"{scratch.path}/rows"
             reduced.write.parquet(path)
             if number > committed:
                 # A stateful stream's session has adaptive execution off, so use the store's.
                 updates = store.spark.read.schema(reduced.schema).parquet(path)
-                store.commit(merge(updates), bookmark=number)
+                store.commit(merge(updates), bookmark=[stream, number])
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_once)
-    return start(store.spark, writer, f"{store.root}/_checkpoints/merge", options)
+    return start(store.spark, writer, checkpoint.path, options)
 
 
 def start(

@@ -1,9 +1,9 @@
 """Daily revenue per region from separate streams of orders and order lines.
 
 A join of the two streams would keep every line in its state for ever, all lines of an order in one
-task. Instead the streams are merged and aggregated by order, so the state holds only totals: one
-row per order, and one for each micro-batch that touched it. The first says whether the order counts
-yet, and the second what is new about it.
+task. Instead the streams are merged and aggregated by order, so the state holds one row of totals
+per order. It says whether the order counts yet, and the micro-batch's own rows, which pass by the
+state, say what is new about it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,31 +56,27 @@ def read_region_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """For each order that a micro-batch touches, a row for that batch and one for all so far."""
+    """The rows of a micro-batch, and the totals `so_far` of each order that they touch."""
     headers = facts.completed(orders).select("order_id", "customer_id", "order_date")
     lines = items.select("order_id", facts.line_cents().alias("cents"))
-    return (
-        headers.unionByName(lines, allowMissingColumns=True)
-        .withColumn("batch_time", F.explode(F.array(F.current_timestamp(), F.lit(None))))
-        .groupBy("order_id", "batch_time")
-        .agg(
-            F.max("customer_id").alias("customer_id"),
-            F.max("order_date").alias("order_date"),
-            or_zero(F.sum("cents")).alias("cents"),
-            F.count("cents").alias("line_count"),
-        )
+    arrivals = headers.unionByName(lines, allowMissingColumns=True).withColumns(
+        {"line_count": flag(F.col("cents").isNotNull()).cast("long"), "cents": or_zero("cents")}
     )
+    header = {name: F.max(name) for name in ("customer_id", "order_date")}
+    totals = summed_by("order_id", **header)(arrivals).withColumn("so_far", F.lit(True))
+    return totals.unionByName(arrivals.withColumn("so_far", F.lit(False)))
 
 
 def _additions(totals: DataFrame) -> DataFrame:
     def so_far(name: str) -> Column:
-        return F.max(F.when(F.col("batch_time").isNull(), F.col(name)))
+        return F.max(F.when(F.col("so_far"), F.col(name)))
 
     def in_batch(name: str) -> Column:
-        return F.max(F.when(F.col("batch_time").isNotNull(), F.col(name)))
+        return F.sum(F.when(~F.col("so_far"), F.col(name)))
 
+    new_header = F.bool_or(~F.col("so_far") & F.col("order_date").isNotNull())
     # An order starts to count when its header and its first line have both arrived.
-    starts = in_batch("order_date").isNotNull() | (in_batch("line_count") == so_far("line_count"))
+    starts = new_header | (in_batch("line_count") == so_far("line_count"))
     added = {
         name: F.when(starts, so_far(name)).otherwise(in_batch(name))
         for name in ("cents", "line_count")

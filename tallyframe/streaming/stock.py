@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.functions.values import or_zero
-from tallyframe.jobs.merging import id_partition, touched_partitions
+from tallyframe.jobs.merging import fold, summed_by
 from tallyframe.operators.dedup import keep_first
 from tallyframe.operators.ordered import with_running_totals
 from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.inventory import stocked
 from tallyframe.sources.extracts import read_extract
-from tallyframe.sources.store import Append, Change, ReplacePartitions, Store
-from tallyframe.sources.workspace import checkpointed
+from tallyframe.sources.store import Append, Change, Replace, Store
+from tallyframe.sources.workspace import checkpointed, staged
 from tallyframe.streaming import micro_batches
 from tallyframe.streaming.micro_batches import CATCH_UP, StreamOptions
 
@@ -33,20 +32,15 @@ def start_stock_alerts(
     stock is above the reorder point. A product is no longer watched once it has its alert.
     """
     store = Store(spark, output_dir)
-    partition = id_partition("product_id")
     if "watched" not in store:
-        watched = _watch_list(read_extract(spark, input_dir, "products"))
-        store.commit({"watched": ReplacePartitions(watched, partition, touched=())})
+        store.commit({"watched": Replace(_watch_list(read_extract(spark, input_dir, "products")))})
 
     def merge(orders: DataFrame) -> dict[str, Change]:
-        items = read_extract(spark, input_dir, "order_items")
-        moves = checkpointed(_stock_moves(orders, items, store.read("watched")))
-        touched = touched_partitions(moves, partition)
-        alerts, still_watched = _follow_stock(store.read("watched", touched), moves)
-        return {
-            "alerts": Append(alerts),
-            "watched": ReplacePartitions(still_watched, partition, touched),
-        }
+        taken = staged(_units_taken(orders, read_extract(spark, input_dir, "order_items")))
+        watched = staged(_current(store.read("watched").join(taken, "product_id", "left_semi")))
+        moves = taken.join(watched, "product_id").where(facts.arrived_after("counted_at"))
+        alerts, changes = _follow_stock(checkpointed(moves))
+        return {"alerts": Append(alerts), "watched": Append(changes)}
 
     arrivals = micro_batches.read_arrivals(spark, inbox, "shop_orders", options)
     return [micro_batches.start_merging(arrivals, store, facts.completed, merge, options)]
@@ -57,6 +51,11 @@ def read_stock_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return Store(spark, output_dir).read("alerts")
 
 
+def fold_stock_watch(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rewrite the stock stream's watch list with one row per product. Stop the stream first."""
+    return fold(Store(spark, output_dir), "watched", _current)
+
+
 def _watch_list(products: DataFrame) -> DataFrame:
     return (
         stocked(products)
@@ -66,46 +65,46 @@ def _watch_list(products: DataFrame) -> DataFrame:
             F.col("stock_on_hand").cast("long").alias("stock"),
             "reorder_point",
             F.col("last_updated").alias("counted_at"),
+            F.lit(True).alias("enough"),
         )
     )
 
 
-def _stock_moves(orders: DataFrame, items: DataFrame, watched: DataFrame) -> DataFrame:
-    """The `units` that each order takes from each watched product's `stock`."""
-    # Literal bounds reach the Parquet statistics, so the lines of older orders are skipped.
+def _current(watched: DataFrame) -> DataFrame:
+    """The products without an alert, each with its starting stock plus the changes since."""
+    fixed = {name: F.max(name) for name in ("reorder_point", "counted_at")}
+    return summed_by("product_id", **fixed, enough=F.bool_and("enough"))(watched).where("enough")
+
+
+def _units_taken(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The `units` that each order takes of each product. Only these orders' lines are summed."""
+    # Literal bounds reach the Parquet statistics, which skips most files if ids follow arrival.
     lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
     return (
         items.where(F.col("order_id").between(lowest, highest))
-        .groupBy("order_id", "product_id")
-        .agg(F.sum("quantity").alias("units"))
         .join(orders, "order_id")
-        .join(watched, "product_id")
-        .where(facts.arrived_after("counted_at"))
-        .select("product_id", *ARRIVAL_ORDER, "units", "stock", "reorder_point")
+        # Grouping on the bare join key would stop Spark from splitting a huge order's lines.
+        .groupBy("product_id", F.struct(*ARRIVAL_ORDER).alias("arrival"))
+        .agg(F.sum("quantity").alias("units"))
+        .select("product_id", "arrival.*", "units")
     )
 
 
-def _follow_stock(watched: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new alerts, and the products that are still watched with the stock they have left."""
+def _follow_stock(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new alerts, and a row of the watch list with the change of each product that moved."""
     history = with_running_totals(moves, ARRIVAL_ORDER, {"units": "units"}, ["product_id"])
     stock_after = F.col("stock") - F.col("running_units")
-    levels = history.select(
-        "product_id",
-        *ARRIVAL_ORDER,
-        stock_after.alias("stock_after"),
-        (stock_after > F.col("reorder_point")).alias("enough"),
-        "total_units",
+    levels = history.withColumns(
+        {"stock_after": stock_after, "enough": stock_after > F.col("reorder_point")}
     )
     # False sorts first, so this picks the first order that leaves too little, if there is one.
-    outcomes = keep_first(levels, ["product_id"], ["enough", *ARRIVAL_ORDER])
-    followed = checkpointed(watched.join(outcomes, "product_id", "left").fillna({"enough": True}))
-    alerts = followed.where(~F.col("enough")).select(
+    outcomes = checkpointed(keep_first(levels, ["product_id"], ["enough", *ARRIVAL_ORDER]))
+    alerts = outcomes.where(~F.col("enough")).select(
         "product_id",
         "order_id",
         F.col("loaded_at").alias("alerted_at"),
         "stock_after",
         "reorder_point",
     )
-    stock_left = F.col("stock") - or_zero("total_units")
-    remaining = followed.where("enough").withColumn("stock", stock_left)
-    return alerts, remaining.select(*watched.columns)
+    change = (-F.col("total_units")).alias("stock")
+    return alerts, outcomes.select("product_id", change, "reorder_point", "counted_at", "enough")

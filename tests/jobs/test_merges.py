@@ -1,10 +1,11 @@
 """Merges end up equal to one computation over everything, despite stops and repeated batches."""
 
+from datetime import datetime
 from operator import itemgetter
 
 import pytest
 
-from tallyframe.jobs import bookings, merging, order_merges, sql, ticket_merge
+from tallyframe.jobs import bookings, order_merges, sql, ticket_merge
 from tallyframe.plans.bookings.sql import CURRENT_BOOKINGS
 from tallyframe.sources.store import Store
 from tests.helpers import (
@@ -15,12 +16,7 @@ from tests.helpers import (
     values,
     write_table,
 )
-from tests.rows import item, order, product, ticket
-
-
-@pytest.fixture(autouse=True)
-def narrow_id_ranges(monkeypatch):
-    monkeypatch.setattr(merging, "IDS_PER_RANGE", 16)
+from tests.rows import booking, item, order, product, ticket
 
 
 def deliver_orders(folder, orders, items):
@@ -37,7 +33,7 @@ def test_bookings_in_any_order(spark, awkward_dir, tmp_path):
     folders = f"{tmp_path}/inbox", f"{tmp_path}/output"
     with stopped_at_commit(2):
         bookings.booking_log_merge(spark, *folders)
-    assert Store(spark, folders[1]).bookmark == ["0"]
+    assert values(Store(spark, folders[1]).read("merged_batches")) == ["0"]
     assert_matches_sql(bookings.booking_log_merge(spark, *folders), CURRENT_BOOKINGS, awkward_dir)
 
 
@@ -75,14 +71,58 @@ def test_a_batch_rewrites_only_the_quarters_that_it_touches(spark, tmp_path):
     assert (len(before), len(after), len(before & after)) == (2, 2, 1)
 
 
+def test_a_resent_order_counts_once(spark, tmp_path):
+    counted = "2024-06-01 12:00:00"
+    products = [product(1, stock_on_hand=8), product(2, last_updated=counted, reorder_point=None)]
+    write_table(tmp_path, "products", [*products, product(3, stock_on_hand=None)])
+    items = [item(1, 1, 3), item(1, 2, 1), item(1, 3, 1)]
+    resent = order(1, loaded_at="2024-06-09 08:00:00")
+    for name, orders in {"a": [order(1), resent], "b": [resent]}.items():
+        deliver_orders(tmp_path / "inbox" / name, orders, items)
+    folders = f"{tmp_path}/inbox", str(tmp_path)
+    sales = order_merges.daily_sales_upsert(spark, *folders, f"{tmp_path}/sales")
+    assert values(sales, "orders", "units", "revenue") == [(1, 5, 50)]
+    stock = order_merges.inventory_depletion_merge(spark, *folders, f"{tmp_path}/stock")
+    noon = datetime(2024, 6, 1, 12)
+    assert sorted(values(stock)) == [(1, 3, 5, 5, noon, True), (2, 0, 100, 20, noon, False)]
+
+
+def rows_per_folder(spark, output_dir, table):
+    return [spark.read.parquet(path).count() for path in Store(spark, output_dir).folders(table)]
+
+
+def test_one_booking_costs_one_row_until_the_table_is_folded(spark, tmp_path):
+    write_table(tmp_path / "inbox/a", "booking_log", [booking(n) for n in range(5000)])
+    write_table(tmp_path / "inbox/b", "booking_log", [booking(7, units=9)])
+    output = f"{tmp_path}/out"
+    merged = sorted(values(bookings.booking_log_merge(spark, f"{tmp_path}/inbox", output)))
+    assert rows_per_folder(spark, output, "bookings") == [5000, 1]
+    assert values(bookings.fold_bookings(spark, output).where("units = 9"), "booking_id") == [7]
+    assert rows_per_folder(spark, output, "bookings") == [5000]
+    assert sorted(values(bookings.read_bookings(spark, output))) == merged
+
+
+def test_one_sale_costs_one_row_before_and_after_a_fold(spark, tmp_path):
+    write_table(tmp_path, "products", [product(n) for n in range(5000)])
+    output = f"{tmp_path}/out"
+    for number in (1, 2):
+        deliver_orders(tmp_path / f"inbox/{number}", [order(number)], [item(number, 7, 30)])
+        order_merges.inventory_depletion_merge(spark, f"{tmp_path}/inbox", str(tmp_path), output)
+        assert rows_per_folder(spark, output, "inventory") == [5000, 1]
+        order_merges.fold_inventory(spark, output)
+    changed = order_merges.read_inventory(spark, output).where("stock_on_hand != 100")
+    assert values(changed, "product_id", "stock_on_hand") == [(7, 40)]
+
+
 def test_a_backlog_of_ticket_exports_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     with stopped_at_commit(3):
-        ticket_merge.ticket_monthly_merge(spark, awkward_dir, str(tmp_path), months_per_commit=1)
+        ticket_merge.ticket_monthly_merge(spark, awkward_dir, str(tmp_path))
     assert Store(spark, str(tmp_path)).read("merged_exports").count() == 2
 
     ledger = ticket_merge.ticket_monthly_merge(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(ledger, sql.MERGED_TICKET_EXPORTS, awkward_dir)
     store = Store(spark, str(tmp_path))
+    assert store.version == ledger.count()
     ids = values(store.read("tickets"), "ticket_id")
     assert len(ids) == len(set(ids)) == sum(values(ledger, "rows_inserted"))
     assert store.read("quarantine").count() == sum(values(ledger, "rows_invalid"))

@@ -34,12 +34,21 @@ def test_a_sorted_table_keeps_its_order_across_files(spark, store, large_data_pl
     assert written == list(reversed(range(1000)))
 
 
-def test_many_appends_are_folded_into_one_folder(spark, store, monkeypatch):
+def test_only_recent_appends_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr("tallyframe.sources.store.MAX_APPENDED_FOLDERS", 2)
-    for number in range(5):
+    store.commit({"t": Replace(spark.range(1))})
+    folders = []
+    for number in range(1, 6):
         store.commit({"t": Append(spark.range(number, number + 1))})
-        assert len(store.folders("t")) <= 2
-    assert stored(store, "t") == [0, 1, 2, 3, 4]
+        folders.append(store.folders("t"))
+    assert list(map(len, folders)) == [2, 3, 3, 4, 4]
+    assert folders[4][:2] == folders[2][:2] and folders[4][0] == folders[0][0]
+    assert stored(store, "t") == [0, 1, 2, 3, 4, 5]
+
+
+def test_an_empty_append_creates_the_table_but_no_folder(spark, store):
+    store.commit({"t": Append(spark.range(0))})
+    assert store.folders("t") == stored(store, "t") == []
 
 
 def test_a_prepared_table_is_visible_only_after_the_commit(spark, store):

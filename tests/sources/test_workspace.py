@@ -49,3 +49,14 @@ def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.concurrently(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(1)})
     assert finished == [1]
+
+
+def test_staged_rows_go_with_their_block_even_from_other_threads(spark):
+    def file_of_staged_rows():
+        return Path(urlparse(workspace.staged(spark.range(1)).inputFiles()[0]).path)
+
+    outside = file_of_staged_rows()
+    with workspace.staging():
+        inside = workspace.concurrently(spark, {"step": file_of_staged_rows})["step"]
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()

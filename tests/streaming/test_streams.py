@@ -1,11 +1,12 @@
 """Streams end up equal to one computation over everything, although they die on the way."""
 
+from datetime import date
 from functools import partial
 from operator import itemgetter
+from shutil import copytree, ignore_patterns
 
 import pytest
 
-from tallyframe.sources.store import Store
 from tallyframe.streaming import revenue, sql, stock, tickets
 from tallyframe.streaming.micro_batches import StreamOptions
 from tests.helpers import (
@@ -16,7 +17,7 @@ from tests.helpers import (
     values,
     write_table,
 )
-from tests.rows import ticket
+from tests.rows import customer, item, order, product, ticket
 
 OPTIONS = StreamOptions(state_partitions=2)
 
@@ -64,11 +65,15 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-def test_tables_that_lost_their_checkpoint_are_not_added_to(spark, tmp_path):
-    Store(spark, f"{tmp_path}/out").commit({}, bookmark=7)
-    write_table(tmp_path / "inbox", "support_tickets", [ticket()])
+@pytest.mark.parametrize("batches", [1, 2])
+def test_tables_that_lost_their_checkpoint_are_not_added_to(spark, tmp_path, batches):
+    for number in range(batches):
+        write_table(tmp_path / f"first/inbox/{number}", "support_tickets", [ticket()])
+        catch_up(spark, tickets.start_support_kpis, tmp_path / "first", "inbox")
+    copytree(tmp_path / "first", tmp_path / "restored", ignore=ignore_patterns("_checkpoints"))
+    write_table(tmp_path / "restored/inbox/new", "support_tickets", [ticket()])
     with pytest.raises(Exception, match="does not belong to its tables"):
-        catch_up(spark, tickets.start_support_kpis, tmp_path, "inbox")
+        catch_up(spark, tickets.start_support_kpis, tmp_path / "restored", "inbox")
 
 
 def test_agent_alerts_and_late_rows(spark, awkward_dir, tmp_path):
@@ -106,3 +111,37 @@ def test_stock_alerts(spark, awkward_dir, large_data_plans, tmp_path):
     start = partial(stock.start_stock_alerts, input_dir=awkward_dir)
     output = run_with_failures(spark, start, tmp_path, shop_orders=orders)
     assert_matches_sql(stock.read_stock_alerts(spark, output), sql.STOCK_ALERTS, awkward_dir)
+
+
+def test_region_revenue_keeps_one_state_row_per_order(spark, tmp_path):
+    write_table(tmp_path, "shop_customers", [customer(1)])
+    start = partial(revenue.start_region_revenue, input_dir=str(tmp_path))
+    waves = [
+        ([order(1), order(3, customer_id=9)], [item(1), item(2, quantity=2), item(3)], (10, 1, 1)),
+        ([order(2), order(4)], [item(1, quantity=-1)], (20, 3, 2)),
+        ([], [item(2, unit_price="0.05")], (20.05, 4, 2)),
+    ]
+    for number, (orders, items, figures) in enumerate(waves):
+        write_table(tmp_path / f"orders/{number}", "shop_orders", orders)
+        write_table(tmp_path / f"items/{number}", "order_items", items)
+        catch_up(spark, start, tmp_path, "orders", "items")
+        result = revenue.read_region_revenue(spark, f"{tmp_path}/out")
+        assert values(result) == [("North", date(2024, 6, 1), *figures)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoints/merge")
+    assert sorted(values(state.select("key.order_id"))) == [1, 2, 3, 4]
+
+
+def test_a_stock_alert_comes_once_with_shuffled_ids_and_folds_between(spark, tmp_path):
+    write_table(tmp_path, "products", [product(1, stock_on_hand=10), product(2, stock_on_hand=5)])
+    quantities = {9: 3, 1: 1, 5: 1, 7: -20, 3: 30}
+    items = [item(number, sold, units) for number, units in quantities.items() for sold in (1, 2)]
+    write_table(tmp_path, "order_items", items)
+    start = partial(stock.start_stock_alerts, input_dir=str(tmp_path))
+    for day, numbers in enumerate([(9, 1), (5, 7), (3,)], 1):
+        orders = [order(number, f"2024-06-0{day}") for number in numbers]
+        write_table(tmp_path / f"inbox/{day}", "shop_orders", orders)
+        catch_up(spark, start, tmp_path, "inbox")
+        watched = stock.fold_stock_watch(spark, f"{tmp_path}/out")
+        assert values(watched, "stock") == ([6] if day == 1 else [])
+    alerts = stock.read_stock_alerts(spark, f"{tmp_path}/out")
+    assert values(alerts, "product_id", "order_id", "stock_after") == [(1, 5, 5)]

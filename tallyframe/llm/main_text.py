@@ -118,18 +118,25 @@ def _weight(place: str, kind: str, content: int, other: int) -> float:
 
 
 def _features(page: Sequence[Token]) -> list[tuple[str, str, int]]:
-    """The place and kind of each token, and how many words or tags it stands for."""
+    """The place and kind of each token, and how many words or tags it stands for.
+
+    A link that follows other words of its block counts as running text, not as navigation.
+    """
     zones = {zone for _, zone, text in page if not zone & FURNITURE and text.strip()}
     landmark = next((flag for flag in (ARTICLE, MAIN) if any(zone & flag for zone in zones)), 0)
-    features = []
+    features, in_sentence = [], False
     for kind, zone, text in page:
-        place = (INSIDE if zone & landmark else OUTSIDE) if landmark else UNMARKED
+        place, size = (INSIDE if zone & landmark else OUTSIDE) if landmark else UNMARKED, 1
+        in_sentence = in_sentence and kind not in BLOCK_KINDS
         if zone & FURNITURE:
-            features.append((place, "furniture", int(kind == "division")))
+            kind, size = "furniture", int(kind == "division")
         elif kind == "word":
-            features.append((place, "link word" if zone & LINK else kind, _word_count(text)))
-        else:
-            features.append((place, kind, 1))
+            size = _word_count(text)
+            in_sentence = in_sentence or (size > 0 and not zone & LINK)
+            kind = kind if in_sentence else "link word"
+        elif kind == "link" and in_sentence:
+            kind = "inline"
+        features.append((place, kind, size))
     return features
 
 
@@ -152,7 +159,7 @@ def _blocks(page: Sequence[Token]) -> Iterator[tuple[str, list[int]]]:
 
 
 def _count_page(page: Sequence[Token], wanted: str | None, counts: Counter) -> None:
-    """Count a page's tokens under their own place, and again as if the page were unmarked."""
+    """Count tokens under their own place, and again as if none of its parts were marked."""
     features = _features(page)
     if wanted is None:
         content = [place == INSIDE for place, _, _ in features]
@@ -162,6 +169,8 @@ def _count_page(page: Sequence[Token], wanted: str | None, counts: Counter) -> N
         labelled = set(wanted.split("\n\n"))
         found = [at for text, members in _blocks(page) if text in labelled for at in members]
         content = [bool(found) and found[0] <= at <= found[-1] for at in range(len(page))]
-    for (place, kind, size), is_content in zip(features, content):
-        for counted in {place, UNMARKED}:
-            counts[counted, kind, is_content] += size
+    bare = _features([token._replace(zone=token.zone & LINK) for token in page])
+    for (place, kind, size), (_, bare_kind, bare_size), is_content in zip(features, bare, content):
+        counts[UNMARKED, bare_kind, is_content] += bare_size
+        if place != UNMARKED:
+            counts[place, kind, is_content] += size

@@ -26,7 +26,7 @@ IN_TOKEN = byte_class(rb"[A-Za-z0-9+/_-]")
 STATES = len(ALPHABET) + 1
 STATE_OF_BYTE = np.array([ALPHABET.find(chr(code)) + 1 for code in range(256)])
 # The weights of the estimates from two, one and no preceding characters, and of pure chance.
-INTERPOLATION = 0.3, 0.4, 0.25, 0.05
+INTERPOLATION = 0.5, 0.4, 0.08, 0.02
 
 # The alphabets in which keys and tokens are usually written.
 KEY_ALPHABETS = (
@@ -51,6 +51,7 @@ NAME_WORDS = """
     session set size source start state status stream string system table text thread timeout type
     update user validate value version view window worker write
 """.split()
+ACRONYM_ENDINGS = ("",) * 6 + ("2", "8", "16", "32", "64", "256")
 
 
 class Pattern(NamedTuple):
@@ -116,8 +117,8 @@ def fit_log_ratios(samples: DataFrame) -> np.ndarray:
 def starter_samples(documents: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled samples for users who have none, from at most `max_documents` documents.
 
-    Ordinary samples are the documents' own words, and identifiers put together from them and from
-    `NAME_WORDS`. Secret samples are drawn from the `KEY_ALPHABETS`, seeded by the text.
+    Ordinary samples are the documents' own words, identifiers put together from them and from
+    `NAME_WORDS`, rulers and numbers. Secrets are drawn from the `KEY_ALPHABETS`, seeded by the text.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,7 @@ def find_secrets(
     documents: DataFrame,
     log_ratios: np.ndarray,
     min_length: int = 16,
-    min_log_ratio: float = 0.6,
+    min_log_ratio: float = 0.4,
 ) -> DataFrame:
     """Every row with its `spans` and the `redacted` text, in which `MARKER` replaces each secret.
 
@@ -191,11 +192,16 @@ def _samples(text: str, each: int = 10) -> Iterator[tuple[str, bool]]:
     words = sorted(set(re.findall(r"(?<![\w+/-])[A-Z]?[a-z]{2,}(?![\w+/-])", text, re.ASCII)))
     for word in chance.sample(words, min(len(words), 2 * each)):
         yield word, False
+    yield chance.choice("-_+/0xX") * 8, False
+    yield str(chance.randrange(10**16)), False
     for _ in range(each):
         alphabet = chance.choice(KEY_ALPHABETS)
         yield "".join(chance.choices(alphabet, k=chance.randint(16, 48))), True
         for vocabulary in (words or NAME_WORDS, NAME_WORDS):
             parts = [word.lower() for word in chance.choices(vocabulary, k=chance.randint(2, 4))]
+            if chance.random() < 0.2:
+                acronym = "".join(chance.choices(string.ascii_lowercase, k=3))
+                parts.insert(chance.randrange(3), acronym + chance.choice(ACRONYM_ENDINGS))
             camel = parts[0] + "".join(part.title() for part in parts[1:])
             joined = chance.choice("__-/").join(parts)
             name = chance.choice([camel, camel[0].upper() + camel[1:], joined, joined.upper()])

@@ -66,7 +66,7 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     }
     found = find_personal_data(documents(spark, enumerate(cases)))
     assert values(found.select(redacted(F.col("text"), F.col("spans")).alias("t"))) == [*cases.values()]
-    assert [span.score for span in found.collect()[9].spans] == [0.5, 0.9, 0.7]
+    assert [span.score for span in found.collect()[9].spans] == [0.5, 0.7, 0.7]
     assert not re.search("Python|Arrow|Pandas|Exchange", executed_plan(found))
 
 

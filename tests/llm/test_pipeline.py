@@ -11,7 +11,7 @@ QUESTION = prose("question", 30)
 
 
 def write_folder(folder, texts):
-    rows = [(doc_id, text, text and len(text), "a", None, "c") for doc_id, text in texts]
+    rows = [(doc_id, text, len(text) if text else None, "a", None, "c") for doc_id, text in texts]
     tables = {
         "documents": arrow_table(COLUMNS, rows),
         "labels": arrow_table("doc_id long, quality int", [(n, int(n >= 20)) for n in range(70)]),

@@ -30,7 +30,7 @@ def digest(parts):
     return sha256(",".join(parts).encode()).hexdigest()
 
 
-def test_repeated_text(spark, sample_dir, rows):
+def test_removals(spark, sample_dir, rows):
     expected = [
         (*sizes, len(spans), sha256(kept).hexdigest())
         for *sizes, spans, kept in test_repeated_text.brute_force(rows)
@@ -38,7 +38,7 @@ def test_repeated_text(spark, sample_dir, rows):
     assert_same_rows(queries.repeated_text_removals(spark, sample_dir).collect(), expected)
 
 
-def test_near_duplicates(spark, sample_dir, rows):
+def test_classes(spark, sample_dir, rows):
     found = queries.near_duplicate_classes(spark, sample_dir)
     assert_same_rows(found.collect(), test_near_duplicates.brute_force(rows, 4))
 
@@ -48,7 +48,7 @@ def test_language_model(spark, sample_dir, rows):
     assert_same_rows(found.collect(), test_backoff.brute_force(rows))
 
 
-def test_quality_rules(spark, sample_dir, rows):
+def test_verdicts(spark, sample_dir, rows):
     found = queries.quality_verdicts(spark, sample_dir).collect()
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in test_quality_rules.brute_force(rows)]
     assert_same_rows([row[:7] for row in found], expected)

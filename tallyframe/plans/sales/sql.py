@@ -139,33 +139,33 @@ GROUP BY 1, 2, 3
 """
 
 STOCKOUT_LOST_REVENUE = f"""
-WITH sold AS (SELECT * FROM {SALES} WHERE order_date <= DATE '2024-06-30'),
-counts AS (
-    SELECT *, least(last_updated::DATE, DATE '2024-06-30') AS counted
-    FROM products WHERE stock_on_hand IS NOT NULL
+WITH moves AS (
+    SELECT product_id, loaded_at, order_date, sum(quantity) AS units
+    FROM {SALES} JOIN products USING (product_id)
+    WHERE last_updated IS NULL OR last_updated < loaded_at GROUP BY ALL
 ), levels AS (
-    SELECT product_id, order_date,
-           stock_on_hand - sum(quantity) OVER (PARTITION BY product_id ORDER BY order_date) AS stock
-    FROM sold JOIN counts USING (product_id) WHERE order_date > counted
+    SELECT product_id, sku, product_name, category_name, last_updated,
+           (stock_on_hand - coalesce(sum(units), 0))::BIGINT AS stock_left,
+           last(units ORDER BY loaded_at, order_date) FILTER (units > 0) AS last_units,
+           max(loaded_at) FILTER (units > 0) AS last_sale
+    FROM products LEFT JOIN moves USING (product_id) WHERE stock_on_hand IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5, stock_on_hand
 ), outages AS (
-    SELECT product_id, sku, product_name, category_name, stock_on_hand,
-           CASE WHEN stock_on_hand <= 0 THEN counted ELSE (
-               SELECT min(order_date) FROM levels l WHERE l.product_id = c.product_id AND stock <= 0
-           ) END AS out_since
-    FROM counts c
+    SELECT * EXCLUDE (last_updated, last_units, last_sale),
+           CASE WHEN stock_left > 0 THEN 'in stock' WHEN last_units <= -stock_left
+                THEN 'unconfirmed' ELSE 'out of stock' END AS stock_status,
+           if(stock_status = 'out of stock', coalesce(last_sale, last_updated)::DATE, NULL)
+               AS out_since,
+           greatest(DATE '2024-06-30' - out_since, 0)::INT AS days_out
+    FROM levels
 ), demand AS (
-    SELECT o.*, coalesce(DATE '2024-06-30' - out_since, 0)::INT AS days_out,
+    SELECT o.*,
            greatest(sum(quantity) FILTER (out_since - order_date BETWEEN 0 AND 89), 0) AS units,
-           greatest(sum(amount) FILTER (out_since - order_date BETWEEN 0 AND 89), 0) AS revenue,
-           greatest(sum(quantity) FILTER (order_date > out_since), 0) AS since
-    FROM outages o LEFT JOIN sold USING (product_id) GROUP BY ALL
+           greatest(sum(amount) FILTER (out_since - order_date BETWEEN 0 AND 89), 0) AS revenue
+    FROM outages o LEFT JOIN {SALES} USING (product_id) GROUP BY ALL
 )
-SELECT * EXCLUDE (units, revenue, since),
-       {half_away("units * days_out", "90", 2)} AS expected_units,
-       since::BIGINT AS units_sold_since,
-       greatest({half_away("units * days_out - 90 * since", "90", 2)}, 0) AS lost_units,
-       greatest({half_away("(units * days_out - 90 * since) * revenue", "90 * units", 2)}, 0)
-           AS lost_revenue
+SELECT * EXCLUDE (units, revenue), {half_away("units * days_out", "90", 2)} AS lost_units,
+       {half_away("revenue * days_out", "90", 2)} AS lost_revenue
 FROM demand
 """
 
@@ -176,3 +176,37 @@ JOIN shop_customers USING (customer_id) GROUP BY CUBE (region_name, month)
 """
 
 LINES_PER_PRODUCT = "SELECT product_id, count(*) AS lines FROM order_items GROUP BY 1"
+
+STOCK_LEDGER = f"""
+WITH moves AS (
+    SELECT product_id, logged_at AS moment, kind, entry_id, units FROM stock_log
+    WHERE kind IN ('count', 'delivery') AND units IS NOT NULL
+    UNION ALL SELECT product_id, loaded_at, 'sale', NULL, -quantity::INT FROM {SALES}
+), numbered AS (
+    SELECT *, row_number() OVER in_turn AS turn, count(*) FILTER (kind = 'count') OVER in_turn AS era
+    FROM moves SEMI JOIN products USING (product_id) WHERE moment < DATE '2024-07-01'
+    WINDOW in_turn AS (PARTITION BY product_id ORDER BY moment, kind = 'count', entry_id)
+), levels AS (
+    SELECT *, sum(units) OVER (PARTITION BY product_id, era ORDER BY turn) AS stock
+    FROM numbered WHERE era > 0
+), changes AS (
+    SELECT *, date_trunc('month', moment) AS first_day,
+           stock - lag(stock) OVER (PARTITION BY product_id ORDER BY turn) AS change
+    FROM levels
+), calendar AS (
+    SELECT product_id, arg_min(units, turn) AS initial,
+           unnest(generate_series(min(first_day), TIMESTAMP '2024-06-01', INTERVAL 1 MONTH))
+               AS first_day
+    FROM changes GROUP BY 1
+), months AS (
+    SELECT product_id, first_day, initial, coalesce(sum(change), 0) AS net,
+           coalesce(sum(units) FILTER (kind = 'delivery'), 0)::BIGINT AS delivered,
+           coalesce(-sum(units) FILTER (kind = 'sale'), 0)::BIGINT AS sold,
+           coalesce(sum(change) FILTER (kind = 'count'), 0)::BIGINT AS count_adjustment
+    FROM calendar LEFT JOIN changes USING (product_id, first_day) GROUP BY 1, 2, 3
+)
+SELECT product_id, {month("first_day")} AS month,
+       (initial + sum(net) OVER so_far - net)::BIGINT AS opening_stock, delivered, sold,
+       count_adjustment, (initial + sum(net) OVER so_far)::BIGINT AS closing_stock
+FROM months WINDOW so_far AS (PARTITION BY product_id ORDER BY first_day)
+"""

@@ -2,13 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import ratio
 from tallyframe.functions.values import or_zero
 from tallyframe.plans.sales import facts
 from tallyframe.plans.sales.inventory import DEMAND_DAYS, stocked
+from tallyframe.sources.workspace import staged
+
+IN_STOCK, OUT_OF_STOCK, UNCONFIRMED = "in stock", "out of stock", "unconfirmed"
 
 
 def stockout_lost_revenue(
@@ -20,49 +24,67 @@ def stockout_lost_revenue(
 ) -> DataFrame:
     """For every stocked product, the sales that it missed between running out and `as_of`.
 
-    Only the latest stock count is known. A product is out from the day of a count that found
-    nothing, or from the day on which the sales after the count used it up. Its normal demand and
-    price are those of the `demand_days` up to that day. What it still sold afterwards, such as back
-    orders, is not lost. A count without a time is taken to be from `as_of`. Largest loss first.
-    """
-    daily = facts.daily_product_sales(orders.where(F.col("order_date") <= as_of), items)
-    day, stock = F.col("order_date"), F.col("stock_on_hand")
-    counted = F.least(F.col("last_updated").cast("date"), F.lit(as_of))
+    `stock_left` is the latest count less all sales that arrived after it, or less all sales if the
+    count has no time. A product with nothing left is out of stock since the order that took its
+    last unit, or since the count that found none. If it went on selling after that, it must have
+    had a delivery that the count does not show: it is `unconfirmed`, and nothing counts as lost.
 
-    # These windows run over daily totals, so the calendar bounds even the best seller's rows.
-    product = Window.partitionBy("product_id")
-    sold_since_count = F.sum(F.when(day > counted, F.col("units"))).over(product.orderBy(day))
-    used_up = F.min(F.when(F.col("sold_since_count") >= stock, day)).over(product)
-    days_after = F.datediff(day, "out_since")
+    The loss is the product's daily demand and revenue of the `demand_days` up to the day on which
+    it ran out, times the days since. Largest loss first.
+    """
+    taken = staged(
+        facts.sale_lines(orders, items)
+        .groupBy("product_id", "loaded_at", "order_date")
+        .agg(F.sum("quantity").alias("units"), F.sum(facts.line_cents()).alias("cents"))
+    )
+    levels = staged(_stock_levels(stocked(products), taken))
+    daily = taken.groupBy("product_id", "order_date").agg(
+        F.sum("units").alias("units"), F.sum("cents").alias("cents")
+    )
+    normal = (
+        daily.join(levels.select("product_id", "out_since"), "product_id")
+        .where(F.datediff("out_since", "order_date").between(0, demand_days - 1))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), euros(F.sum("cents")).alias("revenue"))
+    )
+    days_out = F.greatest(F.datediff(F.lit(as_of), "out_since"), F.lit(0))
+    losses = [
+        ratio(F.greatest(name, F.lit(0)) * days_out, F.lit(demand_days), 2).alias(f"lost_{name}")
+        for name in ("units", "revenue")
+    ]
+    return (
+        levels.join(normal, "product_id", "left")
+        .select(*levels.columns, days_out.alias("days_out"), *losses)
+        .orderBy(F.desc("lost_revenue"), "product_id")
+    )
 
-    def total(column: str, period: Column) -> Column:
-        return or_zero(F.sum(F.when(period, F.col(column))))
 
-    described = ["product_id", "sku", "product_name", "category_name", "stock_on_hand", "out_since"]
-    normal_period = days_after.between(1 - demand_days, 0)
-    outages = (
-        stocked(products)
-        .join(daily, "product_id", "left")
-        .withColumn("sold_since_count", sold_since_count)
-        .withColumn("out_since", F.when(stock <= 0, counted).otherwise(used_up))
-        .groupBy(*described)
+def _stock_levels(products: DataFrame, taken: DataFrame) -> DataFrame:
+    units = F.col("units")
+    since_count = (
+        taken.join(products.select("product_id", "last_updated"), "product_id")
+        .where(facts.arrived_after("last_updated"))
+        # Grouping on the bare join key would stop Spark from splitting a best seller's rows.
+        .groupBy(F.struct("product_id").alias("product"))
         .agg(
-            F.greatest(total("units", normal_period), F.lit(0)).alias("normal_units"),
-            F.greatest(total("revenue", normal_period), F.lit(0)).alias("normal_revenue"),
-            F.greatest(total("units", days_after > 0), F.lit(0)).alias("units_sold_since"),
+            F.sum(units).alias("sold"),
+            F.max(F.when(units > 0, F.struct("loaded_at", "order_date", units))).alias("last"),
         )
-        .withColumn("days_out", or_zero(F.datediff(F.lit(as_of), "out_since")))
+        .select("product.product_id", "sold", "last")
+    )
+    left, last = F.col("stock_on_hand") - or_zero("sold"), F.col("last")
+    status = (
+        F.when(left > 0, IN_STOCK)
+        .when(left + last["units"] <= 0, UNCONFIRMED)
+        .otherwise(OUT_OF_STOCK)
+    )
+    ran_out = F.coalesce(last["loaded_at"], "last_updated").cast("date")
+    return products.join(since_count, "product_id", "left").select(
+        "product_id",
+        "sku",
+        "product_name",
+        "category_name",
+        left.alias("stock_left"),
+        status.alias("stock_status"),
+        F.when(status == OUT_OF_STOCK, ran_out).alias("out_since"),
     )
-    # Both are units times `demand_days`, which keeps them whole until the final division.
-    normal_units = F.col("normal_units")
-    expected = normal_units * F.col("days_out")
-    shortfall = F.greatest(expected - F.col("units_sold_since") * demand_days, F.lit(0))
-    lost_revenue = ratio(shortfall * F.col("normal_revenue"), normal_units * demand_days, 2)
-    return outages.select(
-        *described,
-        "days_out",
-        ratio(expected, F.lit(demand_days), 2).alias("expected_units"),
-        "units_sold_since",
-        ratio(shortfall, F.lit(demand_days), 2).alias("lost_units"),
-        or_zero(lost_revenue).alias("lost_revenue"),
-    ).orderBy(F.desc("lost_revenue"), "product_id")

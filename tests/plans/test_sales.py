@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tallyframe.jobs.sql import DEPLETED_INVENTORY
 from tallyframe.plans.dashboard import periods, regions
 from tallyframe.plans.sales import buyers, facts, inventory, queries, revenue, sql, stockouts
 from tests.helpers import by_key, executed_plan, frame, run_sql, table, values
@@ -62,19 +63,30 @@ def test_stock_status_at_its_boundaries(spark):
     ]
 
 
-def test_lost_revenue_is_normal_demand_less_what_still_sold(spark):
+def test_revenue_is_lost_only_after_the_last_unit_has_gone(spark):
     counted = "2024-06-10 09:00:00"
-    products = [product(n, stock_on_hand=n, last_updated=counted) for n in (0, 80, 500)]
-    orders = [order(1, "2024-05-01"), order(2, "2024-06-20"), order(3, "2024-06-25")]
-    items = [item(1, 0, 90), item(1, 80, 100), item(2, 80, 80), item(3, 80, 5), item(2, 500, 499)]
+    stocks = {1: (0, counted), 2: (10, counted), 3: (10, counted), 4: (90, None), 5: (11, counted)}
+    products = [product(n, stock_on_hand=s, last_updated=at) for n, (s, at) in stocks.items()]
+    orders = [order(1, "2024-05-01"), order(2, "2024-06-10"), order(3, "2024-06-25")]
+    items = [item(1, 1, 90), item(1, 2, 35), item(1, 4, 90), item(3, 3, 1)]
+    items += [item(2, sold_on_the_count_day, 10) for sold_on_the_count_day in (2, 3, 5)]
     lost = stockouts.stockout_lost_revenue(*shop(spark, orders, items, products), AS_OF)
-    assert by_key(lost, "product_id", "out_since", "days_out", "lost_units", "lost_revenue") == {
-        0: (date(2024, 6, 10), 20, 20, 200),
-        80: (date(2024, 6, 20), 10, 15, 150),
-        500: (None, 0, 0, 0),
+    columns = "stock_left", "stock_status", "out_since", "days_out", "lost_units", "lost_revenue"
+    assert by_key(lost, "product_id", *columns) == {
+        1: (0, "out of stock", date(2024, 6, 10), 20, 20, 200),
+        2: (0, "out of stock", date(2024, 6, 10), 20, 10, 100),
+        3: (-1, "unconfirmed", None, 0, 0, 0),
+        4: (0, "out of stock", date(2024, 5, 1), 60, 60, 600),
+        5: (1, "in stock", None, 0, 0, 0),
     }
 
 
+def test_the_stock_behind_stockouts_is_that_of_the_inventory_merge(spark, sample_dir):
+    _, merged = run_sql(f"SELECT product_id, stock_on_hand FROM ({DEPLETED_INVENTORY})", sample_dir)
+    lost = queries.stockout_lost_revenue(spark, sample_dir)
+    assert by_key(lost, "product_id", "stock_left") == dict(merged)
+
+
 def test_omitted_inventory_columns_get_defaults_but_nulls_stay(spark):
     loaded_at = datetime(2024, 7, 1)
     extracts = {

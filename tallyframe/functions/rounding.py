@@ -44,6 +44,19 @@ def percent_half_even(part: ColumnOrName, whole: ColumnOrName, places: int = 1)
     return ratio_half_even(_times(part, 100), whole, places)
 
 
+def ratio_order(numerator: ColumnOrName, denominator: Column) -> Column:
+    """A key that sorts and ties as the exact ratio does, for a positive or null denominator.
+
+    It holds the whole part and 39 decimals, by long division.
+    """
+    rest, digits = as_column(numerator), []
+    for _ in range(4):
+        remainder = F.pmod(rest, denominator)
+        digits.append(F.call_function("div", rest - remainder, denominator))
+        rest = _times(remainder, 10**13)
+    return F.when(denominator.isNotNull(), F.array(*digits))
+
+
 def round_double(value: ColumnOrName, places: int) -> Column:
     """Round a double as NumPy does: scale it, round half to even and scale it back."""
     return F.rint(as_column(value) * 10**places) / 10**places

@@ -12,10 +12,16 @@ _WORD_OR_GAP = f"[{_CASED}]+|[^{_CASED}]+"
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters: `READY-MADE` gives `Ready-Made`, `3in1` gives `3In1`.
 
-    Spark's `initcap` starts a new word only after a space.
+    Spark's `initcap` starts a new word only after a space, so it is enough only for plain labels.
     """
     runs = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
-    return F.array_join(F.transform(runs, _capitalise), "")
+    by_runs = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.when(as_column(text).rlike("[^A-Za-z &]|&[^ ]"), by_runs).otherwise(F.initcap(text))
+
+
+def plain_label(text: ColumnOrName) -> Column:
+    """A label in lower case without outer spaces, and `unknown` in place of null."""
+    return F.coalesce(F.lower(F.trim(text)), F.lit("unknown"))
 
 
 def grouped_digits(number: ColumnOrName) -> Column:
@@ -32,7 +38,3 @@ def signed_percent_label(change: ColumnOrName) -> Column:
     """A decimal change as `+6.2%`, `0.0%` or `-11.7%`; null stays null."""
     change = as_column(change)
     return F.concat(F.when(change > 0, "+").otherwise(""), change.cast("string"), F.lit("%"))
-
-
-def _capitalise(run: Column) -> Column:
-    return F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))

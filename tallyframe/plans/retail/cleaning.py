@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.rounding import round_double
 from tallyframe.functions.text import title_case
 from tallyframe.functions.values import or_zero
-from tallyframe.operators.cleaning import (
-    cap_outliers,
-    finite_numbers,
-    impute_by_ratio,
-    rewrite_labels,
-)
+from tallyframe.operators.cleaning import cap_outliers, finite_numbers, impute_by_ratio
 from tallyframe.sources.workspace import staged
 
 PRICE_CAP_LEVEL = 0.99
@@ -65,6 +60,11 @@ class CleanedExport:
         )
 
 
+def without_copies(raw: DataFrame) -> DataFrame:
+    """The first two steps of `clean_export`, which settle all columns but prices and costs."""
+    return finite_numbers(raw.withColumn("category", title_case("category"))).distinct()
+
+
 def clean_export(
     raw: DataFrame, cap_level: float = PRICE_CAP_LEVEL, fallback: float = FALLBACK_COST_RATIO
 ) -> CleanedExport:
@@ -73,8 +73,7 @@ def clean_export(
     The order matters: copies that differ only in case count once in the cap, and costs are
     estimated from capped prices. Only the removal of copies shuffles whole rows.
     """
-    standardised = finite_numbers(rewrite_labels(raw, "category", title_case))
-    capped = cap_outliers(staged(standardised.distinct()), "unit_price", cap_level)
+    capped = cap_outliers(staged(without_copies(raw)), "unit_price", cap_level)
     costed = impute_by_ratio(capped, "cost_price", "unit_price", "category", fallback)
     sell_price = round_double(F.col("unit_price") * (1 - F.col("discount_pct")), 2)
     return CleanedExport(raw, costed.withColumn("sell_price", sell_price))

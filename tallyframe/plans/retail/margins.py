@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import Bands
-from tallyframe.functions.money import cents, euros
+from tallyframe.functions.money import euros
 from tallyframe.functions.rounding import (
     as_written,
     from_scaled,
@@ -17,12 +17,15 @@ from tallyframe.functions.rounding import (
     round_double,
     to_scaled,
 )
-from tallyframe.functions.values import ColumnOrName, clip, or_zero
+from tallyframe.functions.values import ColumnOrName, as_column, clip, or_zero
 from tallyframe.operators.distributions import QUARTILES, box_stats, histogram
 from tallyframe.operators.totals import with_overall
 
 MARGIN_PLACES = 4
 
+# A mean of larger values has no third decimal in a double, so it need not be exact.
+EXACT_MEANS_BELOW = 1e13
+
 # Bands of discount as a fraction. The first edge lies just below zero to take in full-price sales.
 DISCOUNT_BANDS = Bands(
     edges=(-0.001, 0.05, 0.10, 0.20, 0.40), labels=("0–5%", "5–10%", "10–20%", "20–40%")
@@ -54,7 +57,7 @@ def with_margins(clean: DataFrame) -> DataFrame:
 
 def total_euros(amount: ColumnOrName) -> Column:
     """The exact sum of an amount that is rounded to cents; 0 if there is none."""
-    return euros(or_zero(F.sum(cents(amount))))
+    return euros(or_zero(F.sum(F.rint(as_column(amount) * 100).cast("decimal(38,0)"))))
 
 
 def total_margin() -> Column:
@@ -69,21 +72,15 @@ def categorised(sales: DataFrame) -> DataFrame:
 
 def retail_category_summary(sales: DataFrame) -> DataFrame:
     """Products, revenue and unweighted mean margin, discount and units, largest category first."""
-    totals = {
-        "avg_margin": (total_margin(), "gross_margin_pct"),
-        "avg_discount": (F.sum(as_written("discount_pct")), "discount_pct"),
-        "avg_units": (F.sum("units_sold"), "units_sold"),
-    }
     return (
         categorised(sales)
         .groupBy("category")
         .agg(
             F.count_distinct("product_id").alias("skus"),
             total_euros("revenue").alias("total_revenue"),
-            *[
-                ratio_half_even(total, F.count(column), 3).alias(name)
-                for name, (total, column) in totals.items()
-            ],
+            ratio_half_even(total_margin(), F.count("gross_margin_pct"), 3).alias("avg_margin"),
+            _rounded_mean("discount_pct").alias("avg_discount"),
+            _rounded_mean("units_sold").alias("avg_units"),
         )
         .orderBy(F.desc("total_revenue"), "category")
     )
@@ -137,3 +134,10 @@ def units_histogram(sales: DataFrame, bins: int = 30) -> DataFrame:
         .withColumnsRenamed({"mean": "mean_units", "median": "median_units"})
         .orderBy("bin_no")
     )
+
+
+def _rounded_mean(column: str) -> Column:
+    """The mean of the values as they are written, rounded half to even at three decimals."""
+    ordinary = F.abs(F.col(column).cast("double")) < EXACT_MEANS_BELOW
+    exact = ratio_half_even(F.sum(F.when(ordinary, as_written(column))), F.count(column), 3)
+    return F.when(F.bool_and(ordinary), exact).otherwise(F.bround(F.avg(column), 3))

@@ -1,5 +1,7 @@
 """The retail reports over a folder of extracts."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.output import plain_numbers
@@ -39,7 +41,7 @@ def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of units sold."""
-    return margins.units_histogram(clean_retail(spark, data_dir))
+    return margins.units_histogram(cleaning.without_copies(_export(spark, data_dir)))
 
 
 def abc_product_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +59,21 @@ def clearance_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(tiers.clearance_candidates(_sales(spark, data_dir)))
 
 
-def seasonal_restock_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The third quarter's buying budget, split over the products."""
-    return plain_numbers(restocking.seasonal_restock_budget(_sales(spark, data_dir)))
+def seasonal_restock_budget(
+    spark: SparkSession,
+    data_dir: str,
+    budget: Decimal | None = None,
+    first_week: int = restocking.THIRD_QUARTER_WEEKS[0],
+    last_week: int = restocking.THIRD_QUARTER_WEEKS[-1],
+) -> DataFrame:
+    """A season's buying budget, by default its cost of goods sold, split over the products."""
+    sales, weeks = _sales(spark, data_dir), restocking.season_weeks(first_week, last_week)
+    return plain_numbers(restocking.seasonal_restock_budget(sales, budget, weeks))
 
 
 def supplier_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deeply each supplier's goods are discounted."""
-    return pricing.supplier_discount(clean_retail(spark, data_dir))
+    return pricing.supplier_discount(cleaning.without_copies(_export(spark, data_dir)))
 
 
 def supplier_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +101,14 @@ def discount_margin_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.discount_margin_points(retail_features(spark, data_dir))
 
 
-def discount_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep each category's discounts can go before its margin drops below the average."""
-    return pricing.discount_ceilings(_sales(spark, data_dir))
+def discount_ceilings(
+    spark: SparkSession, data_dir: str, min_margin: float | None = None
+) -> DataFrame:
+    """How deep each category's discounts can go before its margin drops below the minimum.
+
+    The minimum is a fraction, and by default the mean margin of all rows.
+    """
+    return pricing.discount_ceilings(_sales(spark, data_dir), min_margin)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,13 @@ THIRD_QUARTER_WEEKS = range(27, 40)
 TIER_PRIORITY = {"A": 100, "B": 70, "C": 30}
 
 
+def season_weeks(first: int, last: int) -> list[int]:
+    """The week numbers from `first` to `last`, across the turn of the year if need be."""
+    if not (1 <= first <= 53 and 1 <= last <= 53):
+        raise ValueError(f"weeks run from 1 to 53, got {first} and {last}")
+    return [(first + step - 1) % 53 + 1 for step in range((last - first) % 53 + 1)]
+
+
 def seasonal_restock_budget(
     sales: DataFrame,
     budget: Decimal | None = None,

@@ -4,7 +4,7 @@ from tallyframe.plans.sql_terms import half_even
 
 _TITLE_CASE = r"""array_to_string([
     CASE WHEN i > 1 AND regexp_full_match(category[i - 1], '[\p{Lu}\p{Ll}\p{Lt}]')
-         THEN lower(category[i]) ELSE upper(category[i]) END
+         THEN lower(category[i]) WHEN category[i] = 'ß' THEN 'Ss' ELSE upper(category[i]) END
     FOR i IN range(1, length(category) + 1)
 ], '')"""
 

@@ -83,16 +83,12 @@ def exit_reasons(employees: DataFrame, separations: DataFrame) -> DataFrame:
     """
     exits = _named_exits(employees, separations)
     lists = sorted_lists(exits, _EXIT_KIND, "full_name", "sep_id", _NAME_SEPARATOR)
-    return (
-        with_overall(lists, all_exits=F.sum("entries"))
-        .select(
-            *_EXIT_KIND,
-            F.col("entries").alias("frequency"),
-            percent("entries", "all_exits").alias("pct_of_all_exits"),
-            F.col("listed").alias("employees"),
-        )
-        .orderBy(F.desc("frequency"), *_EXIT_KIND)
-    )
+    return lists.select(
+        *_EXIT_KIND,
+        F.col("entries").alias("frequency"),
+        percent("entries", F.lit(exits.count())).alias("pct_of_all_exits"),
+        F.col("listed").alias("employees"),
+    ).orderBy(F.desc("frequency"), *_EXIT_KIND)
 
 
 def exit_reason_rosters(

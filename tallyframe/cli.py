@@ -6,8 +6,10 @@ Each name is a library function, and its parameters are the options.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -19,13 +21,17 @@ from tallyframe.jobs import (
     dashboard,
     models,
     order_merges,
+    planning,
     projects,
     retail,
     sales,
+    stock_ledger,
+    stores,
     support,
     ticket_merge,
     workforce,
 )
+from tallyframe.plans.projects.costs import Scenario
 from tallyframe.session import build_session
 from tallyframe.sources.store import Replace, Store
 from tallyframe.streaming import revenue, stock, tickets
@@ -40,6 +46,9 @@ JOBS = (
     dashboard.look_up_cards,
     order_merges.daily_sales_upsert,
     order_merges.inventory_depletion_merge,
+    order_merges.fold_inventory,
+    stock.fold_stock_watch,
+    stock_ledger.stock_ledger_job,
     workforce.workforce_database_load,
     workforce.workforce_reporting_job,
     support.ticket_export_ingest,
@@ -47,8 +56,12 @@ JOBS = (
     ticket_merge.ticket_monthly_merge,
     retail.retail_pricing_job,
     bookings.booking_log_merge,
+    bookings.fold_bookings,
     bookings.booking_monthly_summary,
     projects.project_scenario_costs,
+    stores.store_break_even,
+    planning.planning_what_if_job,
+    models.project_overrun_warning,
     models.attrition_risk_model,
     models.repeat_purchase_model,
     models.product_demand_forecast,
@@ -62,7 +75,34 @@ STREAMS = (
     stock.start_stock_alerts,
 )
 
-_OPTION_TYPES = {str: str, str | None: str, int: int, date: date.fromisoformat}
+
+def _number(text: str) -> Decimal:
+    if not math.isfinite(float(text)):
+        raise ValueError(f"{text} is not finite")
+    return Decimal(text)
+
+
+def _scenarios(text: str) -> list[Scenario]:
+    entries = (entry.split("=") for entry in text.split(","))
+    return [Scenario(name, *map(_number, values.split(":"))) for name, values in entries]
+
+
+def _factors(text: str) -> dict[str, Decimal]:
+    return {name: _number(value) for name, value in (entry.split("=") for entry in text.split(","))}
+
+
+# How a parameter of each type is read from an option, and how its value is written.
+_OPTION_TYPES = {
+    str: (str, "TEXT"),
+    str | None: (str, "TEXT"),
+    int: (int, "N"),
+    float | None: (lambda text: float(_number(text)), "NUMBER"),
+    Decimal | None: (_number, "NUMBER"),
+    date: (date.fromisoformat, "YYYY-MM-DD"),
+    date | None: (date.fromisoformat, "YYYY-MM-DD"),
+    Sequence[Scenario]: (_scenarios, "NAME=LABOUR:CONTINGENCY:WASTE,..."),
+    Mapping[str, Decimal]: (_factors, "NAME=FACTOR,..."),
+}
 
 
 def reports() -> list[Callable]:
@@ -146,11 +186,13 @@ def _add_command(names, function: Callable, run: Callable) -> argparse.ArgumentP
     )
     command.set_defaults(function=function, run=run)
     for name, parameter in inspect.signature(function).parameters.items():
-        if parameter.annotation in _OPTION_TYPES:
+        if parameter.annotation not in (SparkSession, StreamOptions):
+            read, form = _OPTION_TYPES[parameter.annotation]
             required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=_OPTION_TYPES[parameter.annotation],
+                type=read,
+                metavar=form,
                 required=required,
                 default=None if required else parameter.default,
                 help=None if required else "default: %(default)s",

@@ -6,11 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.models import attrition_risk, demand_forecast, repeat_purchase, segments
+from tallyframe.models import (
+    attrition_risk,
+    demand_forecast,
+    project_overrun,
+    repeat_purchase,
+    segments,
+)
 from tallyframe.plans.output import plain_numbers
 from tallyframe.sources.extracts import PERIOD_END, read_extract, read_extracts
 from tallyframe.sources.store import Replace, Store
-from tallyframe.sources.workspace import output_folder
+from tallyframe.sources.workspace import output_folder, staging
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +27,7 @@ LAST_QUARTER = date(2024, 4, 1)
 LAST_FORTNIGHT = date(2024, 6, 17)
 
 
+@staging()
 def attrition_risk_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = LAST_YEAR
 ) -> DataFrame:
@@ -30,6 +37,7 @@ def attrition_risk_model(
     return _publish(scores, attrition_risk.evaluate, output_dir).drop("pay_position")
 
 
+@staging()
 def repeat_purchase_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = LAST_QUARTER
 ) -> DataFrame:
@@ -38,6 +46,7 @@ def repeat_purchase_model(
     return _publish(scores, repeat_purchase.evaluate, output_dir)
 
 
+@staging()
 def product_demand_forecast(
     spark: SparkSession,
     input_dir: str,
@@ -50,6 +59,16 @@ def product_demand_forecast(
     return _publish(forecast, demand_forecast.evaluate, output_dir)
 
 
+@staging()
+def project_overrun_warning(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = LAST_YEAR
+) -> DataFrame:
+    """Score the risk of ending over budget for projects begun in the half-year from the cut-off."""
+    scores = project_overrun.overrun_risk(read_extract(spark, input_dir, "cost_lines"), cut_off)
+    return _publish(scores, project_overrun.evaluate, output_dir)
+
+
+@staging()
 def customer_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = PERIOD_END
 ) -> DataFrame:

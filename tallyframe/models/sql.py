@@ -30,3 +30,14 @@ SELECT customer_id, (DATE '2024-06-30' - max(order_date))::INT AS recency_days,
        count(DISTINCT order_id) AS orders, sum(amount)::DOUBLE AS revenue
 FROM {SALES} WHERE order_date <= '2024-06-30' GROUP BY 1
 """
+
+NEW_PROJECTS = """
+WITH projects AS (
+    SELECT project_id, max(budget) AS allowed, min(spend_date) AS started FROM cost_lines GROUP BY 1
+)
+SELECT project_id,
+       coalesce(sum(base_estimate) FILTER (spend_date < started + 28), 0) / allowed AS early_share,
+       (coalesce(sum(base_estimate) FILTER (spend_date IS NOT NULL), 0) > allowed)::INT AS overran
+FROM cost_lines JOIN projects USING (project_id)
+WHERE allowed > 0 AND started BETWEEN '2023-07-01' AND '2023-12-31' GROUP BY project_id, allowed
+"""

@@ -32,11 +32,12 @@ def growth_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_period_comparison(
-    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END, start: date | None = None
 ) -> DataFrame:
-    """The year's KPIs so far against the same number of days before it."""
+    """The KPIs from `start`, by default 1 January, to `as_of` against as many days before."""
     orders, items = read_extracts(spark, data_dir, *SALES)
-    sales, period = facts.order_sales(orders, items), periods.year_to_date(as_of)
+    period = (start, as_of) if start else periods.year_to_date(as_of)
+    sales = facts.order_sales(orders, items)
     return plain_numbers(periods.kpi_period_comparison(orders, sales, *period))
 
 

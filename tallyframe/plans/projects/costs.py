@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import week_number, week_start
+from tallyframe.functions.rounding import percent
+from tallyframe.functions.text import plain_label
 from tallyframe.functions.values import or_zero
+from tallyframe.operators.ordered import with_running_totals
 from tallyframe.operators.periods import fill_periods
+from tallyframe.sources.workspace import checkpointed, staged
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ def project_scenario_costs(
     """
     if not scenarios:
         raise ValueError("at least one scenario is needed")
-    cost_type, estimate = F.lower(F.trim("cost_type")), F.col("base_estimate")
+    cost_type, estimate = plain_label("cost_type"), F.col("base_estimate")
     projects = (
         cost_lines.where(F.col("project_id").isNotNull())
         .groupBy("project_id")
@@ -98,6 +102,39 @@ def project_budget_overruns(cost_lines: DataFrame) -> DataFrame:
     )
 
 
+def project_overrun_by_cost_type(cost_lines: DataFrame) -> DataFrame:
+    """For projects that were ever over budget, how much of the excess each type of cost added.
+
+    Lines count in order of date and id. A line is charged with the change that it makes to the
+    spend beyond the budget, so the types' overruns add up to the project's final excess.
+    """
+    lines = cost_lines.where(F.col("project_id").isNotNull())
+    budgets = staged(lines.groupBy("project_id").agg(F.max("budget").alias("budget")).dropna())
+    dated = lines.where(F.col("spend_date").isNotNull()).drop("budget", "change_orders")
+    running = with_running_totals(
+        dated, ["spend_date", "line_id"], {"spend": "base_estimate", "lines": F.lit(1)}, ["project_id"]
+    )
+
+    def excess(spend: Column) -> Column:
+        return F.greatest(spend - F.col("budget"), F.lit(0))
+
+    after, amount = F.col("running_spend"), or_zero("base_estimate")
+    change = excess(after) - F.when(F.col("running_lines") > 1, excess(after - amount)).otherwise(0)
+    types = checkpointed(
+        running.join(budgets, "project_id")
+        # Grouping on the bare join key would stop Spark from splitting a huge project's lines.
+        .groupBy(F.struct("project_id", plain_label("cost_type").alias("cost_type")).alias("key"))
+        .agg(
+            F.sum(amount).alias("spend"),
+            F.sum(change).alias("overrun"),
+            percent(F.sum(change), F.max(excess(F.col("total_spend")))).alias("overrun_pct"),
+            F.min(F.when(change > 0, F.col("spend_date"))).alias("first_over_date"),
+        )
+        .select("key.*", "spend", "overrun", "overrun_pct", "first_over_date")
+    )
+    return types.join(types.dropna(subset="first_over_date"), "project_id", "left_semi")
+
+
 def _costed(scenario: Scenario) -> Column:
     adjusted = F.col("base_total") + F.col("labour") * (scenario.labour_multiplier - 1)
     cost = adjusted * (1 + scenario.contingency)

@@ -17,3 +17,9 @@ def project_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects that went over budget, and the week in which it happened."""
     cost_lines = read_extract(spark, data_dir, "cost_lines")
     return plain_numbers(costs.project_budget_overruns(cost_lines))
+
+
+def project_overrun_by_cost_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types of cost took each project over its budget, and from when."""
+    cost_lines = read_extract(spark, data_dir, "cost_lines")
+    return plain_numbers(costs.project_overrun_by_cost_type(cost_lines))

@@ -1,5 +1,7 @@
 """The project reports in plain SQL."""
 
+from tallyframe.plans.sql_terms import percent
+
 PROJECT_SCENARIO_COSTS = """
 WITH scenarios(scenario, multiplier, contingency, waste) AS (
     VALUES ('optimistic', 0.92, 0.05, 0.03), ('base', 1.00, 0.10, 0.05),
@@ -46,3 +48,27 @@ SELECT project_id, min(week_start) FILTER (budget_left < 0) AS first_week_over,
        -min(budget_left) AS peak_overrun, -last(budget_left ORDER BY week_start) AS final_overrun
 FROM ({PROJECT_CUMULATIVE_SPEND}) GROUP BY 1 HAVING min(budget_left) < 0
 """
+
+PROJECT_OVERRUN_BY_COST_TYPE = f"""
+WITH budgets AS (SELECT project_id, max(budget) AS allowed FROM cost_lines GROUP BY 1),
+lines AS (
+    SELECT *, coalesce(base_estimate, 0) AS amount,
+           greatest(sum(amount) OVER in_turn - allowed, 0) AS excess
+    FROM cost_lines JOIN budgets USING (project_id)
+    WHERE spend_date IS NOT NULL AND allowed IS NOT NULL
+    WINDOW in_turn AS (PARTITION BY project_id ORDER BY spend_date, line_id)
+), changes AS (
+    SELECT *, excess - lag(excess, 1, 0) OVER (PARTITION BY project_id ORDER BY spend_date, line_id)
+              AS change
+    FROM lines QUALIFY max(excess) OVER (PARTITION BY project_id) > 0
+), types AS (
+    SELECT project_id, coalesce(lower(trim(cost_type, ' ')), 'unknown') AS cost_type,
+           sum(amount) AS spent, sum(change) AS added,
+           min(spend_date) FILTER (change > 0) AS first_over_date,
+           sum(sum(change)) OVER (PARTITION BY project_id) AS final
+    FROM changes GROUP BY 1, 2
+)
+SELECT project_id, cost_type, spent::DOUBLE AS spend, added::DOUBLE AS overrun,
+       {percent("added", "final")} AS overrun_pct, first_over_date
+FROM types
+"""

@@ -87,11 +87,16 @@ def stock_cover(
 
 
 def reorder_alerts(
-    orders: DataFrame, items: DataFrame, products: DataFrame, as_of: date
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    as_of: date,
+    demand_days: int = DEMAND_DAYS,
+    cover_days: int = COVER_DAYS,
 ) -> DataFrame:
     """`stock_cover` as a work list: the most urgent status first, then the lowest stock."""
     urgency = F.array_position(F.lit(list(STOCK_STATUSES)), F.col("stock_status"))
-    cover = stock_cover(orders, items, products, as_of)
+    cover = stock_cover(orders, items, products, as_of, demand_days, cover_days)
     return cover.orderBy(urgency, "stock_on_hand", "product_id")
 
 

@@ -67,10 +67,16 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(buyers.customer_cohort_retention(orders))
 
 
-def reorder_alerts(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+def reorder_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PERIOD_END,
+    demand_days: int = inventory.DEMAND_DAYS,
+    cover_days: int = inventory.COVER_DAYS,
+) -> DataFrame:
     """Stock cover of every stocked product, most urgent first."""
     tables = read_extracts(spark, data_dir, *SALES, "products")
-    return plain_numbers(inventory.reorder_alerts(*tables, as_of))
+    return plain_numbers(inventory.reorder_alerts(*tables, as_of, demand_days, cover_days))
 
 
 def slow_movers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

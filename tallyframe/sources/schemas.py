@@ -48,6 +48,17 @@ SCHEMAS = {
         line_id BIGINT, project_id BIGINT, cost_type STRING, spend_date DATE,
         base_estimate DECIMAL(10,2), budget DECIMAL(14,2), change_orders DECIMAL(14,2)
     """,
+    "stock_log": """
+        entry_id BIGINT, product_id BIGINT, logged_at TIMESTAMP_NTZ, kind STRING, units INT
+    """,
+    "store_plans": """
+        plan_id BIGINT, startup_cost DECIMAL(10,2), capital DECIMAL(10,2),
+        monthly_fixed_cost DECIMAL(10,2), ramp_pct ARRAY<INT>
+    """,
+    "store_plan_lines": """
+        line_id BIGINT, plan_id BIGINT, category STRING, source STRING, monthly_units INT,
+        unit_price DECIMAL(10,2), unit_cost DECIMAL(10,2), unit_freight DECIMAL(10,2)
+    """,
 }
 
 

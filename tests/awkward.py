@@ -141,6 +141,24 @@ class AwkwardTables:
             allowances = self.pick(None, None, "30", "999999999999.99"), self.pick(None, "0.50")
             yield FIRST_ID + n, self.maybe(self.key(30)), kind, *spend, *allowances
 
+    def stock_log(self):
+        for n in range(250):
+            kind = self.pick(*["count"] * 3, *["delivery"] * 5, "Count", None)
+            units = self.maybe(self.pick(-4, 0, 7, 60, 2**31 - 1))
+            yield FIRST_ID + n, self.key(30), self.time(self.pick(30, 150, 400)), kind, units
+
+    def store_plans(self):
+        for n in range(12):
+            ramp = [self.maybe(self.pick(0, 35, 75, 130, -5)) for _ in range(self.pick(0, 5, 48))]
+            yield FIRST_ID + n, *[self.maybe(self.pick(*MONEY)) for _ in range(3)], self.maybe(ramp)
+
+    def store_plan_lines(self):
+        for n in range(90):
+            labels = self.pick(*CATEGORIES, "Unknown"), self.pick("Sea", "sea ", "road", None)
+            units = self.maybe(self.pick(0, -1, 1, 3, 50))
+            amounts = [self.maybe(self.pick(*MONEY[:count])) for count in (9, 7, 4)]
+            yield FIRST_ID + n, self.maybe(self.key(12)), *labels, units, *amounts
+
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
     tables = AwkwardTables(seed)

@@ -1,6 +1,6 @@
 """Models are judged on outcomes that they did not see, and must not depend on them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from tallyframe.models import sql
 from tallyframe.models.classification import ranking_quality
 from tallyframe.sources.store import Store
 from tests.helpers import assert_matches_sql, by_key, frame, read_rows, values, write_table
+from tests.rows import cost_line
 from tests.statistics import area_under_roc
 
 KNOWN_COLUMNS = {
@@ -19,6 +20,7 @@ KNOWN_COLUMNS = {
     models.repeat_purchase_model: sql.BUYERS_AT_CUT_OFF,
     models.product_demand_forecast: sql.BASELINE_AND_ACTUAL_DEMAND,
     models.customer_segments: sql.BUYER_MEASURES,
+    models.project_overrun_warning: sql.NEW_PROJECTS,
 }
 
 LEARNED_RANGES = {
@@ -124,3 +126,22 @@ def test_segments_are_settled_tight_and_repeatable(spark, sample_dir, tmp_path):
     copy_orders_before(date(2024, 7, 1), sample_dir, tmp_path)
     again = models.customer_segments(spark, str(tmp_path))
     assert by_key(again, "customer_id", "segment") == by_key(result, "customer_id", "segment")
+
+
+def test_overrun_risk_beats_the_early_share_without_seeing_the_future(spark, tmp_path):
+    draw, lines, known = np.random.default_rng(3), [], []
+    for project in range(1500):
+        start, pace = date(2022, 7, 1) + timedelta(int(draw.integers(540))), draw.uniform(0.1, 0.5)
+        for day in [0, *draw.integers(120, size=draw.poisson(120 * pace)).tolist()]:
+            amount, dated = round(draw.lognormal(6.5, 1), 2), start + timedelta(day)
+            lines.append(cost_line("labour", amount, dated, project_id=project, budget=40_000))
+            known += lines[-1:] if day < 28 or dated < models.LAST_YEAR else []
+    write_table(tmp_path / "all", "cost_lines", lines)
+    write_table(tmp_path / "known", "cost_lines", known[::-1])
+    result = models.project_overrun_warning(spark, f"{tmp_path}/all", f"{tmp_path}/out")
+    reported = by_key(Store(spark, f"{tmp_path}/out").read("evaluation"), "ranking", "auc")
+    assert reported["model"] > reported["early_share"]
+    scores = result.toPandas()
+    assert ((scores.risk - scores.overran) ** 2).mean() < 0.95 * scores.overran.var(ddof=0)
+    blind = models.project_overrun_warning(spark, f"{tmp_path}/known")
+    assert by_key(blind, "project_id", "risk") == by_key(result, "project_id", "risk")

@@ -6,7 +6,7 @@ from tallyframe import cli
 from tallyframe.sources.store import Store
 from tallyframe.streaming.tickets import read_support_kpis
 from tests.helpers import values, write_table
-from tests.rows import employee, ticket
+from tests.rows import cost_line, employee, item, order, product, sale, ticket
 
 
 @pytest.mark.parametrize("kind", ["report", "job", "stream"])
@@ -41,3 +41,34 @@ def test_a_stream_catches_up_in_batches_and_stops(spark, tmp_path):
     cli.main(f"stream support_kpis {folders} --files-per-batch 1 --state-partitions 2".split())
     assert values(read_support_kpis(spark, f"{tmp_path}/out"), "tickets") == [4]
     assert Store(spark, f"{tmp_path}/out").version == 3
+
+
+def test_planning_assumptions_are_options(spark, tmp_path):
+    discounted = sale("P2", discount_pct=0.5, week_no=2)
+    tables = {
+        "cost_lines": [cost_line("labour", 100)],
+        "retail_export": [sale("P1"), sale("P3", discount_pct=0.2), discounted],
+        "products": [product(1, stock_on_hand=20)],
+        "shop_orders": [order(1, "2024-06-01"), order(2, "2024-06-20")],
+        "order_items": [item(1, quantity=60), item(2, quantity=30)],
+        "store_plans": [(1, 0, 0, 0, None)],
+        "store_plan_lines": [(1, 1, "tea", "sea", 10, 3, 1, 0)],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path, name, rows)
+
+    def run(command, *columns):
+        kind, name = command.split()[:2]
+        source = "--data-dir" if kind == "report" else "--input-dir"
+        cli.main([*command.split(), source, str(tmp_path), "--output-dir", f"{tmp_path}/out"])
+        return values(Store(spark, f"{tmp_path}/out").read(name), *columns)
+
+    assert run("job project_scenario_costs --scenarios dear=2:0.1:0", "grand_total") == [220]
+    assert run("job store_break_even --sales-factors half=0.5 --months 1", "profit") == [10]
+    season = "--budget 50.25 --first-week 50 --last-week 3"
+    assert ("P2", 50.25) in run(f"report seasonal_restock_budget {season}", "product_id", "budget_eur")
+    assert run("report discount_ceilings --min-margin 0.9", "max_discount_percent") == [0]
+    assert run("report reorder_alerts --cover-days 19", "stock_status") == ["OK"]
+    assert run("report reorder_alerts --cover-days 20", "stock_status") == ["⚡ LOW — MONITOR"]
+    compared = run("report kpi_period_comparison --start 2024-06-16", "current_value", "prior_value")
+    assert compared[0] == (300, 600)

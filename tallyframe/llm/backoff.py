@@ -27,7 +27,8 @@ class Words:
     def __init__(self, documents: pa.Table) -> None:
         texts = Texts.of(documents["text"]).lowered()
         runs = texts.runs()
-        self.hashes, self.offsets, self.rows = texts.hashes(runs), runs.offsets, owners(runs.offsets)
+        self.hashes, self.offsets = texts.hashes(runs), runs.offsets
+        self.rows = owners(runs.offsets)
         self.learnt = documents["learnt"].to_numpy()[self.rows]
 
     def ngrams(self, order: int) -> Occurrences:

@@ -14,10 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.frames import Columns, annotate
-from tallyframe.llm.markup import ARTICLE, BLOCK_KINDS, FURNITURE, LINK, MAIN, Token, tokens
+from tallyframe.llm.markup import (
+    ARTICLE,
+    BLOCK_KINDS,
+    FURNITURE,
+    LINK,
+    MAIN,
+    NAMED_CONTENT,
+    Token,
+    tokens,
+)
 from tallyframe.llm.texts import Texts
 
-# A token lies inside or outside the page's article or main element, or the page has neither.
+# A token lies inside or outside the element that marks the content, or the page has none.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 # The share of tokens that are taken for content before any page is seen, and that belief's weight.
 PRIOR_BY_PLACE = {INSIDE: 0.95, OUTSIDE: 0.02}
@@ -42,7 +51,7 @@ def learn_weights(pages: DataFrame, label: str | None = None) -> Weights:
     """The score of each (place, kind) of token, from all labelled pages.
 
     The column `label` holds a page's main text, with blank lines between blocks. Without one, the
-    pages that have an article or main element label themselves by it. Unlabelled pages are skipped,
+    pages that mark their content by an element label themselves. Unlabelled pages are skipped,
     and with none at all the priors remain. Only two counts per weight are collected.
     """
 
@@ -122,9 +131,7 @@ def _features(page: Sequence[Token]) -> list[tuple[str, str, int]]:
 
     A link that follows other words of its block counts as running text, not as navigation.
     """
-    zones = {zone for _, zone, text in page if not zone & FURNITURE and text.strip()}
-    landmark = next((flag for flag in (ARTICLE, MAIN) if any(zone & flag for zone in zones)), 0)
-    features, in_sentence = [], False
+    landmark, features, in_sentence = _landmark(page), [], False
     for kind, zone, text in page:
         place, size = (INSIDE if zone & landmark else OUTSIDE) if landmark else UNMARKED, 1
         in_sentence = in_sentence and kind not in BLOCK_KINDS
@@ -140,6 +147,21 @@ def _features(page: Sequence[Token]) -> list[tuple[str, str, int]]:
     return features
 
 
+def _landmark(page: Sequence[Token]) -> int:
+    """The flag of the element that says where the content is, or 0.
+
+    A mere class name is believed only if a third of the running text lies under it.
+    """
+    sizes = Counter()
+    for _, zone, text in page:
+        if text and not zone & (FURNITURE | LINK):
+            sizes[zone] += len(text.strip())
+    for flag, least in ((ARTICLE, 0), (MAIN, 0), (NAMED_CONTENT, sizes.total() / 3)):
+        if sum(size for zone, size in sizes.items() if zone & flag) > least:
+            return flag
+    return 0
+
+
 def _word_count(text: str) -> int:
     """Scripts that are written without spaces count a word for every ten characters."""
     words = text.split()

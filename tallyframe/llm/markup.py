@@ -36,16 +36,18 @@ FURNITURE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     """
     ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget
+    byline comment comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion disqus foot footer gdpr masthead menu meta modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply responses share sharing
+    side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget
     """.split()
 )
+# Words by which they name an element that may hold the article.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this describes a state or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has is no tag with without".split())
 
-HIDDEN, FURNITURE, LINK, MAIN, ARTICLE = 1, 2, 4, 8, 16
+HIDDEN, FURNITURE, LINK, MAIN, ARTICLE, NAMED_CONTENT = 1, 2, 4, 8, 16, 32
 
 
 class Token(NamedTuple):
@@ -95,8 +97,8 @@ def tokens(html: str) -> Iterator[Token]:
 
 def _zone(name: str, attributes: str, zone: int) -> int:
     """The flags of an element, given those of its parent."""
-    values = {key: "".join(forms) for key, *forms in ATTRIBUTE.findall(attributes.lower())}
-    style = values.get("style", "").replace(" ", "")
+    values = {key.lower(): "".join(forms) for key, *forms in ATTRIBUTE.findall(attributes)}
+    style = values.get("style", "").lower().replace(" ", "")
     if name in INVISIBLE or "hidden" in values or "display:none" in style:
         return zone | HIDDEN
     if name == "main" or values.get("role") == "main":
@@ -104,11 +106,13 @@ def _zone(name: str, attributes: str, zone: int) -> int:
     words = set()
     if values and name not in ("html", "body"):
         for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            parts = re.findall("[a-z]+", label)
+            parts = [part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
             words.update(parts if QUALIFIERS.isdisjoint(parts[:1]) else ())
-    heads_page = (name == "header" or "header" in words) and not zone & ARTICLE
+    heads_page = (name == "header" or "header" in words) and not zone & (ARTICLE | MAIN)
     if heads_page or name in FURNITURE_ELEMENTS or not FURNITURE_WORDS.isdisjoint(words):
         return zone | FURNITURE
     if name == "article" and not zone & FURNITURE:
         return zone | ARTICLE
+    if not CONTENT_WORDS.isdisjoint(words):
+        zone |= NAMED_CONTENT
     return zone | LINK if name == "a" and "href" in values else zone

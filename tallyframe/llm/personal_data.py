@@ -216,7 +216,7 @@ def _score(detector: Detector, before: Column, after: Column) -> Column:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of non-negative integers, by doubling: appending would be quadratic."""
+    """Running sums or maxima of non-negative integers, by doubling; appending is quadratic."""
 
     def doubled(partial: Column, stride: Column) -> Column:
         return F.when(stride >= F.size(partial), partial).otherwise(

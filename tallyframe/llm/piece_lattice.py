@@ -110,7 +110,7 @@ def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     """The state at every boundary on the best path from state 0 to state 0.
 
-    Neighbouring matrices are multiplied level by level, and the states are filled in on the way down.
+    Neighbours are multiplied level by level, and the states are filled in on the way down.
     """
     if len(matrices) == 1:
         return [0, 0]
@@ -150,5 +150,7 @@ def _read_model(path: Path) -> dict:
         "model": model.SerializeToString(),
         "ids": ids,
         "joined": {piece[at : at + 2] for piece in ids for at in range(len(piece) - 1)},
-        "surfaces": pa.array([surface(piece, cut) for cut in ("", prefix) for piece in model.pieces]),
+        "surfaces": pa.array(
+            [surface(piece, cut) for cut in ("", prefix) for piece in model.pieces]
+        ),
     }

@@ -118,7 +118,7 @@ def starter_samples(documents: DataFrame, max_documents: int = 1000) -> DataFram
     """Labelled samples for users who have none, from at most `max_documents` documents.
 
     Ordinary samples are the documents' own words, identifiers put together from them and from
-    `NAME_WORDS`, rulers and numbers. Secrets are drawn from the `KEY_ALPHABETS`, seeded by the text.
+    `NAME_WORDS`, rulers and numbers. Secrets are drawn from `KEY_ALPHABETS`, seeded by the text.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

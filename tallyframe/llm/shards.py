@@ -41,7 +41,7 @@ SHARD_FILES = {
 
 
 class Shards(NamedTuple):
-    """A stored table of (`shard`, `documents`) and its length, which is also that of the buckets."""
+    """A stored table of (`shard`, `documents`) and its length; there are as many buckets."""
 
     rows: DataFrame
     count: int
@@ -102,7 +102,8 @@ def corpus_counts(shards: Shards, find: Callable[[pa.Table], Occurrences]) -> Da
                 yield pa.record_batch({**address, **lists})
 
     def answer(questions: pa.Table) -> pa.Table:
-        (keys, offsets), (counts, _) = from_lists(questions["keys"]), from_lists(questions["counts"])
+        keys, offsets = from_lists(questions["keys"])
+        counts, _ = from_lists(questions["counts"])
         entries, _ = dense_ranks(keys)
         count_table = np.bincount(entries, counts).astype(np.int64)
         answers = answered(questions, count_table[entries], offsets)
@@ -123,7 +124,8 @@ def addressed(shard: int, buckets: np.ndarray) -> tuple[dict[str, np.ndarray], n
 
 def answered(questions: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
     """The rows of `ANSWERS` for a bucket's rows of questions."""
-    return questions.select(["shard", "bucket"]).append_column("answers", to_lists(answers, offsets))
+    address = questions.select(["shard", "bucket"])
+    return address.append_column("answers", to_lists(answers, offsets))
 
 
 def with_answers(

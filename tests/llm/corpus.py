@@ -16,7 +16,8 @@ LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int | str, count: int) -> str:
     chance = random.Random(seed)
     drawn = ("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(count))
-    return "".join(word + chance.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for word in drawn).strip()
+    spaced = (word + chance.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for word in drawn)
+    return "".join(spaced).strip()
 
 
 def edited(text: str, seed: int | str, changes: int) -> str:

@@ -13,7 +13,9 @@ def brute_force(rows, order=3, learns=lambda doc_id: True):
     def counted(parts):
         sizes = range(order + 1)
         return Counter(
-            tuple(parts[at : at + size]) for at in range(len(parts)) for size in sizes[: len(parts) - at + 1]
+            tuple(parts[at : at + size])
+            for at in range(len(parts))
+            for size in sizes[: len(parts) - at + 1]
         )
 
     corpus = Counter()

@@ -34,6 +34,8 @@ def test_articles_with_and_without_landmarks(spark):
     cases = {
         MARKED: ARTICLE,
         PLAIN: ARTICLE,
+        f"<div id=storyBody>{BODY}</div><div><p>{SECOND}</div>": ARTICLE,
+        f"<h1 class=post-title>A title</h1><p>{FIRST}": f"A title\n\n{FIRST}",
         None: "",
         "": "",
         "no  markup": "no markup",

@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 def brute_force(rows, width):
     def shingles(text):
         parts = words(text)
-        return {tuple(parts[at : at + width]) for at in range(max(1, len(parts) - width + 1))} - {()}
+        starts = range(max(1, len(parts) - width + 1))
+        return {tuple(parts[at : at + width]) for at in starts} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     classes = {doc_id: doc_id for doc_id, _ in rows}
@@ -23,7 +24,9 @@ def brute_force(rows, width):
         if shared and 100 * shared >= 80 * (len(left) + len(right) - shared):
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if known == high else known for doc_id, known in classes.items()}
-    return [(doc_id, len(held), classes[doc_id], classes[doc_id] == doc_id) for doc_id, held in sets]
+    return [
+        (doc_id, len(held), classes[doc_id], classes[doc_id] == doc_id) for doc_id, held in sets
+    ]
 
 
 def numbered(first, last):
@@ -77,14 +80,21 @@ def crowded_corpus():
 @pytest.mark.parametrize("search", [Search(), Search(leaf_size=8, max_depth=3, recall=0.99999)])
 def test_matches_brute_force(spark, search):
     rows = crowded_corpus()
-    assert_same_rows(duplicate_classes(documents(spark, rows), search).collect(), brute_force(rows, 5))
+    assert_same_rows(
+        duplicate_classes(documents(spark, rows), search).collect(), brute_force(rows, 5)
+    )
 
 
 def test_the_forest_finds_every_link_without_the_first_pass(spark, monkeypatch):
     first_pass = near_duplicates._first_pass_tiles
-    monkeypatch.setattr(near_duplicates, "_first_pass_tiles", lambda *args: first_pass(*args).limit(0))
-    rows, search = crowded_corpus(), Search(leaf_size=12, max_depth=3, recall=0.99999, cell_shingles=2000)
-    assert_same_rows(duplicate_classes(documents(spark, rows), search).collect(), brute_force(rows, 5))
+    monkeypatch.setattr(
+        near_duplicates, "_first_pass_tiles", lambda *args: first_pass(*args).limit(0)
+    )
+    rows = crowded_corpus()
+    search = Search(leaf_size=12, max_depth=3, recall=0.99999, cell_shingles=2000)
+    assert_same_rows(
+        duplicate_classes(documents(spark, rows), search).collect(), brute_force(rows, 5)
+    )
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -43,9 +43,13 @@ def spans_of(found):
 
 def test_core_kinds_match_brute_force(spark):
     chance = random.Random(1)
-    parts = ["a@b.c", "@", ".", "_", " ", "-", "+", "é😀", "\n", "1.2.3.4", "256", "007", "+1 (555) "]
+    parts = [
+        "a@b.c", "@", ".", "_", " ", "-", "+", "é😀", "\n", "1.2.3.4", "256", "007", "+1 (555) "
+    ]
     parts += ["4111 1111 1111 1111", "378282246310005", "555-0100", "x"]
-    texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(600))]
+    texts = [
+        *ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(600))
+    ]
     given = documents(spark, ((1, text) for text in texts)).withColumn("spans", F.lit(0))
     assert spans_of(find_personal_data(given, CORE_DETECTORS)) == list(map(brute_force, texts))
 
@@ -65,7 +69,8 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         None: None,
     }
     found = find_personal_data(documents(spark, enumerate(cases)))
-    assert values(found.select(redacted(F.col("text"), F.col("spans")).alias("t"))) == [*cases.values()]
+    rewritten = found.select(redacted(F.col("text"), F.col("spans")).alias("text"))
+    assert values(rewritten) == list(cases.values())
     assert [span.score for span in found.collect()[9].spans] == [0.5, 0.7, 0.7]
     assert not re.search("Python|Arrow|Pandas|Exchange", executed_plan(found))
 

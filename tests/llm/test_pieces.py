@@ -43,10 +43,14 @@ def test_chunks_encode_like_whole_texts(spark, lattice, chunk_chars):
 
 
 def test_any_ids_decode_like_the_library(spark, lattice):
-    lists = [[], [1, 272, 2], [0, 272], [259, 272], [229, 153, 272], [35, 272], [1, 1, 28705, 272], [2]]
+    lists = [
+        [], [1, 272, 2], [0, 272], [259, 272], [229, 153, 272], [35, 272], [1, 1, 28705, 272], [2]
+    ]
     given = frame(spark, "ids array<int>", [(ids,) for ids in [*lists, None]]).coalesce(1)
     model = whole_text_model()
-    assert values(given.select(decoded("ids", lattice))) == [*(model.decode(ids) for ids in lists), ""]
+    assert values(given.select(decoded("ids", lattice))) == [
+        *(model.decode(ids) for ids in lists), ""
+    ]
 
 
 def test_an_empty_table_has_no_tokens(spark, lattice):

@@ -17,7 +17,8 @@ def spoiled(seed):
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
-    features, offsets, labels = chance.normal(size=(9, 4)), np.array([0, 1, 5, 9]), np.array([0, 1, 1])
+    features = chance.normal(size=(9, 4))
+    offsets, labels = np.array([0, 1, 5, 9]), np.array([0, 1, 1])
     network = train(features, offsets, labels, steps=5, width=4)
 
     def loss():
@@ -32,7 +33,8 @@ def test_gradients_match_finite_differences():
 
 def test_attention_finds_the_passage_that_spoils_a_held_out_document(spark):
     rows = [(seed, spoiled(seed) if seed % 2 else prose(seed, 640)) for seed in range(1, 121)]
-    labels = [(seed, 1 - seed % 2) for seed in range(1, 81)] + [(1, 1), (2, 1), (90, None), (None, 0)]
+    labels = [(seed, 1 - seed % 2) for seed in range(1, 81)]
+    labels += [(1, 1), (2, 1), (90, None), (None, 0)]
     given = documents(spark, rows)
     network = fit_quality_model(given, frame(spark, LABELS, labels), 70, max_passages=600)
     for row in score_quality(given.where("doc_id > 80"), network).collect():
@@ -47,5 +49,6 @@ def test_attention_finds_the_passage_that_spoils_a_held_out_document(spark):
 def test_without_labels_everything_scores_one_half(spark):
     nothing = documents(spark, [])
     network = fit_quality_model(nothing, frame(spark, LABELS, []))
-    assert values(score_quality(documents(spark, [(1, "a"), (2, None)]), network), "score") == [0.5] * 2
+    scored = score_quality(documents(spark, [(1, "a"), (2, None)]), network)
+    assert values(scored, "score") == [0.5, 0.5]
     assert score_quality(nothing, network).collect() == []

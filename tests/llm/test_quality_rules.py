@@ -14,13 +14,18 @@ def brute_force(rows):
         lines = [line for line in (text or "").split("\n") if words(line)]
         windows = list(zip(parts, parts[1:], parts[2:]))
         seen = Counter(windows)
-        repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+        repeated = {
+            at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)
+        }
         symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-        yield doc_id, len(parts), len("".join(parts)), symbols, len(lines) - len(set(lines)), len(repeated)
+        duplicates = len(lines) - len(set(lines))
+        yield doc_id, len(parts), len("".join(parts)), symbols, duplicates, len(repeated)
 
 
 def test_measurements_match_brute_force(spark):
-    texts = [*ODD_TEXTS, "a b c x a b c", "a b", "c a b c", "l\n l\nl\r\nl", "<#> " * 9, prose(1, 90_000)]
+    texts = [
+        *ODD_TEXTS, "a b c x a b c", "a b", "c a b c", "l\n l\nl\r\nl", "<#> " * 9, prose(1, 90_000)
+    ]
     rows = [*enumerate(texts), (None, "a b"), (3, "x")]
     ledger = rules.rule_ledger(documents(spark, rows).withColumn("n_words", F.lit("many")))
     assert_same_rows(values(ledger, "doc_id", *rules.MEASUREMENTS[:5]), brute_force(rows))
@@ -35,7 +40,9 @@ def test_policies_and_ablations_read_only_the_bits(spark):
     assert values(rules.apply_policy(ledger), "kept") == [True, False, False, False, False]
     assert values(rules.apply_policy(ledger, rules.BASE_POLICY), "kept") == [True] * 3 + [False] * 2
     table = rules.ablations(ledger, [rules.PROSE_POLICY])
-    found = by_key(table, "rule", "n_kept", "n_failed", "n_regained", "words_regained", "implied_rules")
+    found = by_key(
+        table, "rule", "n_kept", "n_failed", "n_regained", "words_regained", "implied_rules"
+    )
     assert found["capitals"] == (1, 2, 1, 200, capitals)
     assert found["symbols"] == (1, 1, 0, 0, capitals | symbols)
     assert found["too_short"] == (1, 2, 2, 3, short)

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 
 from tallyframe.llm import queries
+from tallyframe.llm.__main__ import main
 from tests.helpers import assert_same_rows, by_key, read_rows, values
 from tests.llm import (
     test_backoff,
@@ -50,7 +51,9 @@ def test_language_model(spark, sample_dir, rows):
 
 def test_verdicts(spark, sample_dir, rows):
     found = queries.quality_verdicts(spark, sample_dir).collect()
-    expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in test_quality_rules.brute_force(rows)]
+    expected = [
+        (*row, row[1] < 50 or 2 * row[5] > row[1]) for row in test_quality_rules.brute_force(rows)
+    ]
     assert_same_rows([row[:7] for row in found], expected)
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     judged = [row for row in found if row.doc_id in labels and not row.base_failed]
@@ -102,3 +105,8 @@ def test_quality_scores_on_held_out_labels(spark, sample_dir):
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held, _ in found)
     right = [labels[doc_id] == guess for doc_id, held, guess in found if held and doc_id in labels]
     assert sum(right) >= 0.97 * len(right)
+
+
+def test_the_command_line_writes_a_query(spark, sample_dir, rows, tmp_path):
+    main(["quality_verdicts", "--data-dir", sample_dir, "--output-dir", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(rows)

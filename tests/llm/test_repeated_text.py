@@ -17,9 +17,9 @@ def brute_force(rows, length=50):
         for at in range(len(raw) - length + 1):
             first.setdefault(raw[at : at + length], doc_id)
     for doc_id, raw in texts:
-        removed = bytearray(len(raw))
+        removed, rank = bytearray(len(raw)), math.inf if doc_id is None else doc_id
         for at in range(len(raw) - length + 1):
-            if first.get(raw[at : at + length], math.inf) < (math.inf if doc_id is None else doc_id):
+            if first.get(raw[at : at + length], math.inf) < rank:
                 removed[at : at + length] = b"\1" * length
         spans = [match.span() for match in re.finditer(b"\1+", removed)]
         kept = bytes(byte for byte, gone in zip(raw, removed) if not gone)
@@ -33,15 +33,23 @@ def removals(frame, **options):
 
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     shared = "0123456789" * 4 + "abcdefghé"
-    rows = [(2, f"<{shared}>"), (1, shared), (3, f"({shared[1:]})"), (4, shared[:25]), (5, shared[25:])]
-    found = {row[0]: row[2:] for row in removals(documents(spark, rows).withColumn("shard", F.lit(1)))}
+    rows = [
+        (2, f"<{shared}>"), (1, shared), (3, f"({shared[1:]})"), (4, shared[:25]), (5, shared[25:])
+    ]
+    found = {
+        row[0]: row[2:] for row in removals(documents(spark, rows).withColumn("shard", F.lit(1)))
+    }
     assert found[2] == (50, [(1, 51)], b"<>")
     assert [found[doc_id][0] for doc_id in (1, 3, 4, 5)] == [0, 0, 0, 0]
 
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"hot_count": 3, "shard_bytes": 9000}, {"length": 7, "hot_count": 9, "shard_bytes": 20_000}],
+    [
+        {},
+        {"hot_count": 3, "shard_bytes": 9000},
+        {"length": 7, "hot_count": 9, "shard_bytes": 20_000},
+    ],
 )
 def test_matches_brute_force(spark, options):
     base, notice = prose("base", 200), prose("notice", 15)

@@ -11,8 +11,12 @@ from tallyframe.llm.secret_scan import find_secrets, fit_log_ratios, starter_sam
 from tests.helpers import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PLAIN_RULES = {
+    "assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
+}
 
 
 def brute_force(text):
@@ -33,9 +37,13 @@ def log_ratios(spark):
 
 def test_known_forms_match_brute_force(spark, log_ratios):
     chance = random.Random(1)
-    parts = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "é😀", "AKIA", "ABCD1234" * 2]
+    parts = [
+        "Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "é😀", "AKIA", "ABCD1234" * 2
+    ]
     parts += ["abcdef012345", "x", "\n"]
-    texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(900))]
+    texts = [
+        *ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(900))
+    ]
     texts.append(prose(1, 100_000) + " token=abcdef " + "0" * 100_000)
     given = documents(spark, ((None, text) for text in texts)).withColumn("redacted", F.lit(0))
     found = values(find_secrets(given, log_ratios), "spans")

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from decimal import Decimal
 from typing import Any
@@ -78,8 +78,9 @@ def _project_scenarios(revisions: dict) -> list[Scenario]:
     scenarios = {scenario.name: scenario for scenario in SCENARIOS}
     for name, given in revisions.items():
         changes = {key: _amount(value) for key, value in given.items()}
-        known = scenarios.get(name)
-        scenarios[name] = replace(known, name=name, **changes) if known else Scenario(name, **changes)
+        known = asdict(scenarios[name]) if name in scenarios else {}
+        known.pop("name", None)
+        scenarios[name] = Scenario(name, **(known | changes))
     return list(scenarios.values())
 
 

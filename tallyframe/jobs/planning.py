@@ -42,7 +42,8 @@ def planning_what_if_job(
     cost_lines, plans, lines = read_extracts(
         spark, input_dir, "cost_lines", "store_plans", "store_plan_lines"
     )
-    mix, sales = staged(store_product_mix(plans, lines)), with_margins(clean_retail(spark, input_dir))
+    mix = staged(store_product_mix(plans, lines))
+    sales = with_margins(clean_retail(spark, input_dir))
 
     def reports(given: Assumptions) -> dict[str, Callable[[], DataFrame]]:
         days = {"demand_days": given.demand_days, "cover_days": given.cover_days}
@@ -67,7 +68,9 @@ def planning_what_if_job(
     publish_reports(store, reports(revised) | extras)
     steps = {name: partial(compare, name, run) for name, run in reports(Assumptions()).items()}
     figures = list(concurrently(spark, steps).values())
-    return spark.createDataFrame(figures, "report STRING, default_value DOUBLE, revised_value DOUBLE")
+    return spark.createDataFrame(
+        figures, "report STRING, default_value DOUBLE, revised_value DOUBLE"
+    )
 
 
 def _headline(report: str) -> Column:

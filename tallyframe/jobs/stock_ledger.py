@@ -16,7 +16,7 @@ from tallyframe.sources.workspace import output_folder, staged, staging
 def stock_ledger_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = PERIOD_END
 ) -> DataFrame:
-    """Publish and return every product's monthly stock ledger; unusable log rows are quarantined."""
+    """Publish and return every product's monthly stock ledger, and quarantine bad log rows."""
     store = Store(spark, output_folder(spark, output_dir))
     log, products, orders, items = read_extracts(
         spark, input_dir, "stock_log", "products", "shop_orders", "order_items"

@@ -55,7 +55,11 @@ def _projects(cost_lines: DataFrame, cut_off: date) -> DataFrame:
     return (
         cost_lines.where(F.col("project_id").isNotNull())
         .groupBy("project_id", day)
-        .agg(F.sum("base_estimate").alias("spend"), F.count("*").alias("lines"), budget.alias("budget"))
+        .agg(
+            F.sum("base_estimate").alias("spend"),
+            F.count("*").alias("lines"),
+            budget.alias("budget"),
+        )
         # This window runs over daily totals, so the calendar bounds it.
         .withColumn("started", F.min(day).over(Window.partitionBy("project_id")))
         .groupBy("project_id", "started")

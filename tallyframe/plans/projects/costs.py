@@ -111,9 +111,8 @@ def project_overrun_by_cost_type(cost_lines: DataFrame) -> DataFrame:
     lines = cost_lines.where(F.col("project_id").isNotNull())
     budgets = staged(lines.groupBy("project_id").agg(F.max("budget").alias("budget")).dropna())
     dated = lines.where(F.col("spend_date").isNotNull()).drop("budget", "change_orders")
-    running = with_running_totals(
-        dated, ["spend_date", "line_id"], {"spend": "base_estimate", "lines": F.lit(1)}, ["project_id"]
-    )
+    amounts = {"spend": "base_estimate", "lines": F.lit(1)}
+    running = with_running_totals(dated, ["spend_date", "line_id"], amounts, ["project_id"])
 
     def excess(spend: Column) -> Column:
         return F.greatest(spend - F.col("budget"), F.lit(0))

@@ -93,7 +93,9 @@ def _monthly_flows(log: DataFrame, sales: DataFrame, counts: DataFrame) -> DataF
     deliveries = log.where(F.col("kind") == DELIVERY).select(
         "product_id", F.col("logged_at").alias("at"), F.col("units").alias("delivered")
     )
-    sold = sales.select("product_id", F.col("loaded_at").alias("at"), F.col("quantity").alias("sold"))
+    sold = sales.select(
+        "product_id", F.col("loaded_at").alias("at"), F.col("quantity").alias("sold")
+    )
     net = or_zero("delivered").cast("long") - or_zero("sold")
     return (
         deliveries.unionByName(sold, allowMissingColumns=True)

@@ -183,7 +183,8 @@ WITH moves AS (
     WHERE kind IN ('count', 'delivery') AND units IS NOT NULL
     UNION ALL SELECT product_id, loaded_at, 'sale', NULL, -quantity::INT FROM {SALES}
 ), numbered AS (
-    SELECT *, row_number() OVER in_turn AS turn, count(*) FILTER (kind = 'count') OVER in_turn AS era
+    SELECT *, row_number() OVER in_turn AS turn,
+           count(*) FILTER (kind = 'count') OVER in_turn AS era
     FROM moves SEMI JOIN products USING (product_id) WHERE moment < DATE '2024-07-01'
     WINDOW in_turn AS (PARTITION BY product_id ORDER BY moment, kind = 'count', entry_id)
 ), levels AS (

@@ -27,7 +27,9 @@ def store_product_mix(plans: DataFrame, lines: DataFrame) -> DataFrame:
     A percentage is null unless the revenue that it is taken of is positive.
     """
     sources = checkpointed(
-        lines.groupBy("plan_id", *[plain_label(name).alias(name) for name in ("category", "source")])
+        lines.groupBy(
+            "plan_id", *[plain_label(name).alias(name) for name in ("category", "source")]
+        )
         .agg(*_monthly_amounts())
         .join(plans, "plan_id", "left_semi")
     )
@@ -56,9 +58,9 @@ def store_break_even(
 ) -> DataFrame:
     """Each plan's profit and cash per scenario and month, with its milestones on every row.
 
-    Sales follow the plan's ramp, and are full where that is silent. A store breaks even in its first
-    month without a loss, and has paid back once its profits cover the start-up cost. `daily_target`
-    is the revenue a day that covers the fixed costs. Amounts are exact until they are shown.
+    Sales follow the plan's ramp, and are full where that is silent. A store breaks even in its
+    first month without a loss, and has paid back once its profits cover the start-up cost.
+    `daily_target` is the revenue a day that covers the fixed costs. Amounts are rounded only once.
     """
     if months < 1 or not sales_factors:
         raise ValueError("at least one scenario and one month are needed")

@@ -36,7 +36,9 @@ def test_unmapped_values_become_null(spark):
 
 
 def test_title_case_agrees_with_python(spark):
-    words = ["".join(letters) for size in range(5) for letters in product("aZéÖß -3茶_&", repeat=size)]
+    words = [
+        "".join(letters) for size in range(5) for letters in product("aZéÖß -3茶_&", repeat=size)
+    ]
     assert apply(spark, "STRING", text.title_case, [*words, None]) == [*map(str.title, words), None]
 
 

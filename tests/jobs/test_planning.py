@@ -54,7 +54,8 @@ def test_a_ledger_with_ties_a_quiet_month_and_a_stop(spark, tmp_path):
     write_table(tmp_path, "order_items", [item(n, quantity=n) for n in range(1, 5)])
     with stopped_at_commit():
         stock_ledger.stock_ledger_job(spark, str(tmp_path), f"{tmp_path}/out")
-    assert sorted(values(stock_ledger.stock_ledger_job(spark, str(tmp_path), f"{tmp_path}/out"))) == [
+    ledger = stock_ledger.stock_ledger_job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(values(ledger)) == [
         (1, "2024-04", 50, 10, 2, 0, 58),
         (1, "2024-05", 58, 0, 0, 0, 58),
         (1, "2024-06", 58, 0, 7, -14, 37),
@@ -104,11 +105,15 @@ def test_an_overrun_is_charged_to_the_lines_that_made_it(spark):
 
 def test_a_revision_moves_only_the_reports_that_use_it(spark, sample_dir, tmp_path):
     def total(expression, statement):
-        return pytest.approx(run_sql(f"SELECT {expression} FROM ({statement})", sample_dir)[1][0][0])
+        return pytest.approx(
+            run_sql(f"SELECT {expression} FROM ({statement})", sample_dir)[1][0][0]
+        )
 
     revisions = {"store_scenarios": {"pessimistic": 0.7}, "restock_budget": 1234.56}
     (tmp_path / "a.json").write_text(json.dumps(revisions))
-    result = planning.planning_what_if_job(spark, sample_dir, f"{tmp_path}/a.json", f"{tmp_path}/out")
+    result = planning.planning_what_if_job(
+        spark, sample_dir, f"{tmp_path}/a.json", f"{tmp_path}/out"
+    )
     final = "sum(cumulative_profit) FILTER (month_no = 36)"
     growth = "sum(current_value - prior_value) FILTER (kpi = 'revenue')"
     assert by_key(result, "report", "default_value", "revised_value") == {
@@ -123,7 +128,8 @@ def test_a_revision_moves_only_the_reports_that_use_it(spark, sample_dir, tmp_pa
     }
     store = Store(spark, f"{tmp_path}/out")
     assert len(store.tables) == 7
-    assert sum(values(store.read("seasonal_restock_budget"), "budget_eur")) == pytest.approx(1234.56)
+    parts = values(store.read("seasonal_restock_budget"), "budget_eur")
+    assert sum(parts) == pytest.approx(1234.56)
 
 
 @pytest.mark.parametrize(

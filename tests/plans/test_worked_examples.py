@@ -115,7 +115,9 @@ EXPECTED = {
     ],
     dashboard.category_scorecard: [("Books", 50, 62.5, 8, 0), ("Toys", 30.01, 37.5, 60, 66.7)],
     dashboard.category_mix: [("Books", 1, 50, 62.5, 62.5), ("Toys", 2, 30.01, 37.5, 100)],
-    dashboard.sku_leaderboard: [(2, 1, "Product 2", 50, 8, 100), (1, 2, "Product 1", 30.01, 60, 60)],
+    dashboard.sku_leaderboard: [
+        (2, 1, "Product 2", 50, 8, 100), (1, 2, "Product 1", 30.01, 60, 60)
+    ],
     dashboard.inventory_status_panel: [
         (1, "SKU-1", "Product 1", "alert", "⚠ Reorder", "5 / 5 rp"),
         (2, "SKU-2", "Product 2", "warn", "⚡ Low", "7 / 5 rp"),
@@ -213,7 +215,9 @@ def test_broken_rules_are_counted_independently(spark, folder):
 
 def test_the_ceiling_is_where_the_fitted_margin_meets_the_minimum(spark, tmp_path):
     export = [rows.sale("P1"), rows.sale("P2", discount_pct=0.5)]
-    ceilings = retail.discount_ceilings(spark, write_tables(tmp_path, {"retail_export": export}), 0.5)
+    ceilings = retail.discount_ceilings(
+        spark, write_tables(tmp_path, {"retail_export": export}), 0.5
+    )
     assert_same_rows(ceilings.collect(), [("Tea", 2, 60.0, 50.0, 12.5)])
 
 
@@ -241,7 +245,9 @@ def test_a_sale_leaves_the_moving_sum_on_day_90(spark, tmp_path):
 
 
 def test_absurd_cells_stop_no_retail_report(spark, tmp_path):
-    export = [rows.sale("P1", units_sold=2**62), rows.sale("P2", discount_pct=1e21, category="Salt")]
+    export = [
+        rows.sale("P1", units_sold=2**62), rows.sale("P2", discount_pct=1e21, category="Salt")
+    ]
     folder = write_tables(tmp_path, {"retail_export": export})
     assert retail.retail_features(spark, folder).count() == 2
     summary = retail.retail_category_summary(spark, folder)

@@ -66,9 +66,12 @@ def test_planning_assumptions_are_options(spark, tmp_path):
     assert run("job project_scenario_costs --scenarios dear=2:0.1:0", "grand_total") == [220]
     assert run("job store_break_even --sales-factors half=0.5 --months 1", "profit") == [10]
     season = "--budget 50.25 --first-week 50 --last-week 3"
-    assert ("P2", 50.25) in run(f"report seasonal_restock_budget {season}", "product_id", "budget_eur")
+    parts = run(f"report seasonal_restock_budget {season}", "product_id", "budget_eur")
+    assert ("P2", 50.25) in parts
     assert run("report discount_ceilings --min-margin 0.9", "max_discount_percent") == [0]
     assert run("report reorder_alerts --cover-days 19", "stock_status") == ["OK"]
     assert run("report reorder_alerts --cover-days 20", "stock_status") == ["⚡ LOW — MONITOR"]
-    compared = run("report kpi_period_comparison --start 2024-06-16", "current_value", "prior_value")
+    compared = run(
+        "report kpi_period_comparison --start 2024-06-16", "current_value", "prior_value"
+    )
     assert compared[0] == (300, 600)

@@ -6,10 +6,10 @@ and what they need from other slices comes from a table of at most two rows per
 is bounded by the number of shuffle partitions, whatever the size of the data, and is broadcast.
 
 `order` must not have ties within a group: end it with an id. Finding the bounds of the slices takes
-an extra pass, so checkpoint input that is costlier than a scan.
+an extra pass, so checkpoint input that is costlier than a scan or an aggregate's last step.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,38 +27,40 @@ def with_running_totals(
     order: Sequence[ColumnOrName],
     amounts: Mapping[str, ColumnOrName],
     keys: Sequence[str] = (),
+    needed: Callable[[Column, Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Add `running_<name>`, the sum up to and including the row, and `total_<name>` of its group.
 
     Null amounts count as 0. An amount of `lit(1)` gives the row number and the group's size.
+
+    `needed` may rule out a slice's piece of a large group before it is sorted. It gets the first
+    amount's sum before the piece, up to the end of the piece, and over the whole group.
     """
-    sliced = _sliced(rows, keys, order)
+    sliced, slices = _sliced(rows, keys, order)
     sums = {name: F.sum(or_zero(amount)) for name, amount in amounts.items()}
+    carried = _sums_of_split_groups(sliced, keys, sums)
+    pieces = _join_to_pieces(sliced, carried, keys)
+    if needed:
+        first = next(iter(sums))
+        before, whole = or_zero(f"_before_{first}"), F.col(f"_whole_{first}")
+        through = before + F.col(f"_sum_{first}")
+        pieces = pieces.where(whole.isNull() | needed(before, through, whole))
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totalled = _one_task_each(sliced).withColumns(
-        {f"running_{name}": total.over(so_far) for name, total in sums.items()}
-        | {f"total_{name}": total.over(whole_piece) for name, total in sums.items()}
-    )
-    carried = _sums_of_split_groups(sliced, keys, sums)
-    return (
-        _join_to_pieces(totalled, carried, keys)
-        .withColumns(
-            {f"running_{n}": F.col(f"running_{n}") + or_zero(f"_before_{n}") for n in sums}
-            | {f"total_{n}": F.coalesce(f"_whole_{n}", f"total_{n}") for n in sums}
-        )
-        .drop(_SLICE, *carried.columns)
-    )
+    running = {f"running_{n}": sums[n].over(so_far) + or_zero(f"_before_{n}") for n in sums}
+    totals = {f"total_{n}": F.coalesce(f"_whole_{n}", sums[n].over(whole_piece)) for n in sums}
+    totalled = _one_task_each(pieces, slices).withColumns(running | totals)
+    return totalled.drop(_SLICE, *carried.columns)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add `name`: the `value` of the group's previous row in ascending `order`, or null."""
-    sliced = _sliced(rows, keys, order)
+    sliced, slices = _sliced(rows, keys, order)
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    lagged = _one_task_each(sliced).withColumns(
+    lagged = _one_task_each(sliced, slices).withColumns(
         {name: F.lag(value).over(in_piece), "_opens": F.row_number().over(in_piece) == 1}
     )
     handed_over = (
@@ -115,8 +117,8 @@ def sorted_lists(
     Sorting and joining are spread over the slices, and only the finished pieces of a list meet. The
     list must still fit into one value, 2 GB at most; beyond that use `sorted_list_pages`.
     """
-    sliced = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
-    pieces = _one_task_each(sliced).groupBy(_SLICE, *keys).agg(*_listing(text, separator))
+    sliced, slices = _sliced(rows.select(*keys, text, row_id), keys, [text, row_id])
+    pieces = _one_task_each(sliced, slices).groupBy(_SLICE, *keys).agg(*_listing(text, separator))
     filled_piece = F.when(F.col("entries") > 0, F.struct(_SLICE, "listed"))
     in_order = F.sort_array(F.collect_list(filled_piece))["listed"]
     return pieces.groupBy(*keys).agg(
@@ -124,23 +126,25 @@ def sorted_lists(
     )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows with the number of their slice."""
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, int]:
+    """The rows with the number of their slice, and how many slices there are."""
     # The bounds come from a sample, so it takes the checkpoint to make all readers agree on them.
     ranges = rows.repartitionByRange(*keys, *order)
-    return checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, sliced.rdd.getNumPartitions()
 
 
-def _one_task_each(sliced: DataFrame) -> DataFrame:
+def _one_task_each(sliced: DataFrame, slices: int) -> DataFrame:
     """Hashing the slice numbers would leave some tasks idle and give others several slices."""
-    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(slices, _SLICE)
+    return sliced.repartitionById(max(slices, 1), _SLICE)
 
 
 def _sums_of_split_groups(
     sliced: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """For each piece of a group that spans slices: the sums of earlier pieces and of all pieces."""
+    """For each piece of a group that spans slices: its sums, and those of earlier and all pieces."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -149,6 +153,7 @@ def _sums_of_split_groups(
         .select(
             F.struct(_SLICE, *keys).alias(_PIECE),
             F.count("*").over(group).alias("_pieces"),
+            *[f"_sum_{name}" for name in sums],
             *[F.sum(f"_sum_{name}").over(earlier).alias(f"_before_{name}") for name in sums],
             *[F.sum(f"_sum_{name}").over(group).alias(f"_whole_{name}") for name in sums],
         )

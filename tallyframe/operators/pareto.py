@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.values import flag
 from tallyframe.operators.ordered import with_running_totals
-from tallyframe.sources.workspace import checkpointed
 
 
 def abc_classify(
@@ -26,7 +25,7 @@ def abc_classify(
     """
     named = F.col(key).isNotNull()
     amounts = {"keys": flag(named), "value": F.when(named, F.col(value))}
-    ranked = with_running_totals(checkpointed(totals), [F.desc(value), key], amounts)
+    ranked = with_running_totals(totals, [F.desc(value), key], amounts)
     total = F.when(named & (F.col("total_value") != 0), F.col("total_value"))
     running = F.col("running_value")
     towards_total = F.when(total > 0, running).otherwise(-running)

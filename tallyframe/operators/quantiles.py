@@ -1,7 +1,8 @@
 """Exact quantiles that do not hold a group's values in one task.
 
 Spark's `percentile` gathers all distinct values of a group in one buffer. Here equal values are
-counted before the shuffle, and the counts are ranked by a distributed running total.
+counted before the shuffle and cut into slices of the value range. The slices' totals say which of
+them hold the wanted ranks, and only those are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,19 +17,14 @@ from tallyframe.sources.workspace import checkpointed
 
 def frequencies(rows: DataFrame, value: ColumnOrName, keys: Sequence[str] = ()) -> DataFrame:
     """The keys, each non-null `value` and its `frequency`, computed once."""
-    return checkpointed(
-        rows.select(*keys, as_column(value).alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("frequency"))
-    )
+    return checkpointed(_counted(rows, value, keys))
 
 
 def quantiles(
     rows: DataFrame, value: ColumnOrName, levels: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
     """One double per named level and group, interpolated at position `level * (n - 1)`."""
-    return quantiles_of_frequencies(frequencies(rows, value, keys), levels, keys)
+    return quantiles_of_frequencies(_counted(rows, value, keys), levels, keys)
 
 
 def quantiles_of_frequencies(
@@ -37,10 +33,24 @@ def quantiles_of_frequencies(
     """`quantiles` for a result of `frequencies`."""
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"quantile levels must be between 0 and 1, got {dict(levels)}")
-    ranked = with_running_totals(counted, ["value"], {"rows": "frequency"}, keys)
+
+    def holds_a_rank(before: Column, through: Column, size: Column) -> Column:
+        positions = F.array(*[(size - 1) * float(level) for level in levels.values()])
+        return F.exists(positions, lambda at: (before <= F.ceil(at)) & (through > F.floor(at)))
+
+    ranked = with_running_totals(counted, ["value"], {"rows": "frequency"}, keys, holds_a_rank)
     return ranked.groupBy(*keys).agg(*[_at(level).alias(name) for name, level in levels.items()])
 
 
+def _counted(rows: DataFrame, value: ColumnOrName, keys: Sequence[str]) -> DataFrame:
+    return (
+        rows.select(*keys, as_column(value).alias("value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("frequency"))
+    )
+
+
 def _at(level: float) -> Column:
     position = (F.col("total_rows") - 1) * float(level)
     value = F.col("value").cast("double")

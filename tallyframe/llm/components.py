@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.frames import stage
+from tallyframe.llm.frames import per_key, stage
 from tallyframe.sources.folders import ScratchFolder
 
 
@@ -43,7 +43,7 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 def _with_lowest(edges: DataFrame, end: str, how: str) -> DataFrame:
     """Each edge with the smallest parent of one of its ends."""
-    lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+    lowest = per_key(edges, "child", F.min("parent").alias("lowest"))
     return edges.join(lowest.withColumnRenamed("child", end), end, how)
 
 

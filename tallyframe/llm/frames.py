@@ -54,6 +54,16 @@ def annotate(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per key, in a form that can be joined back to rows with a hot key.
+
+    Grouping on the bare key would let the join reuse that partitioning, and Spark splits a skewed
+    join only if it shuffles both sides itself.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The rows of the at most `size` keys that hash lowest, whatever the partitioning."""
     lot = F.xxhash64(key)

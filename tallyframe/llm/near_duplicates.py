@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import blocks, offsets_of
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.frames import annotate, stage
+from tallyframe.llm.frames import annotate, per_key, stage
 from tallyframe.llm.shingles import (
     SIGNATURES,
     TOKEN_BYTES,
@@ -31,6 +31,7 @@ from tallyframe.llm.shingles import (
     least_agreement,
     sign,
 )
+from tallyframe.operators.dedup import keep_first
 from tallyframe.sources.folders import ScratchFolder
 from tallyframe.sources.workspace import scratch_folder
 
@@ -85,10 +86,8 @@ def duplicate_classes(documents: DataFrame, search: Search = Search()) -> DataFr
         signed = annotate(texts, ["text"], SIGNATURES, partial(sign, search.shingle_words))
         signed = stage(signed.drop("text"), scratch)
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        leaders = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("parent"))
-        led = linkable.join(leaders, "fingerprint").drop("fingerprint")
-        copies = led.where("parent < doc_id").select(F.col("doc_id").alias("child"), "parent")
-        sets = stage(led.where("parent = doc_id").drop("parent").distinct(), scratch)
+        sets = stage(keep_first(linkable, ["fingerprint"], ["doc_id"]), scratch)
+        copies = stage(_copies(linkable, sets), scratch)
 
         obvious = _links(_first_pass_tiles(sets, search), sets, texts, search, best_only=True)
         stars = connected_components(copies.unionByName(obvious), scratch)
@@ -105,6 +104,13 @@ def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> Dat
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def _copies(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from each document to the first one with the same set."""
+    members = signed.select("fingerprint", F.col("doc_id").alias("child"))
+    firsts = sets.select("fingerprint", F.col("doc_id").alias("parent"))
+    return members.join(firsts, "fingerprint").where("parent < child").drop("fingerprint")
+
+
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     joined = rows.join(stars.withColumnRenamed("child", "doc_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("parent", "doc_id")).drop("parent")
@@ -127,7 +133,7 @@ def _block(count: Column) -> Column:
 def _first_pass_tiles(sets: DataFrame, search: Search) -> DataFrame:
     """The top nodes of a few trees in random blocks, which overlap from one tree to the next."""
     members = sets.select("doc_id", F.explode(_top_nodes(range(FIRST_PASS_TREES))).alias("node"))
-    shared = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    shared = per_key(members, "node", F.count("*").alias("size")).where("size > 1")
     tile = F.xxhash64("node", _block(F.ceil(F.col("size") / search.leaf_size)))
     return members.join(shared, "node").select(
         "doc_id", tile.alias("tile"), F.col("doc_id").alias("side")
@@ -137,50 +143,51 @@ def _first_pass_tiles(sets: DataFrame, search: Search) -> DataFrame:
 def _leaves(sets: DataFrame, stars: DataFrame, search: Search, scratch: ScratchFolder) -> DataFrame:
     """Grow the forest level by level, and return the members of the nodes that stop branching.
 
-    A node within one component has nothing left to find. If a component has more than `leaf_size`
-    members in a node, they are `settled`, and only the `others` decide whether the node is small.
+    A node within one component has nothing left to find. If a component has most of a node and
+    more than `leaf_size` members, they are `settled`, and the `others` decide whether it is small.
     """
     trees = range(FIRST_PASS_TREES, FIRST_PASS_TREES + search.trees)
     members = _with_component(sets.select("doc_id", _top_nodes(trees).alias("nodes")), stars)
     members = members.select("doc_id", "component_id", F.explode("nodes").alias("node"))
-    largest, leaves = F.col("largest.count"), []
-    settled = F.when(largest > search.leaf_size, largest).otherwise(0)
+    signatures, leaves = sets.select("doc_id", "signature"), []
     for depth in range(1, search.max_depth + 1):
-        nodes = (
-            members.groupBy("node", "component_id")
-            .count()
-            .groupBy("node")
-            .agg(
-                F.sum("count").alias("size"),
-                F.struct(
-                    F.max("count").alias("count"), F.max_by("component_id", "count").alias("id")
-                ).alias("largest"),
-            )
-            .where(F.col("size") > largest)
-            .select(
-                "node",
-                settled.alias("settled"),
-                F.when(settled > 0, F.col("largest.id")).alias("settled_id"),
-                (F.col("size") - settled).alias("others"),
-            )
-        )
-        nodes = stage(nodes, scratch)
+        placed = stage(members.join(_mixed_nodes(members, search), "node"), scratch)
         branches = (F.col("others") > search.leaf_size) & F.lit(depth < search.max_depth)
-        leaves.append(members.join(nodes.where(~branches), "node"))
-        if nodes.where(branches).count() == 0:
+        leaves.append(placed.where(~branches))
+        if placed.where(branches).count() == 0:
             break
-        crowded = members.join(nodes.where(branches), "node", "left_semi")
-        members = stage(_branched(crowded, sets, search), scratch)
+        crowded = placed.where(branches)
+        signatures = stage(signatures.join(crowded, "doc_id", "left_semi"), scratch)
+        members = _branched(crowded, signatures, search)
     return reduce(DataFrame.unionByName, leaves)
 
 
-def _branched(members: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
+def _mixed_nodes(members: DataFrame, search: Search) -> DataFrame:
+    """The nodes that hold more than one component."""
+    is_settled = F.col("largest") > F.greatest(F.col("size") / 2, F.lit(search.leaf_size))
+    settled = F.when(is_settled, F.col("largest")).otherwise(0)
+    nodes = per_key(
+        members.groupBy("node", "component_id").count(),
+        "node",
+        F.sum("count").alias("size"),
+        F.max("count").alias("largest"),
+        F.max_by("component_id", "count").alias("largest_id"),
+    )
+    return nodes.where("size > largest").select(
+        "node",
+        settled.alias("settled"),
+        F.when(is_settled, F.col("largest_id")).alias("settled_id"),
+        (F.col("size") - settled).alias("others"),
+    )
+
+
+def _branched(members: DataFrame, signatures: DataFrame, search: Search) -> DataFrame:
     """The members in the children of their nodes. A node's hash decides which tokens it picks."""
     draw = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
     picks = F.sequence(F.lit(1), F.floor(search.fan_out + draw))
     path = F.xxhash64("node", "pick")
     return (
-        members.join(sets.select("doc_id", "signature"), "doc_id")
+        members.join(signatures, "doc_id")
         .withColumn("pick", F.explode(picks))
         .select("doc_id", "component_id", _child(path, F.pmod(path, F.lit(TOKENS))).alias("node"))
     )

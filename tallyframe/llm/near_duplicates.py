@@ -28,7 +28,6 @@ from tallyframe.llm.shingles import (
     TOKENS,
     candidate_cells,
     confirmed_links,
-    least_agreement,
     sign,
 )
 from tallyframe.operators.dedup import keep_first
@@ -36,6 +35,9 @@ from tallyframe.sources.folders import ScratchFolder
 from tallyframe.sources.workspace import scratch_folder
 
 FIRST_PASS_TREES = 3
+# The forest's first level branches on two tokens at once. In a large corpus most single shingles
+# recur by chance, and unrelated documents would fill the nodes.
+TOP_TOKENS = 2
 TILE_PAIRS = 1 << 21
 
 
@@ -64,9 +66,11 @@ class Search(NamedTuple):
     def trees(self) -> int:
         """How many independent trees reach the recall."""
         extra, sure = math.modf(self.fan_out)
-        lost = 1 - self.threshold
+        found = 1.0
         for _ in range(self.max_depth - 1):
-            lost = 1 - self.threshold * (1 - lost**sure * (1 - extra + extra * lost))
+            lost = 1 - self.threshold * found
+            found = 1 - lost**sure * (1 - extra + extra * lost)
+        lost = 1 - self.threshold**TOP_TOKENS * found
         return math.ceil(math.log(1 - self.recall) / math.log(lost)) if lost else 1
 
 
@@ -122,8 +126,14 @@ def _child(path: Column, position: Column) -> Column:
     return F.xxhash64(path, token)
 
 
-def _top_nodes(trees: range) -> Column:
-    return F.array(*(_child(F.lit(tree), F.lit(tree % TOKENS)) for tree in trees))
+def _top_nodes(trees: range, tokens: int) -> Column:
+    """A document's node in each tree after its first tokens."""
+
+    def node(tree: int) -> Column:
+        positions = range(tree * tokens, (tree + 1) * tokens)
+        return reduce(_child, (F.lit(position % TOKENS) for position in positions), F.lit(tree))
+
+    return F.array(*map(node, trees))
 
 
 def _block(count: Column) -> Column:
@@ -132,7 +142,7 @@ def _block(count: Column) -> Column:
 
 def _first_pass_tiles(sets: DataFrame, search: Search) -> DataFrame:
     """The top nodes of a few trees in random blocks, which overlap from one tree to the next."""
-    members = sets.select("doc_id", F.explode(_top_nodes(range(FIRST_PASS_TREES))).alias("node"))
+    members = sets.select("doc_id", F.explode(_top_nodes(range(FIRST_PASS_TREES), 1)).alias("node"))
     shared = per_key(members, "node", F.count("*").alias("size")).where("size > 1")
     tile = F.xxhash64("node", _block(F.ceil(F.col("size") / search.leaf_size)))
     return members.join(shared, "node").select(
@@ -147,7 +157,8 @@ def _leaves(sets: DataFrame, stars: DataFrame, search: Search, scratch: ScratchF
     more than `leaf_size` members, they are `settled`, and the `others` decide whether it is small.
     """
     trees = range(FIRST_PASS_TREES, FIRST_PASS_TREES + search.trees)
-    members = _with_component(sets.select("doc_id", _top_nodes(trees).alias("nodes")), stars)
+    tops = _top_nodes(trees, TOP_TOKENS)
+    members = _with_component(sets.select("doc_id", tops.alias("nodes")), stars)
     members = members.select("doc_id", "component_id", F.explode("nodes").alias("node"))
     signatures, leaves = sets.select("doc_id", "signature"), []
     for depth in range(1, search.max_depth + 1):
@@ -216,8 +227,8 @@ def _links(
     tiles: DataFrame, sets: DataFrame, texts: DataFrame, search: Search, best_only: bool
 ) -> DataFrame:
     """Spanning links among the members of each tile. A cell that many trees find is read once."""
-    agreement, cell_shingles = least_agreement(search.threshold), search.cell_shingles
-    width, threshold = search.shingle_words, Fraction(search.threshold).limit_denominator(10_000)
+    width, cell_shingles = search.shingle_words, search.cell_shingles
+    threshold = Fraction(search.threshold).limit_denominator(10_000)
 
     def confirm(cell: pa.Table) -> pa.Table:
         return confirmed_links(width, threshold, cell)
@@ -226,7 +237,7 @@ def _links(
         for batch in batches:
             lists = batch["members"]
             for part in blocks(offsets_of(lists.value_lengths().to_numpy() ** 2), TILE_PAIRS):
-                found = candidate_cells(lists[part], agreement, cell_shingles, best_only)
+                found = candidate_cells(lists[part], threshold, cell_shingles, best_only)
                 yield pa.record_batch({"ids": found})
 
     member = F.struct("side", "doc_id", "n_shingles", "sketch")

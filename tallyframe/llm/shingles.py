@@ -76,16 +76,16 @@ def least_agreement(threshold: float) -> int:
 
 
 def candidate_cells(
-    tiles: pa.ListArray, agreement: int, cell_shingles: int, best_only: bool
+    tiles: pa.ListArray, threshold: Fraction, cell_shingles: int, best_only: bool
 ) -> pa.ListArray:
-    """Compare the sketches of all members on different sides of each tile.
+    """Compare the sketches and sizes of all members on different sides of each tile.
 
     The result is lists of ids, such that every plausible pair is together in one list and no list
     has much more than `cell_shingles`. With `best_only`, a member keeps only its best partner.
     """
     members, tile = tiles.flatten(), owners(offsets_of(tiles.value_lengths().to_numpy()))
     ids, sizes = members.field("doc_id").to_numpy(), members.field("n_shingles").to_numpy()
-    left, right, equal = map(np.concatenate, zip(*_plausible_pairs(members, tile, agreement)))
+    left, right, equal = map(np.concatenate, zip(*_plausible_pairs(members, tile, threshold)))
     if best_only:
         order = sort_order(right * (TOKENS + 1) + TOKENS - equal)
         best = order[changes(right[order])]
@@ -121,10 +121,11 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _plausible_pairs(
-    members: pa.StructArray, tile: np.ndarray, agreement: int
+    members: pa.StructArray, tile: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Members are in order of side, so a member's partners are the rest after its own side."""
     sketches = Texts.of(members.field("sketch")).data.reshape(-1, TOKENS)
+    sizes, agreement = members.field("n_shingles").to_numpy(), least_agreement(float(threshold))
     sides = run_offsets(changes(tile) | changes(members.field("side").to_numpy()))
     firsts = np.repeat(sides[1:], np.diff(sides))
     partners = np.searchsorted(tile, tile, "right") - firsts
@@ -133,7 +134,9 @@ def _plausible_pairs(
         right = ranges(firsts[part], partners[part])
         same = sketches.take(left, axis=0) == sketches.take(right, axis=0)
         equal = same.view(np.uint8).sum(1, dtype=np.uint8)
-        close = equal >= agreement
+        close = np.flatnonzero(equal >= agreement)
+        smaller, larger = np.sort([sizes[left[close]], sizes[right[close]]], axis=0)
+        close = close[smaller * threshold.denominator >= larger * threshold.numerator]
         yield left[close], right[close], equal[close]
 
 

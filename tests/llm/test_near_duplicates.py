@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -102,7 +103,7 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_number_of_trees_follows_the_recall():
-    assert Search(max_depth=1, recall=0.999).trees == 5
+    assert Search(max_depth=1, recall=0.999).trees == math.ceil(math.log(0.001, 1 - 0.8**2))
     assert Search(recall=0.9).trees < Search().trees < Search(recall=0.9999).trees
     assert Search(threshold=1.0).trees == 1
 

@@ -75,11 +75,15 @@ def train(
     labels: np.ndarray,
     steps: int = 800,
     bags_per_step: int = 64,
+    instances_per_bag: int = 256,
     width: int = 16,
     rate: float = 0.02,
     decay: float = 1e-4,
 ) -> Network:
-    """Fit the network with Adam, repeatably. Without any bag it scores everything 0.5."""
+    """Fit the network with Adam, repeatably. Without any bag it scores everything 0.5.
+
+    Of a bag with more than `instances_per_bag`, each step sees another evenly spread selection.
+    """
     chance = np.random.default_rng(0)
 
     def drawn(*shape: int) -> np.ndarray:
@@ -100,8 +104,10 @@ def train(
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
     for step in range(1, steps + 1):
         bags = chance.integers(len(labels), size=bags_per_step)
-        batch = features[ranges(offsets[bags], sizes[bags])] - centre
-        slopes = gradients(network, batch, offsets_of(sizes[bags]), labels[bags])
+        taken = np.minimum(sizes[bags], instances_per_bag)
+        bag, shift = np.repeat(bags, taken), np.repeat(chance.integers(sizes[bags]), taken)
+        rows = offsets[bag] + (ranges(0, taken) * sizes[bag] + shift) // np.repeat(taken, taken)
+        slopes = gradients(network, features[rows] - centre, offsets_of(taken), labels[bags])
         stride = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for part, slope, mean, square in zip(network, slopes, means, squares):
             slope += decay * part

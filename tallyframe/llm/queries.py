@@ -65,6 +65,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each rule of each policy costs."""
+    ledger = quality_rules.rule_ledger(read_table(spark, data_dir, "documents"))
+    return quality_rules.ablations(ledger)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     lattice = load_lattice(spark, model_path)

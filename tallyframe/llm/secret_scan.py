@@ -189,7 +189,7 @@ def _log_probabilities(triples: np.ndarray) -> np.ndarray:
 
 def _samples(text: str, each: int = 10) -> Iterator[tuple[str, bool]]:
     chance = random.Random(text)
-    words = sorted(set(re.findall(r"(?<![\w+/-])[A-Z]?[a-z]{2,}(?![\w+/-])", text, re.ASCII)))
+    words = sorted(set(re.findall(r"(?<![\w+/-])[A-Z]?[a-z]{2,40}(?![\w+/-])", text, re.ASCII)))
     for word in chance.sample(words, min(len(words), 2 * each)):
         yield word, False
     yield chance.choice("-_+/0xX") * 8, False

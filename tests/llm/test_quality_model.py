@@ -31,6 +31,14 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-6 == pytest.approx(slopes.flat[0], abs=1e-6)
 
 
+def test_a_giant_bag_is_learnt_from_end_to_end():
+    features, offsets = np.zeros((200_002, 1)), np.array([0, 2, 200_002])
+    features[-20_000:] = 3
+    network = train(features, offsets, np.array([1, 0]), steps=100, bags_per_step=8)
+    small, giant = forward(network, features, offsets).scores
+    assert small > 0.9 and giant < 0.1
+
+
 def test_attention_finds_the_passage_that_spoils_a_held_out_document(spark):
     rows = [(seed, spoiled(seed) if seed % 2 else prose(seed, 640)) for seed in range(1, 121)]
     labels = [(seed, 1 - seed % 2) for seed in range(1, 81)]

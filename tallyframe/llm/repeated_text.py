@@ -54,7 +54,7 @@ from tallyframe.llm.texts import LOW_BYTES, Texts
 from tallyframe.sources.folders import ScratchFolder
 
 SEGMENTS = (
-    "shard long, bucket long, keys array<int>, ids array<long>, widths array<byte>, text binary"
+    "shard int, bucket int, keys array<int>, ids array<long>, widths array<byte>, text binary"
 )
 REMOVALS = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long, end:long>>, "
@@ -180,7 +180,7 @@ def remove_repeated_text(
 
     counts = stage(corpus_counts(shards, anchors), scratch, compression="zstd")
     segments = with_answers(shards, [counts], ask, SEGMENTS)
-    verdicts = segments.groupBy("bucket").applyInArrow(judge, ANSWERS)
+    verdicts = shards.grouped(segments, "bucket").applyInArrow(judge, ANSWERS)
     return with_answers(shards, [counts, verdicts], cut, REMOVALS)
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import (
@@ -21,6 +21,7 @@ from tallyframe.llm.arrays import (
     dense_ranks,
     frequencies,
     from_lists,
+    offsets_of,
     row_sums,
     run_offsets,
     to_lists,
@@ -29,7 +30,8 @@ from tallyframe.llm.frames import stage, text_blocks
 from tallyframe.sources.folders import ScratchFolder
 
 SHARD_BYTES = 4 << 20
-ANSWERS = "shard long, bucket long, answers array<long>"
+QUESTIONS = "shard int, bucket int, keys array<long>, counts array<int>"
+ANSWERS = "shard int, bucket int, answers array<long>"
 # Shards are large values that are compressed already; a row group holds only a few of them.
 SHARD_FILES = {
     "compression": "none",
@@ -46,6 +48,11 @@ class Shards(NamedTuple):
     rows: DataFrame
     count: int
 
+    def grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Rows by `shard` or `bucket`, dealt out in turn: hashing so few keys would be uneven."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(max(1, min(tasks, self.count)), number).groupBy(number)
+
 
 class Occurrences(NamedTuple):
     """Hashes found in a shard, the row of each, and whether it adds to the corpus counts."""
@@ -75,9 +82,13 @@ def pack_shards(documents: DataFrame, scratch: ScratchFolder | None, shard_bytes
         yield from map(_packed, waiting)
 
     packed = documents.mapInArrow(pack, "documents binary")
-    numbered = packed.withColumn("shard", F.monotonically_increasing_id())
-    stored = stage(numbered, scratch, **SHARD_FILES)
-    return Shards(stored, stored.count())
+    stored = stage(packed.withColumn("id", F.monotonically_increasing_id()), scratch, **SHARD_FILES)
+    # Such an id holds the task in its upper bits and the position within the task in the lower 33.
+    task, position = F.shiftright("id", 33).cast("int"), F.col("id") % (1 << 33)
+    sizes = dict(stored.groupBy(task).count().collect())
+    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
+    shard = F.get(F.expr(f"array({', '.join(map(str, firsts))})"), task) + position
+    return Shards(stored.select(shard.cast("int").alias("shard"), "documents"), int(firsts[-1]))
 
 
 def corpus_counts(shards: Shards, find: Callable[[pa.Table], Occurrences]) -> DataFrame:
@@ -109,17 +120,15 @@ def corpus_counts(shards: Shards, find: Callable[[pa.Table], Occurrences]) -> Da
         answers = answered(questions, count_table[entries], offsets)
         return answers.append_column("contributed", pa.array(row_sums(counts, offsets)))
 
-    return (
-        shards.rows.mapInArrow(ask, "shard long, bucket long, keys array<long>, counts array<int>")
-        .groupBy("bucket")
-        .applyInArrow(answer, f"{ANSWERS}, contributed long")
-    )
+    by_bucket = shards.grouped(shards.rows.mapInArrow(ask, QUESTIONS), "bucket")
+    return by_bucket.applyInArrow(answer, f"{ANSWERS}, contributed long")
 
 
 def addressed(shard: int, buckets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """For questions in bucket order: the address of each row, and the offsets of its questions."""
     offsets = run_offsets(changes(buckets))
-    return {"shard": np.full(len(offsets) - 1, shard), "bucket": buckets[offsets[:-1]]}, offsets
+    bucket = buckets[offsets[:-1]].astype(np.int32)
+    return {"shard": np.full_like(bucket, shard), "bucket": bucket}, offsets
 
 
 def answered(questions: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
@@ -147,8 +156,8 @@ def with_answers(
         table.select("shard", F.lit(topic).alias("topic"), "bucket", "answers")
         for topic, table in enumerate(tables)
     )
-    together = reduce(DataFrame.unionByName, labelled).groupBy("shard")
-    return shards.rows.groupBy("shard").cogroup(together).applyInArrow(joined, schema)
+    together = shards.grouped(reduce(DataFrame.unionByName, labelled), "shard")
+    return shards.grouped(shards.rows, "shard").cogroup(together).applyInArrow(joined, schema)
 
 
 def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:

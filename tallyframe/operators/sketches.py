@@ -87,6 +87,8 @@ def heavy_hitters(rows: DataFrame, value: str, share: float, slack: float) -> Da
         rows.withColumn("_merge_group", _merge_group())
         .groupBy("_merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, a task that has no rows would send a blank sketch, which cannot be merged.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias(value, "estimated_rows"), "total_rows")
         .where(F.col(value).isNotNull())

@@ -58,3 +58,12 @@ def test_rows_without_a_group_count_only_in_the_overall_percentiles(spark):
         "low": (50_000, approx(25_000, abs=6)),
         None: (100_000, approx(50_000, abs=11)),
     }
+
+
+def test_sketches_merge_across_empty_tasks_and_tables(spark, large_data_plans):
+    rows = spark.range(1, numPartitions=3).selectExpr("id AS x", "'only' AS kind")
+    assert values(heavy_hitters(rows, "x", share=0.5, slack=0.1)) == [(0, 1, 1)]
+    assert by_key(approx_percentiles(rows, "x", "kind", [50]), "kind", "x") == {"only": 0, None: 0}
+    nothing = rows.where("x < 0")
+    assert values(heavy_hitters(nothing, "x", share=0.5, slack=0.1)) == []
+    assert values(approx_percentiles(nothing, "x", "kind", [50])) == []

@@ -144,7 +144,7 @@ def _one_task_each(sliced: DataFrame, slices: int) -> DataFrame:
 def _sums_of_split_groups(
     sliced: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """For each piece of a group that spans slices: its sums, and those of earlier and all pieces."""
+    """For each piece of a group that spans slices: the sums of it, earlier and all pieces."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -1,14 +1,14 @@
-"""The lattice of a SentencePiece BPE model, cut into chunks that can be solved apart.
+"""The lattice of a SentencePiece model, cut into chunks that can be solved apart.
 
-A boundary state at a cut is a piece that could cover the character before it. A segmentation is
-the model's own exactly if each of its stretches re-encodes to itself, as long as consecutive
-stretches overlap by one piece. So a chunk's transfer matrix allows a pair of states if the merges
-lead from the one to the other, and the one finite max-plus path through all matrices is the
-encoding of the whole text. The merges inside a stretch are left to the SentencePiece library.
+A boundary state says where the piece before a cut ends. A chunk's transfer matrix holds the weight
+of the best path between each pair of states, and the best max-plus path through all matrices is
+the encoding of the whole text. The path inside a stretch is left to the SentencePiece library.
 """
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +20,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+# How far a unigram model scores an unknown character below its rarest piece.
+UNKNOWN_PENALTY = 10.0
 
 State = tuple[int, int]
 
 
-class Lattice:
+class Lattice(ABC):
     """The operations on normalised text. The model is loaded when a task first needs it."""
 
     def __init__(self, shared: Broadcast, prefix: str, longest: int) -> None:
@@ -46,45 +48,76 @@ class Lattice:
         return self._model.encode(stretch)
 
     def states(self, text: str, cut: int) -> list[State]:
-        """The (start, end) of the pieces that could cover the character before a cut."""
-        if cut in (0, len(text)):
-            return [(cut, cut)]
-        ids = self._shared.value["ids"]
-        return [
-            (start, end)
-            for start in range(cut - self.longest, cut)
-            for end in range(cut, start + self.longest + 1)
-            if end - start == 1 or text[start:end] in ids
-        ]
+        """The (start, end) of each way to cross a cut. The two ends of a text have one each."""
+        return [(cut, cut)] if cut in (0, len(text)) else self._crossings(text, cut)
 
     def transfer(self, text: str, entries: Sequence[State], exits: Sequence[State]) -> np.ndarray:
-        """Minus the tokens from each entry to each exit, up to a constant; -inf if there is no way.
+        """The weight from each entry to each exit, up to a constant; -inf if there is no way.
 
         No path matters between the first and the last gap that no piece can span, so only the
-        chunk's two ends are merged if it has such a gap.
+        chunk's two ends are encoded if it has such a gap.
         """
         joined = self._shared.value["joined"]
         inner = range(max(end for _, end in entries), min(start for start, _ in exits) + 1)
         first = next((at for at in inner if text[at - 1 : at + 1] not in joined), None)
         last = next((at for at in inner[::-1] if text[at - 1 : at + 1] not in joined), None)
-        merged = {}
-
-        def ids(start: int, end: int) -> list[int]:
-            if (start, end) not in merged:
-                merged[start, end] = self.merge(text[start:end])
-            return merged[start, end]
+        ids = cache(lambda start, end: self.merge(text[start:end]))
 
         def weight(entry: State, leave: State) -> float:
             if first is None:
                 path = ids(entry[0], leave[1])
             else:
                 path = ids(entry[0], first) + ids(last, leave[1])
-            head, tail = self._own_ids(text[slice(*entry)]), self._own_ids(text[slice(*leave)])
-            fits = path[: len(head)] == head and path[len(path) - len(tail) :] == tail
-            return len(head) - len(path) if fits else -np.inf
+            return self._weight(path, text[slice(*entry)], text[slice(*leave)])
 
         return np.array([[weight(entry, leave) for leave in exits] for entry in entries], float)
 
+    @abstractmethod
+    def _crossings(self, text: str, cut: int) -> list[State]:
+        """The states of a cut inside the text."""
+
+    @abstractmethod
+    def _weight(self, path: list[int], entry: str, leave: str) -> float:
+        """The weight of a stretch's ids, given the text of the states at its ends."""
+
+
+class UnigramLattice(Lattice):
+    """The encoding is the path with the highest sum of piece scores.
+
+    Every path has a gap between two pieces within one piece's length of a cut, so those positions
+    are the states. Among paths of equal score, the choice can depend on where the cuts lie.
+    """
+
+    def _crossings(self, text: str, cut: int) -> list[State]:
+        return [(at, at) for at in range(cut, cut + self.longest)]
+
+    def _weight(self, path: list[int], entry: str, leave: str) -> float:
+        return self._shared.value["scores"][path].sum()
+
+
+class MergeLattice(Lattice):
+    """The encoding is what the merges of a BPE model leave.
+
+    A state is a piece that could cover the character before a cut. A segmentation is the model's
+    own exactly if each of its stretches re-encodes to itself, as long as consecutive stretches
+    overlap by one piece. So a pair of states weighs minus its tokens if the merges lead from the
+    one to the other, and only one path through all chunks is finite.
+    """
+
+    def _crossings(self, text: str, cut: int) -> list[State]:
+        ids = self._shared.value["ids"]
+        return [
+            (start, end)
+            for start in range(cut - self.longest, cut)
+            for end in range(cut, start + self.longest + 1)
+            if end - start == 1 or text[start:end] in ids
+        ]
+
+    def _weight(self, path: list[int], entry: str, leave: str) -> float:
+        head, tail = self._own_ids(entry), self._own_ids(leave)
+        fits = path[: len(head)] == head and path[len(path) - len(tail) :] == tail
+        return len(head) - len(path) if fits else -np.inf
+
     def _own_ids(self, piece: str) -> list[int]:
         """One id, or the bytes of a character that is no piece."""
         ids = self._shared.value["ids"]
@@ -95,11 +128,12 @@ def load_lattice(spark: SparkSession, path: str | None = None) -> Lattice:
     """Broadcast a model, whose size is fixed by its number of pieces.
 
     `path` defaults to `MODEL_FILE` in the folder that TOKENIZER_DIR names. The model must be a
-    lossless one: BPE with byte fallback, no normalisation and no user-defined pieces.
+    lossless one: BPE or unigram with byte fallback, no normalisation and no user-defined pieces.
     """
     tables = _read_model(Path(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
     longest = max(map(len, tables["ids"]))
-    return Lattice(spark.sparkContext.broadcast(tables), tables["prefix"], longest)
+    kind = UnigramLattice if tables["is_unigram"] else MergeLattice
+    return kind(spark.sparkContext.broadcast(tables), tables["prefix"], longest)
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -126,7 +160,7 @@ def _read_model(path: Path) -> dict:
     model = ModelProto.FromString(path.read_bytes())
     training, rules, kind = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
     if (
-        training.model_type != training.BPE
+        training.model_type not in (training.BPE, training.UNIGRAM)
         or not training.byte_fallback
         or training.treat_whitespace_as_suffix
         or rules.precompiled_charsmap
@@ -134,7 +168,7 @@ def _read_model(path: Path) -> dict:
         or not rules.escape_whitespaces
         or any(piece.type in (kind.USER_DEFINED, kind.UNUSED) for piece in model.pieces)
     ):
-        raise ValueError(f"{path} is not a lossless BPE model")
+        raise ValueError(f"{path} is not a lossless BPE or unigram model")
     prefix, rules.add_dummy_prefix = SPACE if rules.add_dummy_prefix else "", False
 
     def surface(piece: ModelProto.SentencePiece, dropped: str) -> bytes:
@@ -145,7 +179,17 @@ def _read_model(path: Path) -> dict:
         return special.get(piece.type, ordinary).encode()
 
     ids = {piece.piece: at for at, piece in enumerate(model.pieces) if piece.type == kind.NORMAL}
+    unknown = min(model.pieces[at].score for at in ids.values()) - UNKNOWN_PENALTY
+
+    def score(piece: ModelProto.SentencePiece) -> float:
+        """An unknown character is charged to the first of its bytes."""
+        if piece.type == kind.BYTE:
+            return 0.0 if 0x80 <= surface(piece, "")[0] < 0xC0 else unknown
+        return piece.score
+
     return {
+        "is_unigram": training.model_type == training.UNIGRAM,
+        "scores": np.array([score(piece) for piece in model.pieces]),
         "prefix": prefix,
         "model": model.SerializeToString(),
         "ids": ids,

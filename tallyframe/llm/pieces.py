@@ -176,7 +176,7 @@ def _transfer_matrices(
             "number": chunk["number"],
             "entries": [end for _, end in entries],
             "exits": [end for _, end in exits],
-            "weights": lattice.transfer(text, entries, exits).astype(np.float32).tobytes(),
+            "weights": lattice.transfer(text, entries, exits).tobytes(),
         }
 
     for batch in filter(len, batches):
@@ -188,10 +188,7 @@ def _scan(matrices: pa.Table) -> pa.Table:
     matrices = matrices.sort_by("number")
     chunks = matrices.to_pylist()
     states = best_states(
-        [
-            np.frombuffer(chunk["weights"], np.float32).reshape(len(chunk["entries"]), -1)
-            for chunk in chunks
-        ]
+        [np.frombuffer(chunk["weights"]).reshape(len(chunk["entries"]), -1) for chunk in chunks]
     )
     return pa.table(
         {

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tallyframe.llm.piece_lattice import MODEL_FILE, load_lattice, max_plus
 from tallyframe.llm.pieces import decoded, encode_documents, with_verification
-from tests.helpers import assert_same_rows, frame, values
+from tests.helpers import assert_same_rows, by_key, frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -42,6 +43,27 @@ def test_chunks_encode_like_whole_texts(spark, lattice, chunk_chars):
     assert max(row.n_chunks for row in found) == (len(texts[-1]) + 1) // chunk_chars > 1
 
 
+def test_unigram_chunks_reach_the_best_score_of_the_whole_text(spark, tmp_path):
+    # The scores are made up. As multiples of 1/256 they add up without rounding.
+    chance = random.Random(5)
+    proto = ModelProto.FromString(whole_text_model().serialized_model_proto())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for piece in proto.pieces:
+        piece.score = -chance.randrange(512, 3072) / 256
+    path = tmp_path / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+    model, unigram = SentencePieceProcessor(model_file=str(path)), load_lattice(spark, str(path))
+
+    texts = [prose(2, 500), *ODD_TEXTS, "a" * 301, " " * 203, "ab" * 90, "😀𠀀字\n" * 40]
+    encoded = encode_documents(documents(spark, enumerate(texts)), unigram, 37)
+    found = by_key(with_verification(encoded, unigram), "doc_id", "token_ids", "restores")
+    for doc_id, text in enumerate(texts):
+        ids, restores = found[doc_id]
+        assert restores
+        assert sum(model.get_score(ids)) == sum(model.get_score(model.encode(text or "")))
+    assert found[0][0] == model.encode(texts[0]) != whole_text_model().encode(texts[0])
+
+
 def test_any_ids_decode_like_the_library(spark, lattice):
     lists = [
         [], [1, 272, 2], [0, 272], [259, 272], [229, 153, 272], [35, 272], [1, 1, 28705, 272], [2]

@@ -22,6 +22,7 @@ from tallyframe.llm.markup import (
     MAIN,
     NAMED_CONTENT,
     Token,
+    running_text,
     tokens,
 )
 from tallyframe.llm.texts import Texts
@@ -59,7 +60,7 @@ def learn_weights(pages: DataFrame, label: str | None = None) -> Weights:
         counts = Counter()
         for batch in batches:
             for html, wanted in zip(batch["html"], batch["wanted"]):
-                _count_page(list(tokens(html.as_py() or "")), wanted.as_py(), counts)
+                _count_page(tokens(html.as_py() or ""), wanted.as_py(), counts)
         if counts:
             columns = zip(*((*key, number) for key, number in counts.items()))
             yield pa.record_batch(list(map(list, columns)), ["place", "kind", "content", "n"])
@@ -90,7 +91,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """
 
     def extract(html: bytes) -> str:
-        page = list(tokens(html.decode(errors="replace")))
+        page = tokens(html.decode(errors="replace"))
         scores = [weights[place, kind] * size for place, kind, size in _features(page)]
         region = best_region(scores)
         return "\n\n".join(
@@ -132,7 +133,7 @@ def _features(page: Sequence[Token]) -> list[tuple[str, str, int]]:
     A link that follows other words of its block counts as running text, not as navigation.
     """
     landmark, features, in_sentence = _landmark(page), [], False
-    for kind, zone, text in page:
+    for kind, zone, text, _ in page:
         place, size = (INSIDE if zone & landmark else OUTSIDE) if landmark else UNMARKED, 1
         in_sentence = in_sentence and kind not in BLOCK_KINDS
         if zone & FURNITURE:
@@ -152,10 +153,7 @@ def _landmark(page: Sequence[Token]) -> int:
 
     A mere class name is believed only if a third of the running text lies under it.
     """
-    sizes = Counter()
-    for _, zone, text in page:
-        if text and not zone & (FURNITURE | LINK):
-            sizes[zone] += len(text.strip())
+    sizes = running_text(page)
     for flag, least in ((ARTICLE, 0), (MAIN, 0), (NAMED_CONTENT, sizes.total() / 3)):
         if sum(size for zone, size in sizes.items() if zone & flag) > least:
             return flag

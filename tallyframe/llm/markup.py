@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -46,33 +46,81 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this describes a state or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has is no tag with without".split())
+# Furniture around the headline is a mere wrapper if it hides this many characters of running text,
+# and so many times what the rest of the page shows.
+WRAPPED_CHARS, WRAPPED_RATIO = 200, 2
 
 HIDDEN, FURNITURE, LINK, MAIN, ARTICLE, NAMED_CONTENT = 1, 2, 4, 8, 16, 32
 
 
+class Element(NamedTuple):
+    """An element, known by the offset of its opening tag."""
+
+    name: str
+    start: int
+    zone: int
+    parent: "Element | None"
+
+
+ROOT = Element("", -1, 0, None)
+
+
 class Token(NamedTuple):
     """A tag, or text if `kind` is "word". `zone` holds the flags of the elements around it."""
 
     kind: str
     zone: int
     text: str = ""
+    element: Element = ROOT
+
+
+def tokens(html: str) -> list[Token]:
+    """The visible tokens in page order. Unclosed elements end with the element around them.
+
+    Some sites put the whole page in a form, or name a wrapper after the sidebar that it also holds.
+    If furniture hides every headline and most of the text, the elements around the last headline
+    are read as ordinary ones.
+    """
+    page = list(_scan(html, ()))
+    headlines = [token.element for token in page if token.element.name == "h1"]
+    if not headlines or not all(headline.zone & FURNITURE for headline in headlines):
+        return page
+    shown = running_text(page)
+    if any(size and zone & (ARTICLE | MAIN) for zone, size in shown.items()):
+        return page
+    wrappers, element = set(), headlines[-1]
+    while element:
+        wrappers.add(element.start)
+        element = element.parent
+    unwrapped = list(_scan(html, wrappers))
+    gained = running_text(unwrapped).total() - shown.total()
+    return unwrapped if gained >= max(WRAPPED_CHARS, WRAPPED_RATIO * shown.total()) else page
+
+
+def running_text(page: Sequence[Token]) -> Counter:
+    """The number of characters in each zone outside links and furniture."""
+    sizes = Counter()
+    for token in page:
+        if token.text and not token.zone & (FURNITURE | LINK):
+            sizes[token.zone] += len(token.text.strip())
+    return sizes
 
 
-def tokens(html: str) -> Iterator[Token]:
-    """The visible tokens in page order. Unclosed elements end with the element around them."""
-    stack, opened, done = [("", 0)], Counter(), 0
+def _scan(html: str, wrappers: Container[int]) -> Iterator[Token]:
+    current, opened, done = ROOT, Counter(), 0
 
     def close(name: str) -> int:
+        nonlocal current
         while True:
-            top, zone = stack.pop()
-            opened[top] -= 1
-            if top == name:
-                return zone
+            closed, current = current, current.parent
+            opened[closed.name] -= 1
+            if closed.name == name:
+                return closed.zone
 
     for match in MARKUP.finditer(html):
-        zone = stack[-1][1]
+        zone = current.zone
         if match.start() > done and not zone & HIDDEN:
-            yield Token("word", zone, unescape(html[done : match.start()]))
+            yield Token("word", zone, unescape(html[done : match.start()]), current)
         done = match.end()
         if not match["name"]:
             continue
@@ -83,19 +131,19 @@ def tokens(html: str) -> Iterator[Token]:
         else:
             if kind in BLOCK_KINDS and opened["p"]:
                 close("p")
-            if name in CLOSED_BY_SIBLING and stack[-1][0] == name:
+            if name in CLOSED_BY_SIBLING and current.name == name:
                 close(name)
-            zone = _zone(name, attributes, stack[-1][1])
+            zone = _zone(name, attributes, current.zone, match.start() in wrappers)
             if name not in VOID and not (kind == "inline" and attributes.endswith("/")):
-                stack.append((name, zone))
+                current = Element(name, match.start(), zone, current)
                 opened[name] += 1
         if not zone & HIDDEN:
-            yield Token(kind, zone, " " if name == "br" else "")
-    if done < len(html) and not stack[-1][1] & HIDDEN:
-        yield Token("word", stack[-1][1], unescape(html[done:]))
+            yield Token(kind, zone, " " if name == "br" else "", current)
+    if done < len(html) and not current.zone & HIDDEN:
+        yield Token("word", current.zone, unescape(html[done:]), current)
 
 
-def _zone(name: str, attributes: str, zone: int) -> int:
+def _zone(name: str, attributes: str, zone: int, is_wrapper: bool) -> int:
     """The flags of an element, given those of its parent."""
     values = {key.lower(): "".join(forms) for key, *forms in ATTRIBUTE.findall(attributes)}
     style = values.get("style", "").lower().replace(" ", "")
@@ -108,8 +156,10 @@ def _zone(name: str, attributes: str, zone: int) -> int:
         for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             parts = [part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
             words.update(parts if QUALIFIERS.isdisjoint(parts[:1]) else ())
-    heads_page = (name == "header" or "header" in words) and not zone & (ARTICLE | MAIN)
-    if heads_page or name in FURNITURE_ELEMENTS or not FURNITURE_WORDS.isdisjoint(words):
+    in_article = zone & (ARTICLE | MAIN) or (words & CONTENT_WORDS) - {"main"}
+    heads_page = (name == "header" or "header" in words) and not in_article
+    is_furniture = heads_page or name in FURNITURE_ELEMENTS or words & FURNITURE_WORDS
+    if is_furniture and not is_wrapper:
         return zone | FURNITURE
     if name == "article" and not zone & FURNITURE:
         return zone | ARTICLE

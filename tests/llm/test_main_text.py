@@ -50,6 +50,21 @@ def test_articles_with_and_without_landmarks(spark):
         assert values(extracted, "text") == [*cases.values(), ARTICLE]
 
 
+def test_a_wrapper_named_like_furniture_keeps_its_article(spark):
+    beside = f"<div class=sidebar><p>{SECOND}</div><footer>&copy; us</footer>"
+    replies = f"<div id=comments><h1>Replies</h1>{f'<p>{SECOND}' * 5}</div>"
+    cases = {
+        f"<form action=/page><nav>{LINKS}</nav><div>{BODY}</div>{beside}</form>": ARTICLE,
+        f"<div class=sidebar-right><div class=nav-open><article>{BODY}</article>{beside}": ARTICLE,
+        f"<header><h1>Site</h1></header><article class=comments-open>{BODY}</article>": ARTICLE,
+        f"<div id=post><div class=post-header><h1>Tea</h1></div><p>{FIRST}": f"Tea\n\n{FIRST}",
+        f"<article><p>{FIRST}</article>{replies}": FIRST,
+        f"<div class=masthead><h1>Site</h1><p>All the news</div>{beside}": "",
+    }
+    extracted = extract_main_text(pages(spark, cases), learn_weights(pages(spark, [MARKED] * 50)))
+    assert values(extracted, "text") == list(cases.values())
+
+
 def test_labels_move_the_weights(spark):
     html = f"<div>Just a teaser here for you</div><div>{FIRST}</div>"
     labelled = frame(spark, "html string, wanted string", [(html, FIRST)] * 400 + [(None, None)])

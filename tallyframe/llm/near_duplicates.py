@@ -57,6 +57,11 @@ class Search(NamedTuple):
     leaf_size: int = 768
     cell_shingles: int = 1_000_000
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that ties are decided in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @property
     def fan_out(self) -> float:
         """The mean number of tokens per node, at which one child keeps a pair on average."""
@@ -87,18 +92,17 @@ def duplicate_classes(documents: DataFrame, search: Search = Search()) -> DataFr
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     with scratch_folder(documents.sparkSession) as scratch:
-        signed = annotate(texts, ["text"], SIGNATURES, partial(sign, search.shingle_words))
-        signed = stage(signed.drop("text"), scratch)
-        linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        sets = stage(keep_first(linkable, ["fingerprint"], ["doc_id"]), scratch)
-        copies = stage(_copies(linkable, sets), scratch)
+        sizes, sets, copies = _distinct_sets(texts, search, scratch)
+
+        obvious = _cells(_first_pass_tiles(sets, search), sets, search, best_only=True)
+        links = _links(stage(obvious, scratch), texts, search)
+        stars = connected_components(copies.unionByName(links), scratch)
 
-        obvious = _links(_first_pass_tiles(sets, search), sets, texts, search, best_only=True)
-        stars = connected_components(copies.unionByName(obvious), scratch)
         tiles = _leaf_tiles(_leaves(sets, stars, search, scratch), search)
-        further = _links(tiles, sets, texts, search, best_only=False)
-        stars = connected_components(stars.unionByName(further), scratch)
-        classes = stage(_with_component(signed.select("doc_id", "n_shingles"), stars))
+        further = _cells(tiles, sets, search, best_only=False)
+        links = _links(stage(further, scratch), texts, search)
+        stars = connected_components(stars.unionByName(links), scratch)
+        classes = stage(_with_component(sizes, stars))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -108,6 +112,22 @@ def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> Dat
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def _distinct_sets(
+    texts: DataFrame, search: Search, scratch: ScratchFolder
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set size, one signed document per set, and the links of the others to it.
+
+    The signatures of the other documents are removed as soon as these three are written.
+    """
+    with scratch_folder(texts.sparkSession) as passing:
+        signed = annotate(texts, ["text"], SIGNATURES, partial(sign, search.shingle_words))
+        signed = stage(signed.drop("text"), passing)
+        linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        sizes = stage(signed.select("doc_id", "n_shingles"), scratch)
+        sets = stage(keep_first(linkable, ["fingerprint"], ["doc_id"]), scratch)
+        return sizes, sets, stage(_copies(linkable, sets), scratch)
+
+
 def _copies(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
     members = signed.select("fingerprint", F.col("doc_id").alias("child"))
@@ -223,25 +243,18 @@ def _leaf_tiles(leaves: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _links(
-    tiles: DataFrame, sets: DataFrame, texts: DataFrame, search: Search, best_only: bool
-) -> DataFrame:
-    """Spanning links among the members of each tile. A cell that many trees find is read once."""
-    width, cell_shingles = search.shingle_words, search.cell_shingles
-    threshold = Fraction(search.threshold).limit_denominator(10_000)
-
-    def confirm(cell: pa.Table) -> pa.Table:
-        return confirmed_links(width, threshold, cell)
+def _cells(tiles: DataFrame, sets: DataFrame, search: Search, best_only: bool) -> DataFrame:
+    """(`cell`, `doc_id`) of the members whose sketches agree, once however many trees find them."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["members"]
             for part in blocks(offsets_of(lists.value_lengths().to_numpy() ** 2), TILE_PAIRS):
-                found = candidate_cells(lists[part], threshold, cell_shingles, best_only)
+                found = candidate_cells(lists[part], search.ratio, search.cell_shingles, best_only)
                 yield pa.record_batch({"ids": found})
 
     member = F.struct("side", "doc_id", "n_shingles", "sketch")
-    cells = (
+    return (
         tiles.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
@@ -250,5 +263,16 @@ def _links(
         .select(F.xxhash64("ids").alias("cell"), "ids")
         .select("cell", F.explode("ids").alias("doc_id"))
     )
-    filled = cells.join(texts, "doc_id").distinct()
+
+
+def _links(cells: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Spanning links within each cell, confirmed on the full sets.
+
+    The narrow cells are hashed, so the texts stream through the join without a sort or a spill.
+    """
+
+    def confirm(cell: pa.Table) -> pa.Table:
+        return confirmed_links(search.shingle_words, search.ratio, cell)
+
+    filled = cells.hint("shuffle_hash").join(texts, "doc_id").distinct()
     return filled.groupBy("cell").applyInArrow(confirm, "child long, parent long")

@@ -107,9 +107,21 @@ def duplicate_classes(documents: DataFrame, search: Search = Search()) -> DataFr
 
 
 def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows that `duplicate_classes` keeps, with all of their columns."""
-    dropped = duplicate_classes(documents, search).where(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    """The rows that `duplicate_classes` keeps, with all of their columns.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    classes = duplicate_classes(documents, search).dropna(subset="doc_id")
+    counts = classes.where("kept").groupBy("doc_id").count()
+    repeated = stage(counts.where("count > 1").select("doc_id"))
+    dropped = classes.where(~F.col("kept")).select("doc_id")
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        ids = ids.select(F.col("doc_id").alias("listed"))
+        return documents.join(ids, documents["doc_id"] == ids["listed"], how)
+
+    once = matched(repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(dropped.union(repeated), "left_anti").union(once)
 
 
 def _distinct_sets(

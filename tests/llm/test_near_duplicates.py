@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import near_duplicates
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.near_duplicates import Search, duplicate_classes
+from tallyframe.llm.near_duplicates import Search, drop_near_duplicates, duplicate_classes
 from tests.helpers import assert_same_rows, by_key, frame
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 
@@ -65,6 +65,17 @@ def test_ties_chains_and_odd_rows(spark):
     )
 
 
+def test_one_row_of_each_group_stays_with_its_columns(spark):
+    staying = [(1, "two words"), (1, "other words"), (3, None), (4, "alone"), *[(None, "x")] * 2]
+    going = [(1, "two words"), (2, "Two words"), (2, "Two words"), (3, None)]
+    given = documents(spark, staying + going).select(
+        F.create_map(F.lit("a"), F.lit(1)).alias("listed"), "text", "doc_id"
+    )
+    kept = drop_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    assert_same_rows([(row.doc_id, row.text) for row in kept.collect()], staying)
+
+
 def crowded_corpus():
     base, other, passage = prose("base", 150), prose("other", 90), prose("passage", 60)
     texts = [

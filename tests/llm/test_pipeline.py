@@ -42,10 +42,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         assert docs.dtypes == original.dtypes
         dropped.append(before - set(values(docs, "doc_id")))
     assert dropped == [set(range(20)), {100}, {101}, set()]
+    assert values(docs, "doc_id").count(103) == 1
     cleaned = f"{prose(102, 200)} password=[SECRET]"
     assert values(docs.exceptAll(original)) == [(102, cleaned, len(cleaned), "a", None, "c")]
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert values(tokens, "restores") == [True] * (len(texts) - 22)
+    assert values(tokens, "restores") == [True] * (len(texts) - 23)
 
 
 @pytest.mark.parametrize("texts", [[], [(30, None)]])

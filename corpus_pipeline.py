@@ -28,9 +28,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies at 0.8 on five-word shingles, keep the rows with the smallest id.
+    """Of near copies at 0.8 on five-word shingles, keep the one with the smallest id.
 
-    Rows without words or without an id belong to no group and stay.
+    Rows without words or without an id belong to no group and stay. Of rows that repeat both id and
+    text, one stays.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs)

@@ -21,8 +21,8 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def is_held_out() -> Column:
-    """Whether a `doc_id` is in the third of the documents whose labels are kept for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """Whether a `doc_id` is in the third whose labels are kept for evaluation; null is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

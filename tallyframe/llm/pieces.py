@@ -8,7 +8,7 @@ it is traced where it is read, without a shuffle.
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -26,6 +26,7 @@ IDENTITY = "doc_id long, text_hash long"
 CHUNKS = f"{IDENTITY}, number long, text string, entry_cut long, exit_cut long"
 MATRICES = "document string, number long, entries array<long>, exits array<long>, weights binary"
 PATHS = "document string, number long, start long, end long"
+REMEMBERED_CHUNKS = 64
 
 
 def encode_documents(
@@ -168,17 +169,21 @@ def _split(
 def _transfer_matrices(
     lattice: Lattice, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def matrix(chunk: dict) -> dict:
-        text = chunk["text"]
-        entries, exits = (lattice.states(text, chunk[cut]) for cut in ("entry_cut", "exit_cut"))
+    """Long runs of one sign have the most states, but their chunks are equal and solved once."""
+
+    @lru_cache(REMEMBERED_CHUNKS)
+    def solved(text: str, *cuts: int) -> dict:
+        entries, exits = (lattice.states(text, cut) for cut in cuts)
         return {
-            "document": chunk["document"],
-            "number": chunk["number"],
             "entries": [end for _, end in entries],
             "exits": [end for _, end in exits],
             "weights": lattice.transfer(text, entries, exits).tobytes(),
         }
 
+    def matrix(chunk: dict) -> dict:
+        address = {"document": chunk["document"], "number": chunk["number"]}
+        return address | solved(chunk["text"], chunk["entry_cut"], chunk["exit_cut"])
+
     for batch in filter(len, batches):
         yield pa.RecordBatch.from_pylist([matrix(chunk) for chunk in batch.to_pylist()])
 

@@ -43,6 +43,13 @@ def test_chunks_encode_like_whole_texts(spark, lattice, chunk_chars):
     assert max(row.n_chunks for row in found) == (len(texts[-1]) + 1) // chunk_chars > 1
 
 
+def test_long_runs_of_one_sign_encode_like_whole_texts(spark, lattice):
+    texts = [" " * 200_003, "x" + "-" * 150_000, "abc" * 70_000]
+    encoded = encode_documents(documents(spark, enumerate(texts)), lattice)
+    expected = whole_text_model().encode(texts)
+    assert by_key(encoded, "doc_id", "token_ids") == dict(enumerate(expected))
+
+
 def test_unigram_chunks_reach_the_best_score_of_the_whole_text(spark, tmp_path):
     # The scores are made up. As multiples of 1/256 they add up without rounding.
     chance = random.Random(5)

@@ -23,7 +23,8 @@ from tallyframe.llm.piece_lattice import Lattice, best_states
 from tallyframe.llm.texts import Texts
 
 IDENTITY = "doc_id long, text_hash long"
-CHUNKS = f"{IDENTITY}, number long, text string, entry_cut long, exit_cut long"
+# With a nullable join key, Spark would filter one use of the chunks and so compute them twice.
+CHUNKS = f"{IDENTITY}, number long not null, text string, entry_cut long, exit_cut long"
 MATRICES = "document string, number long, entries array<long>, exits array<long>, weights binary"
 PATHS = "document string, number long, start long, end long"
 REMEMBERED_CHUNKS = 64

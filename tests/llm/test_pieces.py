@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from tallyframe.llm.frames import stage
 from tallyframe.llm.piece_lattice import MODEL_FILE, load_lattice, max_plus
 from tallyframe.llm.pieces import decoded, encode_documents, with_verification
-from tests.helpers import assert_same_rows, by_key, frame, values
+from tests.helpers import assert_same_rows, by_key, executed_plan, frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -50,6 +51,12 @@ def test_long_runs_of_one_sign_encode_like_whole_texts(spark, lattice):
     assert by_key(encoded, "doc_id", "token_ids") == dict(enumerate(expected))
 
 
+def test_long_texts_are_cut_and_shuffled_once(spark, lattice, large_data_plans):
+    encoded = encode_documents(stage(documents(spark, [(1, prose(1, 100))])), lattice, 64)
+    assert encoded.collect()[0].n_chunks > 1
+    assert "ReusedExchange" in executed_plan(encoded)
+
+
 def test_unigram_chunks_reach_the_best_score_of_the_whole_text(spark, tmp_path):
     # The scores are made up. As multiples of 1/256 they add up without rounding.
     chance = random.Random(5)

Split a ticket backlog by month once in ticket_monthly_merge

Symptom: ticket_monthly_merge read the whole input three times for every open month, and all stored ids once more, so its cost grew with months times rows.
Evidence: On 1.2 million rows in 21 exports it read 92,657,573 rows in 231 scans and 387 stages; each monthly scan returned all 1.2 million rows, as Spark skips no Parquet data by a time without a zone.
Fix: Stage the open exports by month once, list resent tickets in one narrow pass, and count new tickets while writing them. A row's details are shuffled as one value, which pays for the split. Each export is still one commit.
Effect: at 1 GB of input CPU 1296 -> 836 s, shuffle 1.33 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 0.86 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 134 -> 201 MB; at 6 GB of input CPU 4292 -> 2205 s, shuffle 13.08 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 46.30 -> 5.11 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 1256 -> 784 s, shuffle 1.33 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 0.85 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 134 -> 201 MB.

@@ -1,15 +1,15 @@
 """The stored table of tickets that grows by one export a month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import month_label, month_number, month_start
+from tallyframe.functions.dates import month_label, month_number
 from tallyframe.jobs.merging import without_stored_keys
 from tallyframe.operators.dedup import keep_first
 from tallyframe.plans.support import tickets
 from tallyframe.sources.extracts import read_extract
 from tallyframe.sources.store import Append, Store
-from tallyframe.sources.workspace import output_folder, staged, staging
+from tallyframe.sources.workspace import Parts, output_folder, staged, staged_by, staging
 
 LEDGER = """
     export_month STRING, rows_read BIGINT, rows_invalid BIGINT, rows_repeated BIGINT,
@@ -30,48 +30,86 @@ def ticket_monthly_merge(
     """
     store = Store(spark, output_folder(spark, output_dir))
     exports = read_extract(spark, input_dir, "support_tickets")
-    for month in _pending_months(store, exports):
-        with staging():
-            _merge(store, _export_of(exports, month), month)
+    if pending := _pending_months(store, exports):
+        _merge_backlog(store, exports, pending)
     if "merged_exports" not in store:
         return spark.createDataFrame([], LEDGER)
     return store.read("merged_exports").orderBy("export_month")
 
 
-def _pending_months(store: Store, exports: DataFrame) -> list[int]:
+def _pending_months(store: Store, exports: DataFrame) -> dict[int, int]:
+    """The number of rows of each open export, oldest first."""
     merged = {}
     if "merged_exports" in store:
         merged = dict(store.read("merged_exports").select("export_month", "rows_read").collect())
     delivered = exports.groupBy(month_number("exported_at").alias("export_month")).count()
-    pending = []
+    pending = {}
     for month, rows, label in delivered.withColumn("label", month_label("export_month")).collect():
+        if month is None:
+            raise ValueError(f"{rows} rows have no exported_at")
         if label not in merged:
-            pending.append(month)
+            pending[month] = rows
         elif rows != merged[label]:
             raise ValueError(f"export {label} has {rows} rows but was merged with {merged[label]}")
-    return sorted(pending)
+    return dict(sorted(pending.items()))
+
+
+@staging()
+def _merge_backlog(store: Store, exports: DataFrame, pending: dict[int, int]) -> None:
+    """Split the open exports by month once, so that merging one reads no rows of the others.
+
+    A filter on the input cannot do that: Spark skips no Parquet data by a time without a zone.
+    """
+    exported = month_number("exported_at")
+    rows = exports.where(exported.isin(*pending))
+    valid = staged_by(tickets.valid_rows(rows), exported)
+    invalid = staged_by(rows.where(~tickets.is_valid_text()), exported)
+    invalid_counts = dict(invalid.whole().groupBy(exported).count().collect())
+    resent = staged_by(_resent_tickets(valid.whole()), F.col("export_month"))
+    stored = store.read("tickets").select("ticket_id") if "tickets" in store else None
+    for month, read in pending.items():
+        with staging():
+            known = _export_of(resent, month).select("ticket_id")
+            if stored is not None:
+                known = known.union(stored)
+            new = staged(_first_rows(_export_of(valid, month)))
+            if "tickets" in store:
+                new = without_stored_keys(new, known, "ticket_id")
+            rejected = _export_of(invalid, month)
+            _merge(store, new, rejected, month, read, invalid_counts.get(month, 0))
+
+
+def _export_of(rows: Parts, month: int) -> DataFrame:
+    """Only the month's own folder is read."""
+    return rows.part(month)
+
+
+def _resent_tickets(valid: DataFrame) -> DataFrame:
+    """Each ticket with every `export_month` after its first; by then it will have been stored."""
+    months = F.collect_set(month_number("exported_at"))
+    later = F.array_remove("months", F.array_min("months"))
+    seen = valid.groupBy("ticket_id").agg(months.alias("months"))
+    return seen.select("ticket_id", F.explode(later).alias("export_month"))
 
 
-def _export_of(exports: DataFrame, month: int) -> DataFrame:
-    """A range of times, unlike a test on the month, reaches the Parquet scan."""
-    start, end = (month_start(F.lit(number)).cast("timestamp_ntz") for number in (month, month + 1))
-    return exports.where((F.col("exported_at") >= start) & (F.col("exported_at") < end))
+def _first_rows(valid: DataFrame) -> DataFrame:
+    """As one value, a row's details are shuffled with its `row_id` once instead of per column."""
+    details = F.struct(*valid.drop("ticket_id", "row_id").columns).alias("details")
+    first = keep_first(valid.select("ticket_id", "row_id", details), ["ticket_id"], ["row_id"])
+    return first.select("ticket_id", "row_id", "details.*").select(*valid.columns)
 
 
-def _merge(store: Store, rows: DataFrame, month: int) -> None:
+def _merge(
+    store: Store, new: DataFrame, rejected: DataFrame, month: int, read: int, invalid: int
+) -> None:
     """The store's bookmark is the number of its tickets."""
-    new = staged(keep_first(tickets.valid_rows(rows), ["ticket_id"], ["row_id"]))
-    if "tickets" in store:
-        new = staged(without_stored_keys(new, store.read("tickets"), "ticket_id"))
-    read, invalid = rows.agg(F.count("*"), F.count_if(~tickets.is_valid_text())).first()
-    inserted, late = new.agg(F.count("*"), F.count_if(month_number("created_date") < month)).first()
+    written = Observation()
+    is_late = month_number("created_date") < month
+    counted = new.observe(written, F.count("*").alias("rows"), F.count_if(is_late).alias("late"))
+    store.prepare("tickets", Append(tickets.ticket_features(counted)))
+    inserted, late = written.get["rows"], written.get["late"]
     total = (store.bookmark or 0) + inserted
     figures = read, invalid, read - invalid - inserted, inserted, late, total
     entry = F.struct(month_label(F.lit(month)), *map(F.lit, figures)).cast(f"struct<{LEDGER}>")
     ledger = store.spark.range(1, numPartitions=1).select(F.inline(F.array(entry)))
-    changes = {
-        "tickets": Append(tickets.ticket_features(new)),
-        "quarantine": Append(rows.where(~tickets.is_valid_text())),
-        "merged_exports": Append(ledger),
-    }
-    store.commit(changes, bookmark=total)
+    store.commit({"quarantine": Append(rejected), "merged_exports": Append(ledger)}, bookmark=total)

@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyframe.sources.folders import ScratchFolder
+from tallyframe.sources.folders import Folder, ScratchFolder
 
 Result = TypeVar("Result")
 
@@ -86,6 +88,37 @@ def staged_together(*tables: DataFrame) -> list[DataFrame]:
     return list(concurrently(tables[0].sparkSession, steps).values())
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Staged rows in one folder per number. Spark knows the size of each part by itself."""
+
+    spark: SparkSession
+    schema: StructType
+    folders: Mapping[int, str]
+
+    def part(self, number: int) -> DataFrame:
+        """The rows with this number, if there are any."""
+        folders = [self.folders[number]] if number in self.folders else []
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def whole(self) -> DataFrame:
+        """The rows of all parts."""
+        return self.spark.read.schema(self.schema).parquet(*self.folders.values())
+
+
+def staged_by(rows: DataFrame, number: Column) -> Parts:
+    """`staged` for rows that are read in parts, by a non-null integer with few distinct values."""
+    folder = scratch_folder(rows.sparkSession)
+    _staged_folders.get([]).append(folder)
+    path = f"{folder.path}/rows"
+    # Without this, every task would sort its whole input and write a small file to every part.
+    balanced = rows.withColumn("part_no", number).hint("rebalance", "part_no")
+    balanced.write.partitionBy("part_no").parquet(path)
+    names = Folder(rows.sparkSession, path).names()
+    folders = {int(name.removeprefix("part_no=")): f"{path}/{name}" for name in names}
+    return Parts(rows.sparkSession, rows.schema, folders)
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

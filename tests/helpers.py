@@ -1,6 +1,7 @@
 """Small tables for tests, and comparison of results with their statements in plain SQL."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -9,6 +10,7 @@ from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -122,6 +124,24 @@ def executed_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Sums up `rows_read` and `rows_shuffled` over the stages that run inside the block."""
+    context, totals = spark.sparkContext, Counter()
+    context.setJobGroup(group := uuid4().hex, "measured by a test")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}

@@ -10,7 +10,9 @@ from tallyframe.plans.bookings.sql import CURRENT_BOOKINGS
 from tallyframe.sources.store import Store
 from tests.helpers import (
     assert_matches_sql,
+    by_key,
     read_rows,
+    stage_totals,
     stopped_at_commit,
     thirds,
     values,
@@ -149,3 +151,45 @@ def test_rows_added_to_a_merged_export_stop_the_job(spark, tmp_path):
     write_table(tmp_path, "support_tickets", [*export, ticket()])
     with pytest.raises(ValueError, match="export 2024-01 has 2 rows but was merged with 1"):
         ticket_merge.ticket_monthly_merge(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def exported(month, ticket_id, **changes):
+    return ticket(ticket_id=ticket_id, exported_at=f"2024-{month:02d}-15 08:00:00", **changes)
+
+
+def test_a_backlog_is_not_read_again_for_each_of_its_exports(spark, tmp_path):
+    rows = [exported(month, f"{month}-{n}") for month in range(1, 6) for n in range(400)]
+    write_table(tmp_path, "support_tickets", rows)
+    with stage_totals(spark) as totals:
+        ledger = ticket_merge.ticket_monthly_merge(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values(ledger, "rows_inserted") == [400] * 5
+    assert len(rows) <= totals["rows_read"] < 10 * len(rows)
+
+
+def test_a_backlog_with_null_ids_copies_and_exports_that_add_nothing(spark, tmp_path):
+    copy = exported(2, "U", csat_score="3")
+    rows = [
+        exported(4, "T", csat_score="5"),
+        exported(1, "T", csat_score=None),
+        exported(2, "T", csat_score="5", row_id=None),
+        exported(2, "T", csat_score="1"),
+        exported(2, None, csat_score="2"),
+        exported(2, None, csat_score="5"),
+        copy,
+        copy,
+        exported(4, None, csat_score="5"),
+        exported(5, "", created_date=None),
+        exported(5, "T", csat_score="5"),
+    ]
+    write_table(tmp_path, "support_tickets", rows)
+    ledger = ticket_merge.ticket_monthly_merge(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values(ledger) == [
+        ("2024-01", 1, 1, 0, 0, 0, 0),
+        ("2024-02", 6, 0, 3, 3, 3, 3),
+        ("2024-04", 2, 0, 2, 0, 0, 3),
+        ("2024-05", 2, 0, 1, 1, 0, 4),
+    ]
+    store = Store(spark, f"{tmp_path}/out")
+    scores = by_key(store.read("tickets"), "ticket_id", "csat_score")
+    assert scores == {"T": 1, None: 2, "U": 3, "": 4}
+    assert values(store.read("quarantine"), "ticket_id", "csat_score") == [("T", None)]

@@ -4,15 +4,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.jobs.loading import check_extract, reconcile, replace_database, surrogate_key
 from tallyframe.jobs.reporting import control_totals, publish_reports
 from tallyframe.plans.quality import rules
 from tallyframe.plans.sales import facts, revenue
 from tallyframe.plans.sales.buyers import customer_lifetime_value, repeat_purchase_rate
-from tallyframe.plans.sales.inventory import STOCK_COLUMNS, reorder_alerts, stocked
+from tallyframe.plans.sales.inventory import (
+    STOCK_COLUMNS,
+    counts_as_demand,
+    reorder_alerts,
+    stocked,
+)
 from tallyframe.sources.extracts import PERIOD_END
-from tallyframe.sources.store import Store
+from tallyframe.sources.store import Replace, Store
 from tallyframe.sources.workspace import (
     concurrently,
     output_folder,
@@ -106,21 +112,27 @@ def _report(database: Store, reports: Store, as_of: date) -> None:
         .join(database.read("inventory"), "product_id", "left")
         .join(database.read("categories"), "category_id")
     )
-    by_order, by_category = staged_together(
-        facts.order_sales(orders, items), facts.category_totals(orders, items, products)
+    recent_units = F.sum(F.when(counts_as_demand(as_of), F.col("quantity")))
+    by_order, by_category, by_product = staged_together(
+        facts.order_sales(orders, items),
+        facts.category_totals(orders, items, products),
+        facts.product_sales(orders, items, recent_units=recent_units),
     )
-    by_customer, by_product = facts.customer_sales(by_order), facts.product_sales(orders, items)
+    demand = by_product.select("product_id", F.col("recent_units").alias("units_sold"))
+    by_customer = staged(facts.customer_sales(by_order))
+    months = reports.prepare("monthly_revenue", Replace(revenue.monthly_revenue(by_order)))
     publish_reports(
         reports,
         {
-            "monthly_revenue": partial(revenue.monthly_revenue, by_order),
             "category_revenue": partial(revenue.category_revenue, by_category),
             "top_skus": partial(revenue.top_skus, by_product, products),
             "region_revenue": partial(revenue.region_revenue, by_customer, customers),
             "repeat_purchase_rate": partial(repeat_purchase_rate, orders),
             "customer_lifetime_value": partial(customer_lifetime_value, by_customer, customers),
-            "reorder_alerts": partial(reorder_alerts, orders, items, products, as_of),
-            "revenue_growth": partial(revenue.revenue_growth, revenue.monthly_revenue(by_order)),
+            "reorder_alerts": partial(
+                reorder_alerts, orders, items, products, as_of, demand=demand
+            ),
+            "revenue_growth": partial(revenue.revenue_growth, months),
             "refund_rate": partial(revenue.refund_rate, by_category),
         },
     )

@@ -59,8 +59,8 @@ def monthly_customer_sales(order_sales: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per sold product: `units_sold`, `revenue` and `last_sold`."""
+def product_sales(orders: DataFrame, items: DataFrame, **measures: Column) -> DataFrame:
+    """Per sold product: `units_sold`, `revenue`, `last_sold` and other aggregates of its sales."""
     return (
         sale_lines(orders, items)
         .groupBy("product_id")
@@ -68,6 +68,7 @@ def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.sum("quantity").alias("units_sold"),
             euros(F.sum(line_cents())).alias("revenue"),
             F.max("order_date").alias("last_sold"),
+            *[value.alias(name) for name, value in measures.items()],
         )
     )
 

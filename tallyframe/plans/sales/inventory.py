@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.rounding import ratio
@@ -47,6 +47,11 @@ def append_inventory_extracts(extracts: Mapping[str, DataFrame], loaded_at: date
     )
 
 
+def counts_as_demand(as_of: date, demand_days: int = DEMAND_DAYS) -> Column:
+    """Whether the row's order is recent enough to count towards demand."""
+    return F.col("order_date") >= as_of - timedelta(days=demand_days)
+
+
 def stock_cover(
     orders: DataFrame,
     items: DataFrame,
@@ -54,14 +59,17 @@ def stock_cover(
     as_of: date,
     demand_days: int = DEMAND_DAYS,
     cover_days: int = COVER_DAYS,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """Daily demand, days of stock and a status for every stocked product.
 
     Demand is what sold from `demand_days` before `as_of` onwards, pre-orders included. A product
     must be reordered at or below its reorder point, and is low if its stock lasts `cover_days` or
-    fewer at that demand.
+    fewer at that demand. A caller that has summed those `units_sold` per `product_id` already can
+    pass them as `demand`; the orders and lines are then not read.
     """
-    recent = orders.where(F.col("order_date") >= as_of - timedelta(days=demand_days))
+    if demand is None:
+        demand = facts.product_sales(orders.where(counts_as_demand(as_of, demand_days)), items)
     units = or_zero("units_sold")
     stock_days = F.col("stock_on_hand").cast("long") * demand_days
     status = (
@@ -71,7 +79,7 @@ def stock_cover(
     )
     return (
         stocked(products)
-        .join(facts.product_sales(recent, items), "product_id", "left")
+        .join(demand, "product_id", "left")
         .select(
             "product_id",
             "sku",
@@ -93,10 +101,11 @@ def reorder_alerts(
     as_of: date,
     demand_days: int = DEMAND_DAYS,
     cover_days: int = COVER_DAYS,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """`stock_cover` as a work list: the most urgent status first, then the lowest stock."""
     urgency = F.array_position(F.lit(list(STOCK_STATUSES)), F.col("stock_status"))
-    cover = stock_cover(orders, items, products, as_of, demand_days, cover_days)
+    cover = stock_cover(orders, items, products, as_of, demand_days, cover_days, demand)
     return cover.orderBy(urgency, "stock_on_hand", "product_id")
 
 

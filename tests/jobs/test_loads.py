@@ -5,7 +5,14 @@ import pytest
 
 from tallyframe.jobs import sales, sql, workforce
 from tallyframe.sources.store import Store
-from tests.helpers import assert_matches_sql, by_key, stopped_at_commit, values, write_table
+from tests.helpers import (
+    assert_matches_sql,
+    by_key,
+    stage_totals,
+    stopped_at_commit,
+    values,
+    write_table,
+)
 from tests.rows import customer, item, order, product
 
 
@@ -64,3 +71,28 @@ def test_a_stopped_run_shows_no_reports_and_a_restart_completes_it(spark, shop_d
     assert_matches_sql(totals, sql.SALES_CONTROL_TOTALS, shop_dir)
     (folder,) = Store(spark, f"{output}/reports").folders("monthly_revenue")
     assert pq.read_table(folder)["month"].to_pylist() == ["2024-01", "2024-06"]
+
+
+def test_reports_share_their_passes_over_the_lines(spark, shop_dir, tmp_path):
+    lines = [item(1) for _ in range(5000)]
+    write_table(tmp_path / "extracts", "order_items", lines)
+    with stage_totals(spark) as totals:
+        sales.sales_reporting_job(spark, shop_dir)
+    # Three passes load the lines; the reports take one each by order, category and product.
+    assert totals["rows_read"] // len(lines) == 6
+
+
+def test_demand_counts_only_recent_sales_among_odd_rows(spark, tmp_path):
+    write_table(tmp_path, "shop_customers", [customer(1)])
+    write_table(tmp_path, "products", [product(n) for n in (1, 2, 3)])
+    undated = order(4) | {"order_date": None}
+    orders = [order(1, "2024-04-01"), order(2, "2024-03-31"), order(3, "2024-07-05"), undated]
+    write_table(tmp_path, "shop_orders", [*orders, order(5, status="refunded")])
+    copy = item(1, 1, 30)
+    odd = [item(4, 1, 7), item(5, 1, 7), item(1, None, 7), item(1, 1, None)]
+    write_table(tmp_path, "order_items", [copy, copy, item(3, 1, 30), item(2, 2, 9), *odd])
+    sales.sales_reporting_job(spark, str(tmp_path), f"{tmp_path}/out")
+    reports = Store(spark, f"{tmp_path}/out/reports")
+    cover = by_key(reports.read("reorder_alerts"), "product_id", "avg_daily_units", "days_of_stock")
+    assert cover == {1: (1, 100), 2: (0, None), 3: (0, None)}
+    assert by_key(reports.read("top_skus"), "product_id", "units_sold") == {1: 90, 2: 9}

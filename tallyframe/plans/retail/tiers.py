@@ -7,7 +7,7 @@ from tallyframe.functions.rounding import percent_half_even
 from tallyframe.functions.values import or_zero
 from tallyframe.operators.pareto import abc_classify
 from tallyframe.plans.retail.margins import total_euros, total_margin
-from tallyframe.sources.workspace import staged
+from tallyframe.sources.workspace import checkpointed, staged
 
 LOWEST_TIER = "C"
 
@@ -18,7 +18,8 @@ def tiered_products(sales: DataFrame, **measures: Column) -> DataFrame:
         total_euros("revenue").alias("revenue"),
         *[value.alias(name) for name, value in measures.items()],
     )
-    return abc_classify(products, "product_id", "revenue")
+    # Ranking reads its input twice, and would otherwise fetch and merge the partial totals twice.
+    return abc_classify(checkpointed(products), "product_id", "revenue")
 
 
 def abc_product_tiers(sales: DataFrame) -> DataFrame:
@@ -54,11 +55,13 @@ def abc_distribution(sales: DataFrame) -> DataFrame:
 def clearance_candidates(sales: DataFrame) -> DataFrame:
     """The lowest tier's products, flagged if their mean margin is below that of all rows."""
     margins = {"margin_total": total_margin(), "margin_rows": F.count("gross_margin_pct")}
+    # `count_distinct` would shuffle every total per product and week. The calendar bounds the set.
+    weeks = F.size(F.collect_set("week_no")).cast("long")
     products = tiered_products(
         sales.where(F.col("product_id").isNotNull()),
         gross_margin_eur=total_euros("gross_margin_eur"),
         units_sold=or_zero(F.sum("units_sold")),
-        weeks_listed=F.count_distinct("week_no"),
+        weeks_listed=weeks,
         last_week=F.max("week_no"),
         **margins,
     )

@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
-from tallyframe.plans.retail import margins, pricing, queries, restocking, sql
+from tallyframe.plans.retail import margins, pricing, queries, restocking, sql, tiers
 from tallyframe.plans.retail.cleaning import clean_export
+from tallyframe.sources.workspace import staged
 from tests.findings import expected_findings
-from tests.helpers import by_key, read_rows, sql_frame, table, values
+from tests.helpers import by_key, read_rows, sql_frame, stage_totals, table, values
 from tests.rows import sale
 from tests.statistics import correlation_p_value
 
@@ -108,3 +109,26 @@ def test_estimated_price_quantiles_have_nearly_the_right_rank(spark, data_dir):
         assert n == len(prices)
         assert (prices < price).sum() <= n * level / 100 + allowed
         assert (prices <= price).sum() >= n * level / 100 - allowed
+
+
+def test_clearance_shuffles_products_not_their_weeks(spark):
+    rows = [sale(f"P{n}", week_no=week) for n in range(20) for week in range(1, 53)]
+    sales = staged(priced(spark, *rows).coalesce(1))
+    with stage_totals(spark) as totals:
+        weeks = values(tiers.clearance_candidates(sales), "weeks_listed")
+    assert weeks == [52, 52]
+    assert 20 <= totals["rows_shuffled"] < len(rows) / 4
+
+
+def test_clearance_counts_each_known_week_once(spark):
+    rows = [
+        sale("A", units_sold=800),
+        *[sale("B", week_no=week) for week in (7, 7, None, -1, 0, 2**31 - 1)],
+        sale("C", week_no=None, units_sold=None),
+        sale(None, week_no=9),
+    ]
+    candidates = tiers.clearance_candidates(priced(spark, *rows))
+    assert dict(candidates.dtypes)["weeks_listed"] == "bigint"
+    listed = by_key(candidates, "product_id", "units_sold", "weeks_listed", "last_week")
+    assert listed == {"A": (800, 1, 30), "B": (6, 4, 2**31 - 1), "C": (0, 0, None)}
+    assert values(tiers.clearance_candidates(priced(spark))) == []
